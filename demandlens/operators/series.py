@@ -166,11 +166,11 @@ def decompose(s: DataFrame, keys: Sequence[str] = (), period: int = 12) -> DataF
     ok = full.where(F.col("__n") >= 2 * period).drop("__n")
     short = (
         full.where(F.col("__n") < 2 * period)
-        .groupBy(*keys)
-        .agg(F.lit(None).cast("date").alias("ds"))
+        .select(F.lit(1).alias("__one"), *keys)
+        .distinct()
         .select(
             *keys,
-            "ds",
+            F.lit(None).cast("date").alias("ds"),
             F.lit(None).cast("double").alias("y"),
             F.lit(None).cast("double").alias("trend"),
             F.lit(None).cast("double").alias("seasonal"),
