@@ -36,3 +36,17 @@ def millions_text(c: str | Column, digits: int = 2) -> Column:
 def month_label(d: str | Column) -> Column:
     """Month label such as ``Jan 2019``."""
     return F.date_format(_col(d), "MMM yyyy")
+
+
+def format_metric(c: str | Column, style: str) -> Column:
+    """Formats a figure for a dashboard card: ``dollars``, ``millions``, ``count``, ``percent`` or ``month``."""
+    styles = {
+        "dollars": dollars_text,
+        "millions": millions_text,
+        "count": grouped_count_text,
+        "percent": percent_text,
+        "month": month_label,
+    }
+    if style not in styles:
+        raise ValueError(f"unknown style {style!r}")
+    return styles[style](c)

@@ -4,7 +4,7 @@ Series are built by Spark aggregates first, so a group holds one series of a
 few hundred periods at most. The wrapper hash-partitions the series by key into
 an explicit number of partitions (AQE coalesces shuffles by bytes, and these
 rows are few but slow to fit), then runs a pandas function per group with
-``applyInPandas``. Nothing is fitted on the driver.
+``applyInPandas``. Nothing is fitted on the Spark driver.
 """
 
 from __future__ import annotations

@@ -161,7 +161,7 @@ def subcategory_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_pivot_sql(entity: str, years: Sequence[int], fill: bool) -> str:
-    """Reference SQL for :func:`region_year_pivot` / :func:`subcategory_year_pivot` for a known year list."""
+    """DuckDB statement for :func:`region_year_pivot` / :func:`subcategory_year_pivot` for a known year list."""
     cells = []
     for y in years:
         cell = f"CASE WHEN COUNT(*) FILTER (WHERE year = {y}) > 0 THEN {revenue_sql(f'CASE WHEN year = {y} THEN sales END')} END"

@@ -150,3 +150,22 @@ def test_metrics_hand_example(spark):
     assert (m.n, m.mae, round(m.rmse, 4), round(m.mape, 4)) == (3, 10.0, 12.9099, 6.6667)
     zero = spark.createDataFrame([(0.0, 1.0), (2.0, 1.0)], "y double, yhat double")
     assert fc.forecast_metrics(zero).first().mape is None
+
+
+def test_frame_steps_and_formats(spark):
+    from demandlens.functions.formatting import format_metric
+    from demandlens.operators.frames import align_measures, drop_incomplete, fill_missing, project_report, split_by_flag
+
+    df = spark.createDataFrame([("a", True, 1.0), ("b", None, float("nan")), ("c", False, None)], "k string, f boolean, v double")
+    yes, no = split_by_flag(df, "f")
+    assert [r.k for r in yes.collect()] == ["a"] and sorted(r.k for r in no.collect()) == ["b", "c"]
+    assert [r.k for r in drop_incomplete(df).collect()] == ["a"]
+    assert sorted(r.v for r in fill_missing(df.where("k = 'c'"), {"v": 0.0}).collect()) == [0.0]
+    assert project_report(df, {"k": "key"}).columns == ["key"]
+    other = spark.createDataFrame([("a", 5), ("z", 6)], "k string, n int")
+    assert align_measures([df.select("k"), other], ["k"]).count() == 4
+    row = spark.createDataFrame([(1234567.5, 14743, 12.345, dt.date(2019, 1, 1))], "r double, n long, p double, d date").select(
+        format_metric("r", "dollars"), format_metric("n", "count"), format_metric("p", "percent"), format_metric("d", "month"),
+        format_metric("r", "millions"),
+    ).first()
+    assert tuple(row) == ("$1,234,568", "14,743", "12.3%", "Jan 2019", "$1.23M")
