@@ -123,3 +123,47 @@ def test_stream_ingest_survives_restart(spark, tiny):
     assert as_rows(got.collect()) == as_rows(sales_lines(raw).collect())
     q = spark.read.parquet(f"{folder}/quarantine")
     assert q.count() == raw.count() - got.count()
+
+
+def test_stream_weekly_counts_late_lines(spark):
+    folder = tempfile.mkdtemp(prefix="stream-weekly-")
+    t0 = dt.datetime(2017, 1, 10, 2)
+    early = _raw_rows(spark, [(1, "O-1", "02/01/2017", None, 10.0, t0), (2, "O-2", "03/01/2017", None, 5.0, t0)])
+    # a line for the first week that lands 300 days late, and an unusable date
+    late = _raw_rows(spark, [
+        (3, "O-3", "04/01/2017", None, 7.0, t0 + dt.timedelta(days=300)),
+        (4, "O-4", "TBD", None, 1.0, t0 + dt.timedelta(days=300)),
+        (5, "O-5", "20/03/2017", None, 2.0, t0 + dt.timedelta(days=300)),
+    ])
+    for part in (early, late):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        st.start_weekly_sales(spark, f"{folder}/landing", f"{folder}/weekly", f"{folder}/ckpt").awaitTermination()
+        st.start_weekly_anomalies(spark, f"{folder}/landing", f"{folder}/flags", f"{folder}/ckpt-flags").awaitTermination()
+    weekly = {r.ds: r.y for r in st.read_weekly_sales(spark, f"{folder}/weekly").collect()}
+    assert weekly == {dt.date(2017, 1, 2): 22.0, dt.date(2017, 3, 20): 2.0}
+    flags = st.read_weekly_anomalies(spark, f"{folder}/flags").orderBy("ds").collect()
+    assert [r.y for r in flags] == [22.0, 2.0]
+
+
+def test_stream_amendments_in_any_order(spark):
+    folder = tempfile.mkdtemp(prefix="stream-amend-")
+    t0 = dt.datetime(2017, 1, 10, 2)
+    lines = sales_lines(_raw_rows(spark, [
+        (1, "O-1", "01/01/2017", "03/01/2017", 10.0, t0),
+        (2, "O-2", "02/01/2017", "04/01/2017", 20.0, t0),
+    ]))
+    later = (20, 1, "O-1", t0 + dt.timedelta(hours=5), "update", 15.0, None, None)
+    earlier = (21, 1, "O-1", t0 + dt.timedelta(hours=1), "update", 12.0, None, "Same Day")
+    cancel = (22, 2, "O-2", t0 + dt.timedelta(hours=2), "cancel", None, None, None)
+    orphan = (23, 7, "O-7", t0, "update", 1.0, None, None)
+    batches = [[later, orphan], [earlier, later], [cancel, orphan]]  # repeats and out-of-order times
+    for rows in batches:
+        spark.createDataFrame(rows, LINE_AMENDMENTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        for q in st.start_amendment_upsert(spark, f"{folder}/landing", lines, f"{folder}/patch", f"{folder}/aside", f"{folder}/ckpt"):
+            q.awaitTermination()
+    streamed = st.read_upserted_sales(spark, lines, f"{folder}/patch")
+    batch, aside = am.merge_amendments(lines, spark.createDataFrame([later, earlier, cancel, orphan], LINE_AMENDMENTS_SCHEMA))
+    assert as_rows(streamed.collect()) == as_rows(batch.collect())
+    got = streamed.collect()
+    assert [(r.row_id, r.sales, r.ship_mode) for r in got] == [(1, 15.0, "Same Day")]
+    assert [r.amendment_id for r in spark.read.parquet(f"{folder}/aside").collect()] == [23]

@@ -143,3 +143,20 @@ def test_kmeans_recovers_separated_groups_and_pca_matches_svd(spark):
     for j in range(2):
         want = X @ vt[j]
         assert np.allclose(np.abs(got[f"pc{j + 1}"].to_numpy()), np.abs(want), atol=1e-6)
+
+
+def test_kmeans_assignment_is_nearest_centre_and_cost_recomputes(spark):
+    rng = np.random.default_rng(11)
+    rows = [(f"e{i:02d}", *map(float, rng.normal(0, 1, 4))) for i in range(30)]
+    df = spark.createDataFrame(rows, ["entity", *seg.FEATURES])
+    clusters = seg.kmeans_segments(df, "entity", k=4, restarts=3).toPandas()
+    pdf = df.toPandas().merge(clusters, on="entity")
+    X = pdf[seg.FEATURES].to_numpy()
+    centres = np.stack([X[pdf.cluster == c].mean(axis=0) for c in sorted(pdf.cluster.unique())])
+    dist = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (dist.argmin(axis=1) == pdf.cluster.to_numpy()).all()
+    # numbering follows each cluster's smallest entity
+    firsts = pdf.groupby("cluster").entity.min().sort_values()
+    assert list(firsts.index) == sorted(firsts.index)
+    wcss = {r.k: r.wcss for r in seg.elbow_curve(df, "entity", ks=[4], restarts=3).collect()}
+    assert wcss[4] == pytest.approx(dist.min(axis=1).sum(), rel=1e-6)
