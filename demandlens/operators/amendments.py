@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import parse_day_first, ship_lag
 from demandlens.functions.numeric import nan_to_null
+from demandlens.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from demandlens.sources.order_lines import TYPED_COLUMNS
 
 
@@ -32,6 +33,35 @@ def split_amendments(amendments: DataFrame, lines: DataFrame) -> tuple[DataFrame
     return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
+def unmatched_amendments(
+    amendments: DataFrame, line_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Amendments set aside, each with a ``reason``: a null action, or a row id matching no line.
+
+    Meant for one arrival batch at a time. Only the lines' ``row_id`` column
+    inside the batch's row-id range is read: row ids grow with load time and
+    amendments follow their lines within months, so the range filter, pushed
+    into the Parquet scan, skips most row groups. The batch's distinct row ids
+    are broadcast when their count is within ``max_broadcast_rows``, so the
+    lines are never shuffled; past the bound Spark's shuffle join takes over.
+    Repeated amendment rows are kept; readers drop them.
+    """
+    bounds = amendments.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
+    reason = F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line"))
+    if bounds is None or bounds["lo"] is None:
+        marked = amendments.withColumn("__known", F.lit(None).cast("boolean"))
+    else:
+        ids = amendments.select("row_id").distinct()
+        in_range = line_ids.select("row_id").where(F.col("row_id").between(bounds["lo"], bounds["hi"]))
+        found = (
+            in_range.join(bounded_broadcast(ids, max_broadcast_rows), on="row_id", how="left_semi")
+            .distinct()
+            .withColumn("__known", F.lit(True))
+        )
+        marked = amendments.join(found, on="row_id", how="left")
+    return marked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("__known")
+
+
 def amendment_patch(applicable: DataFrame) -> DataFrame:
     """One row per amended line: whether its last amendment cancels it, the latest non-null
     value each update gives, and the last amendment's time."""

@@ -7,13 +7,14 @@ off without losing or repeating rows.
 
 Two sink patterns are used:
 
-* Append-only results (the typed table, the quarantine, set-aside amendments)
-  go to Spark's file sink, which is exactly-once with its checkpoint.
-* Running aggregates go out through ``foreachBatch`` as versioned folders:
+* Append-only results (the typed table, the quarantine) go to Spark's file
+  sink, which is exactly-once with its checkpoint.
+* Running aggregates and per-batch checks (set-aside amendments) go out
+  through ``foreachBatch`` as versioned folders:
   batch ``N`` writes ``<table>/batch_id=N`` and then a commit record. A batch
   replayed after a failure rewrites only its own version folder. Readers use
   the newest committed version (complete results) or the newest committed row
-  per key (update results).
+  per key (update results), or every committed row (per-batch checks).
 
 Late lines are never dropped: the weekly aggregates keep one state row per
 week (bounded by the calendar), so no watermark is needed.
@@ -23,12 +24,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlens.functions.dates import period_start
 from demandlens.functions.numeric import MONEY_SCALE, money_units
-from demandlens.operators.amendments import amendment_patch, apply_patch
+from demandlens.operators.amendments import amendment_patch, apply_patch, unmatched_amendments
 from demandlens.operators.anomalies import zscore_anomalies
+from demandlens.operators.joins import MAX_BROADCAST_ROWS
 from demandlens.sources.order_lines import (
     LINE_AMENDMENTS_SCHEMA,
     RAW_ORDER_LINES_SCHEMA,
@@ -247,6 +250,7 @@ def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ amendments
 
 PATCH_SCHEMA = "row_id long, __cancelled boolean, __sales double, __ship_mode string, __ship_date date, __amended_at timestamp"
+SET_ASIDE_SCHEMA = T.StructType([*LINE_AMENDMENTS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def start_amendment_upsert(
@@ -258,36 +262,58 @@ def start_amendment_upsert(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> list[StreamingQuery]:
     """Continuous upsert of amendments into the typed sales table ``lines``.
 
-    Repeated amendment rows are dropped by a stateful de-duplication; each
-    amendment is checked against the lines' row ids (a stream-static join);
-    applicable ones update a per-line patch with order-insensitive ``max_by``
-    aggregates, so late and out-of-order amendments land where they belong.
+    Two queries read the landing folder, each with its own checkpoint:
+
+    * The patch: amendments with an action update one state row per amended
+      line with order-insensitive ``max_by`` aggregates, so late and
+      out-of-order amendments land where they belong and a repeated row
+      changes nothing. It needs no de-duplication state and no join: a patch
+      for a row id without a line is simply never applied.
+    * The set-aside: each arrival batch's amendments with a null action or a
+      row id matching no line (see :func:`unmatched_amendments`) are written as
+      that batch's version, so a replayed batch rewrites only its own folder.
+      :func:`read_set_aside` drops repeats, so each is listed once.
     """
-    amendments = read_amendment_stream(spark, landing_dir).dropDuplicates()
-    known = lines.select("row_id").distinct().withColumn("__known", F.lit(True))
-    marked = amendments.join(known, on="row_id", how="left").withColumn(
-        "reason",
-        F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line")),
-    ).drop("__known")
-    aside = _trigger(
-        marked.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-        .option("path", set_aside_dir).option("checkpointLocation", f"{checkpoint_dir}/set_aside"),
-        available_now,
-        interval,
-    ).start()
-    patch = amendment_patch(marked.where(F.col("reason").isNull()).drop("reason"))
+    amendments = read_amendment_stream(spark, landing_dir)
+    patch = amendment_patch(amendments.where(F.col("action").isNotNull()))
     upsert = _trigger(
         patch.writeStream.outputMode("update").foreachBatch(_versioned_writer(patch_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/patch"),
         available_now,
         interval,
     ).start()
+
+    line_ids = lines.select("row_id")
+    write = _versioned_writer(set_aside_dir)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(unmatched_amendments(batch, line_ids, max_broadcast_rows), batch_id)
+        finally:
+            batch.unpersist()
+
+    aside = _trigger(
+        amendments.writeStream.foreachBatch(set_aside).option("checkpointLocation", f"{checkpoint_dir}/set_aside"),
+        available_now,
+        interval,
+    ).start()
     return [aside, upsert]
 
 
+def read_set_aside(spark: SparkSession, set_aside_dir: str) -> DataFrame:
+    """Every committed set-aside amendment with its reason, each once."""
+    done = committed_batches(spark, set_aside_dir)
+    if not done:
+        return spark.createDataFrame([], SET_ASIDE_SCHEMA)
+    paths = [f"{set_aside_dir}/batch_id={b}" for b in done]
+    return spark.read.schema(SET_ASIDE_SCHEMA).parquet(*paths).dropDuplicates()
+
+
 def read_upserted_sales(spark: SparkSession, lines: DataFrame, patch_dir: str) -> DataFrame:
     """The sales table with the newest committed patch of every amended line applied."""
     patch = read_latest_per_key(spark, patch_dir, PATCH_SCHEMA, ["row_id"])

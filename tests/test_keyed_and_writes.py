@@ -166,4 +166,22 @@ def test_stream_amendments_in_any_order(spark):
     assert as_rows(streamed.collect()) == as_rows(batch.collect())
     got = streamed.collect()
     assert [(r.row_id, r.sales, r.ship_mode) for r in got] == [(1, 15.0, "Same Day")]
-    assert [r.amendment_id for r in spark.read.parquet(f"{folder}/aside").collect()] == [23]
+    assert [(r.amendment_id, r.reason) for r in st.read_set_aside(spark, f"{folder}/aside").collect()] == [(23, "no such line")]
+
+
+def test_stream_upsert_matches_batch_merge_on_dirty_tables(spark, odd):
+    folder = tempfile.mkdtemp(prefix="stream-amend-odd-")
+    lines = sales_lines(read_table(spark, odd, "order_lines"))
+    amendments = read_table(spark, odd, "line_amendments")
+    # three arrivals, the last one repeating the first in reverse time order
+    first, second = amendments.randomSplit([0.5, 0.5], seed=7)
+    for part in (first, second, first.orderBy(F.col("amended_at").desc())):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        for q in st.start_amendment_upsert(spark, f"{folder}/landing", lines, f"{folder}/patch", f"{folder}/aside", f"{folder}/ckpt"):
+            q.awaitTermination()
+    merged, aside = am.merge_amendments(lines, amendments)
+    assert as_rows(st.read_upserted_sales(spark, lines, f"{folder}/patch").collect()) == as_rows(merged.collect())
+    cols = aside.columns
+    streamed_aside = st.read_set_aside(spark, f"{folder}/aside").select(*cols)
+    assert as_rows(streamed_aside.collect()) == as_rows(aside.collect())
+    assert aside.count() > 0
