@@ -48,8 +48,13 @@ SALES_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the raw extract repeating an earlier row in all 19 columns."""
-    return agg.duplicate_count(read_table(spark, tables_dir, "order_lines"))
+    """Rows of the raw extract repeating an earlier row in all 19 columns.
+
+    A line number repeats only in copies of a line, so the count groups by
+    ``row_id`` and checks the copies by a row hash; see
+    :func:`demandlens.operators.aggregates.duplicate_count`.
+    """
+    return agg.duplicate_count(read_table(spark, tables_dir, "order_lines"), key="row_id")
 
 
 DUPLICATE_COUNT_SQL = """

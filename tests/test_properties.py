@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import parse_day_first
 from demandlens.functions.numeric import revenue
+from demandlens.operators import aggregates as agg
 
 
 def _expected(day: int, month: int, year: int) -> dt.date | None:
@@ -45,3 +46,21 @@ def test_exact_sum_ignores_partitioning(spark, cents, parts):
     one = df.coalesce(1).agg(revenue("sales")).first()[0]
     many = df.repartition(parts).orderBy(F.rand(parts)).agg(revenue("sales")).first()[0]
     assert one == many == sum(cents) / 10_000
+
+
+def test_keyed_duplicate_count_equals_full_row_grouping(spark):
+    # made-up rows: copies of a line, a line number reused by a different row,
+    # null and NaN fields, and a zero of either sign
+    rows = [
+        (1, "a", 1.0), (1, "a", 1.0), (1, "a", 1.0),
+        (2, "b", None), (2, "b", None),
+        (3, "c", float("nan")), (3, "c", float("nan")),
+        (4, "d", 2.0), (4, "e", 2.0), (4, "d", 2.0),
+        (5, None, 0.0), (5, None, -0.0),
+        (6, "f", 3.0),
+        (None, "g", 1.0), (None, "g", 1.0), (None, "h", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "row_id long, t string, v double")
+    full = agg.duplicate_count(df).first().duplicates
+    keyed = agg.duplicate_count(df, key="row_id").first().duplicates
+    assert keyed == full == 2 + 1 + 1 + 1 + 1 + 1
