@@ -183,6 +183,27 @@ def category_sales(lines: DataFrame, column: str = "category") -> DataFrame:
     )
 
 
+def revenue_mix(lines: DataFrame, column: str) -> DataFrame:
+    """Lines, revenue, percent share of revenue and mean line value per member of ``column``.
+
+    For calendar fields such as weekday or season: the share divides exact
+    totals and the window runs over the aggregate, one row per member.
+    """
+    per = non_null(lines, [column]).groupBy(column).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _units_total("sales").alias("__u"),
+        F.count("sales").alias("__priced"),
+    )
+    total = F.sum("__u").over(Window.partitionBy())
+    return per.select(
+        column,
+        "lines",
+        _money("__u").alias("revenue"),
+        (F.try_divide(F.col("__u").cast("double"), total.cast("double")) * F.lit(100.0)).alias("share"),
+        F.try_divide(_money("__u"), F.col("__priced").cast("double")).alias("avg_line_value"),
+    )
+
+
 def region_year_sales(lines: DataFrame, column: str = "region") -> DataFrame:
     """Revenue per member and calendar year, long form."""
     return non_null(lines, [column]).groupBy(column, "year").agg(revenue("sales").alias("revenue"))

@@ -145,6 +145,35 @@ FROM per
 """)
 
 
+def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue mix by weekday of order date (Monday 0), showing the weekend dip."""
+    return agg.revenue_mix(load_sales(spark, tables_dir), "day_of_week")
+
+
+def season_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue mix by meteorological season of order date (December to February is winter)."""
+    return agg.revenue_mix(load_sales(spark, tables_dir), "season")
+
+
+def revenue_mix_sql(column: str) -> str:
+    """DuckDB statement for :func:`weekday_sales` / :func:`season_sales`."""
+    return with_lines(f"""
+, per AS (
+  SELECT {column}, COUNT(*) AS lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u, COUNT(sales) AS priced
+  FROM lines WHERE {column} IS NOT NULL GROUP BY {column}
+)
+SELECT {column}, lines, CAST(u AS DOUBLE) / 10000 AS revenue,
+       CASE WHEN SUM(u) OVER () = 0 THEN NULL
+            ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER () AS DOUBLE) * 100 END AS share,
+       CASE WHEN priced = 0 THEN NULL ELSE (CAST(u AS DOUBLE) / 10000) / priced END AS avg_line_value
+FROM per
+""")
+
+
+WEEKDAY_SALES_SQL = revenue_mix_sql("day_of_week")
+SEASON_SALES_SQL = revenue_mix_sql("season")
+
+
 def region_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per region and year, long form."""
     return agg.region_year_sales(load_sales(spark, tables_dir), "region")

@@ -169,3 +169,11 @@ def test_frame_steps_and_formats(spark):
         format_metric("r", "millions"),
     ).first()
     assert tuple(row) == ("$1,234,568", "14,743", "12.3%", "Jan 2019", "$1.23M")
+
+
+def test_six_line_revenue_mix(six):
+    # 2017-01-01 is a Sunday, 2017-01-02 a Monday, 2018-03-02 a Friday, 2018-12-31 a Monday
+    by_day = {r.day_of_week: (r.lines, r.revenue, round(r.share, 6)) for r in agg.revenue_mix(six, "day_of_week").collect()}
+    assert by_day == {6: (2, 150.0, 30.0), 0: (2, 150.0, 30.0), 4: (2, 200.0, 40.0)}
+    by_season = {r.season: (r.lines, r.revenue, r.avg_line_value) for r in agg.revenue_mix(six, "season").collect()}
+    assert by_season == {"Winter": (4, 300.0, 75.0), "Spring": (2, 200.0, 100.0)}
