@@ -4,7 +4,8 @@ Amendments are reduced to one patch row per amended line with ``max_by``
 aggregates ordered by ``(amended_at, amendment_id)``, so the latest amendment
 decides whatever order the amendments arrive in, and repeats change nothing.
 The patch (a few percent of the lines) is then joined to the lines by
-``row_id``.
+``row_id``. Amendments with a null action or for a line that does not exist
+are set aside with a reason.
 """
 
 from __future__ import annotations
@@ -23,13 +24,40 @@ def _order():
     return F.struct(F.col("amended_at"), F.col("amendment_id"))
 
 
+def known_row_ids(
+    amendments: DataFrame, line_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, bounds=None
+) -> DataFrame:
+    """Distinct row ids of ``amendments`` that some line carries, marked ``__known``.
+
+    A semi-join of the lines' ``row_id`` column against the amendments' distinct
+    row ids, which are broadcast when their count is within the bound, so the
+    lines are then scanned once and never shuffled; past the bound it is a
+    shuffle join on one column. ``bounds`` (lowest, highest) restricts the scan
+    of the lines to that row-id range, a filter the Parquet reader pushes down.
+    """
+    ids = amendments.select("row_id").distinct()
+    candidates = line_ids.select("row_id")
+    if bounds is not None:
+        candidates = candidates.where(F.col("row_id").between(bounds[0], bounds[1]))
+    return (
+        candidates.join(bounded_broadcast(ids, max_broadcast_rows), on="row_id", how="left_semi")
+        .distinct()
+        .withColumn("__known", F.lit(True))
+    )
+
+
+def _with_reason(amendments: DataFrame, known: DataFrame | None) -> DataFrame:
+    marked = amendments.join(known, on="row_id", how="left") if known is not None else amendments.withColumn(
+        "__known", F.lit(None).cast("boolean")
+    )
+    reason = F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line"))
+    return marked.withColumn("reason", reason).drop("__known")
+
+
 def split_amendments(amendments: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct amendments that apply, and those set aside (null action or no such line) with a reason."""
     distinct = amendments.dropDuplicates()
-    known = lines.select("row_id").distinct().withColumn("__known", F.lit(True))
-    marked = distinct.join(known, on="row_id", how="left")
-    reason = F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line"))
-    marked = marked.withColumn("reason", reason).drop("__known")
+    marked = _with_reason(distinct, known_row_ids(distinct, lines))
     return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
@@ -40,26 +68,16 @@ def unmatched_amendments(
 
     Meant for one arrival batch at a time. Only the lines' ``row_id`` column
     inside the batch's row-id range is read: row ids grow with load time and
-    amendments follow their lines within months, so the range filter, pushed
-    into the Parquet scan, skips most row groups. The batch's distinct row ids
-    are broadcast when their count is within ``max_broadcast_rows``, so the
-    lines are never shuffled; past the bound Spark's shuffle join takes over.
-    Repeated amendment rows are kept; readers drop them.
+    amendments follow their lines within months, so the range filter skips most
+    row groups (see :func:`known_row_ids`). Repeated amendment rows are kept;
+    readers drop them.
     """
     bounds = amendments.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
-    reason = F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line"))
     if bounds is None or bounds["lo"] is None:
-        marked = amendments.withColumn("__known", F.lit(None).cast("boolean"))
+        known = None
     else:
-        ids = amendments.select("row_id").distinct()
-        in_range = line_ids.select("row_id").where(F.col("row_id").between(bounds["lo"], bounds["hi"]))
-        found = (
-            in_range.join(bounded_broadcast(ids, max_broadcast_rows), on="row_id", how="left_semi")
-            .distinct()
-            .withColumn("__known", F.lit(True))
-        )
-        marked = amendments.join(found, on="row_id", how="left")
-    return marked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("__known")
+        known = known_row_ids(amendments, line_ids, max_broadcast_rows, (bounds["lo"], bounds["hi"]))
+    return _with_reason(amendments, known).where(F.col("reason").isNotNull())
 
 
 def amendment_patch(applicable: DataFrame) -> DataFrame:
@@ -97,6 +115,14 @@ def apply_patch(lines: DataFrame, patch: DataFrame) -> DataFrame:
 
 
 def merge_amendments(lines: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed lines with amendments applied, and the amendments set aside."""
-    applicable, set_aside = split_amendments(amendments, lines)
-    return apply_patch(lines, amendment_patch(applicable)), set_aside
+    """The typed lines with amendments applied, and the amendments set aside.
+
+    The merge needs no check that a line exists: the patch is built from every
+    amendment with an action (a repeated row cannot change a ``max_by``), and a
+    patch for a row id without a line is never applied by the left join. So
+    the merged table costs one shuffle of the lines, and only the set-aside
+    result reads the lines' row ids.
+    """
+    _, set_aside = split_amendments(amendments, lines)
+    patch = amendment_patch(amendments.where(F.col("action").isNotNull()))
+    return apply_patch(lines, patch), set_aside
