@@ -1,5 +1,5 @@
-"""Operational roll-ups: delivery times per ship mode, headline figures per
-customer segment, repeat customers and how late lines land.
+"""Operational roll-ups: delivery times and mix per ship mode, headline figures
+per customer segment, repeat customers, basket sizes and how late lines land.
 
 Each is one or two aggregates over the typed lines. Money is summed exactly
 (whole ten-thousandths in a long), so results do not depend on partitioning,
@@ -179,3 +179,49 @@ def late_load_report(
         F.coalesce(F.col("weeks_touched"), F.lit(0).cast("long")).alias("weeks_touched"),
         "max_delay",
     )
+
+
+def order_size_distribution(lines: DataFrame) -> DataFrame:
+    """Orders by their number of lines: how large a typical basket is.
+
+    First one row per order (its lines and exact revenue), then one row per
+    line count: ``order_lines`` (lines in the order), ``orders``, ``order_share``
+    (percent of orders), ``revenue`` and ``avg_order_value``. An order holds a
+    handful of lines, so grouping by order spreads evenly whatever the customer.
+    """
+    per_order = (
+        non_null(lines, ["order_id"])
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("order_lines"), _units_total("sales").alias("__u"))
+    )
+    per_size = per_order.groupBy("order_lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("__u").alias("__u"))
+    total = F.sum("orders").over(Window.partitionBy())
+    return per_size.select(
+        "order_lines",
+        "orders",
+        (F.col("orders").cast("double") / total.cast("double") * F.lit(100.0)).alias("order_share"),
+        _money("__u").alias("revenue"),
+        (_money("__u") / F.col("orders").cast("double")).alias("avg_order_value"),
+    )
+
+
+def ship_mode_mix(lines: DataFrame, period: str = "year", column: str = "ship_mode") -> DataFrame:
+    """Share of lines and revenue per ship mode within each period.
+
+    One row per period and mode (null modes left out): ``lines``, ``line_share``
+    and ``revenue_share`` (percent within the period; null when the period's
+    revenue is 0) and ``revenue``. The shares are windows over the aggregate,
+    a few rows per period.
+    """
+    per = non_null(lines, [period, column]).groupBy(period, column).agg(
+        F.count(F.lit(1)).alias("lines"), _units_total("sales").alias("__u")
+    )
+    w = Window.partitionBy(period)
+    return per.select(
+        period,
+        column,
+        "lines",
+        (F.col("lines").cast("double") / F.sum("lines").over(w).cast("double") * F.lit(100.0)).alias("line_share"),
+        _money("__u").alias("revenue"),
+        (F.try_divide(F.col("__u").cast("double"), F.sum("__u").over(w).cast("double")) * F.lit(100.0)).alias("revenue_share"),
+    )

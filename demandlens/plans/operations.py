@@ -1,4 +1,4 @@
-"""Operational reports: delivery per ship mode, segment figures, repeat customers, late loads.
+"""Operational reports: ship modes, segment figures, repeat customers, basket sizes, late loads.
 
 Jobs take ``(spark, tables_dir)`` and return lazy DataFrames over the typed
 sales lines. The ``*_SQL`` constants state the same results in DuckDB SQL over
@@ -111,3 +111,39 @@ FROM bands b LEFT JOIN per p ON b.i = p.i
 
 
 LATE_LOAD_REPORT_SQL = _bands_sql()
+
+
+def order_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, their share, revenue and mean order value by number of lines per order."""
+    return ops.order_size_distribution(load_sales(spark, tables_dir))
+
+
+ORDER_SIZE_DISTRIBUTION_SQL = with_lines("""
+, per_order AS (
+  SELECT order_id, COUNT(*) AS order_lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  FROM lines WHERE order_id IS NOT NULL GROUP BY order_id
+),
+per_size AS (SELECT order_lines, COUNT(*) AS orders, SUM(u) AS u FROM per_order GROUP BY order_lines)
+SELECT order_lines, orders, CAST(orders AS DOUBLE) / CAST(SUM(orders) OVER () AS DOUBLE) * 100 AS order_share,
+       CAST(u AS DOUBLE) / 10000 AS revenue, (CAST(u AS DOUBLE) / 10000) / CAST(orders AS DOUBLE) AS avg_order_value
+FROM per_size
+""")
+
+
+def ship_mode_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lines and revenue per ship mode within each order year."""
+    return ops.ship_mode_mix(load_sales(spark, tables_dir), "year", "ship_mode")
+
+
+SHIP_MODE_MIX_SQL = with_lines("""
+, per AS (
+  SELECT year, ship_mode, COUNT(*) AS lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  FROM lines WHERE year IS NOT NULL AND ship_mode IS NOT NULL GROUP BY year, ship_mode
+)
+SELECT year, ship_mode, lines,
+       CAST(lines AS DOUBLE) / CAST(SUM(lines) OVER (PARTITION BY year) AS DOUBLE) * 100 AS line_share,
+       CAST(u AS DOUBLE) / 10000 AS revenue,
+       CASE WHEN SUM(u) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER (PARTITION BY year) AS DOUBLE) * 100 END AS revenue_share
+FROM per
+""")

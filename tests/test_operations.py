@@ -91,11 +91,28 @@ def test_load_delay_ignores_session_time_zone(spark, lines):
     assert shifted["next day"] == 3 and shifted["2-7 days"] == 2
 
 
+def test_order_size_distribution_hand_example(lines):
+    rows = {r.order_lines: r for r in ops.order_size_distribution(lines).collect()}
+    # O-1 has two lines, O-2 a line delivered twice, O-3, O-4 and O-5 one line each
+    assert set(rows) == {1, 2}
+    assert (rows[2].orders, rows[2].revenue, rows[2].avg_order_value) == (2, 55.5, 27.75)
+    assert (rows[1].orders, rows[1].revenue, rows[1].order_share) == (3, 8.25, 60.0)
+
+
+def test_ship_mode_mix_hand_example(lines):
+    rows = {(r.year, r.ship_mode): r for r in ops.ship_mode_mix(lines).collect()}
+    assert set(rows) == {(2017, "First Class"), (2018, "Same Day")}
+    fc = rows[(2017, "First Class")]
+    assert (fc.lines, fc.line_share, fc.revenue, fc.revenue_share) == (5, 100.0, 62.75, 100.0)
+
+
 CASES = [
     (plans.ship_mode_lag, plans.SHIP_MODE_LAG_SQL),
     (plans.segment_kpis, plans.SEGMENT_KPIS_SQL),
     (plans.customer_repeat_orders, plans.CUSTOMER_REPEAT_ORDERS_SQL),
     (plans.late_load_report, plans.LATE_LOAD_REPORT_SQL),
+    (plans.order_size_distribution, plans.ORDER_SIZE_DISTRIBUTION_SQL),
+    (plans.ship_mode_mix, plans.SHIP_MODE_MIX_SQL),
 ]
 
 
