@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.dates import period_start
 from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_units, pct_change, revenue, round_even
 from demandlens.operators.joins import lookup_join
+from demandlens.sources.storage import cut_lineage
 
 
 def _units_total(c: str | Column = "sales") -> Column:
@@ -210,18 +211,49 @@ def region_year_sales(lines: DataFrame, column: str = "region") -> DataFrame:
 
 
 def order_years(lines: DataFrame) -> list[int]:
-    """Calendar years present among the lines; a handful of scalars."""
-    return sorted(r[0] for r in lines.select("year").distinct().collect())
+    """Calendar years present among the lines; a handful of scalars.
+
+    Pass an aggregate that carries ``year`` rather than raw lines where one is
+    at hand, so that finding the years does not scan the lines again.
+    """
+    return sorted(r[0] for r in lines.select("year").distinct().collect() if r[0] is not None)
+
+
+def year_edges(frame: DataFrame, year: str | Column = "year") -> DataFrame:
+    """The first and last calendar year in ``frame`` as at most two rows ``year, is_first, is_last``.
+
+    One row when the two coincide, none when ``frame`` is empty; so small that
+    callers broadcast it. Meant for a checkpointed aggregate that the caller
+    reads anyway, so finding the edges costs no pass over the lines.
+    """
+    y = F.col(year) if isinstance(year, str) else year
+    bounds = frame.agg(F.min(y).alias("__f"), F.max(y).alias("__l"))
+    edges = bounds.select(F.explode(F.array_distinct(F.array("__f", "__l"))).alias("year"), "__f", "__l")
+    return edges.where(F.col("year").isNotNull()).select(
+        F.col("year").cast("int").alias("year"),
+        (F.col("year") == F.col("__f")).alias("is_first"),
+        (F.col("year") == F.col("__l")).alias("is_last"),
+    )
+
+
+def literal_year_edges(spark, years: Sequence[int]) -> DataFrame:
+    """:func:`year_edges` for a given list of years."""
+    ys = sorted(set(years))
+    rows = [(y, y == ys[0], y == ys[-1]) for y in sorted({ys[0], ys[-1]})] if ys else []
+    return spark.createDataFrame(rows, "year int, is_first boolean, is_last boolean")
 
 
 def year_pivot(lines: DataFrame, entity: str, fill: float | None = None, years: Sequence[int] | None = None) -> DataFrame:
-    """Entity by year cross-tab of revenue, one column ``yNNNN`` per year present.
+    """Entity by year cross-tab of revenue, one column ``yNNNN`` per year present among all lines.
 
-    Absent cells are null, or ``fill`` when given. The year list is collected
-    once (it is bounded by the calendar) so the pivot needs no extra pass.
+    Absent cells are null, or ``fill`` when given. The lines are read once,
+    into revenue per entity and year (null entities included, since they
+    still make a year present), which is checkpointed; the year list (bounded
+    by the calendar) is collected from that aggregate and the pivot runs on it.
     """
-    years = list(years) if years is not None else order_years(lines)
-    base = non_null(lines, [entity]).groupBy(entity).pivot("year", years).agg(exact_sum_or_null())
+    per_year = cut_lineage(lines.groupBy(entity, "year").agg(revenue("sales").alias("__rev")))
+    years = list(years) if years is not None else order_years(per_year)
+    base = non_null(per_year, [entity]).groupBy(entity).pivot("year", years).agg(F.first("__rev"))
     cols = [F.col(entity)]
     for y in years:
         c = F.col(f"`{y}`")
@@ -283,13 +315,17 @@ def yoy_growth(lines: DataFrame, year: int | None = None, base_year: int | None
 def span_growth(lines: DataFrame, entity: str = "sub_category", years: Sequence[int] | None = None) -> DataFrame:
     """Percent change per entity from the data's first order year to its last, 2 digits.
 
-    A missing year counts as 0; a zero first year gives null growth.
+    A missing year counts as 0; a zero first year gives null growth. The lines
+    are read once, into revenue per entity and year (checkpointed; null
+    entities included, since the first and last years are those of all lines);
+    the two edge years come from that aggregate and are broadcast as two rows.
     """
-    years = list(years) if years is not None else order_years(lines)
-    first, last = (years[0], years[-1]) if years else (None, None)
-    per = non_null(lines, [entity]).groupBy(entity).agg(
-        _units_total(F.when(F.col("year") == F.lit(first), F.col("sales"))).alias("__f"),
-        _units_total(F.when(F.col("year") == F.lit(last), F.col("sales"))).alias("__l"),
+    per_year = cut_lineage(lines.groupBy(entity, "year").agg(_units_total("sales").alias("__u")))
+    edges = year_edges(per_year) if years is None else literal_year_edges(lines.sparkSession, years)
+    marked = non_null(per_year, [entity]).join(F.broadcast(edges), on="year", how="left")
+    per = marked.groupBy(entity).agg(
+        F.coalesce(F.sum(F.when(F.col("is_first"), F.col("__u"))), F.lit(0).cast("long")).alias("__f"),
+        F.coalesce(F.sum(F.when(F.col("is_last"), F.col("__u"))), F.lit(0).cast("long")).alias("__l"),
     )
     return per.select(
         entity,
