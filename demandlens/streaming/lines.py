@@ -17,7 +17,8 @@ Two sink patterns are used:
   per key (update results), or every committed row (per-batch checks).
 
 Late lines are never dropped: the weekly aggregates keep one state row per
-week (bounded by the calendar), so no watermark is needed.
+week (bounded by the calendar), so no watermark is needed. The only watermark
+bounds how long the KPI job remembers an order id (see :func:`start_sales_kpis`).
 """
 
 from __future__ import annotations
@@ -206,40 +207,95 @@ def read_weekly_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ running KPIs
 
-ORDER_PARTIALS_SCHEMA = "order_id string, u long, priced long, lines long, lag_sum long, lag_n long"
+TOTALS_SCHEMA = "u long, priced long, lines long, lag_sum long, lag_n long"
+NEW_ORDERS_SCHEMA = "orders long"
+
+# Lines of an order land within this span of each other: each lands between one
+# and 400 days after the order date.
+ORDER_LOAD_SPAN = "400 days"
 
 
 def start_sales_kpis(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True, interval: str = "1 minute"
-) -> StreamingQuery:
-    """Per-order running partials (exact distinct orders without a global distinct state)."""
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    order_load_span: str = ORDER_LOAD_SPAN,
+) -> list[StreamingQuery]:
+    """Running headline figures from the line stream, as two queries with bounded state.
+
+    * Additive totals (revenue units, priced lines, lines, ship-lag sum and
+      count) are one global aggregate: a single state row, published whole
+      each batch.
+    * Distinct orders: each order id is kept once with
+      ``dropDuplicatesWithinWatermark`` on ``loaded_at``; every batch publishes
+      how many new orders it saw. An id is remembered for ``order_load_span``
+      after it was first seen, the longest time between the first and the last
+      line of an order landing, so the state holds the orders of that span, not
+      of all history, and the count stays exact. A line landing more than that
+      span after the newest line seen would be left out of the order count (not
+      of the totals); lines land roughly in load order.
+    """
     lines = sales_lines(read_line_stream(spark, landing_dir))
-    per_order = lines.groupBy("order_id").agg(
+    totals = lines.groupBy().agg(
         F.coalesce(F.sum(money_units("sales")), F.lit(0).cast("long")).alias("u"),
         F.count("sales").alias("priced"),
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.col("ship_lag").cast("long")), F.lit(0).cast("long")).alias("lag_sum"),
         F.count("ship_lag").alias("lag_n"),
     )
-    writer = (
-        per_order.writeStream.outputMode("update")
-        .foreachBatch(_versioned_writer(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
+    totals_query = _trigger(
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(_versioned_writer(f"{table_dir}/totals"))
+        .option("checkpointLocation", f"{checkpoint_dir}/totals"),
+        available_now,
+        interval,
+    ).start()
+
+    first_seen = (
+        lines.select("order_id", "loaded_at")
+        .withWatermark("loaded_at", order_load_span)
+        .dropDuplicatesWithinWatermark(["order_id"])
     )
-    return _trigger(writer, available_now, interval).start()
+    write_new = _versioned_writer(f"{table_dir}/new_orders")
+
+    def publish_new(batch: DataFrame, batch_id: int) -> None:
+        write_new(batch.agg(F.count(F.lit(1)).alias("orders")), batch_id)
+
+    orders_query = _trigger(
+        first_seen.writeStream.outputMode("append")
+        .foreachBatch(publish_new)
+        .option("checkpointLocation", f"{checkpoint_dir}/new_orders"),
+        available_now,
+        interval,
+    ).start()
+    return [totals_query, orders_query]
 
 
 def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Headline figures from the newest partials of every order."""
-    partials = read_latest_per_key(spark, table_dir, ORDER_PARTIALS_SCHEMA, ["order_id"])
+    """Headline figures from the newest committed totals and the sum of committed new-order counts."""
+    totals = read_latest_version(spark, f"{table_dir}/totals", TOTALS_SCHEMA)
+    done = committed_batches(spark, f"{table_dir}/new_orders")
+    if done:
+        new_orders = spark.read.schema(NEW_ORDERS_SCHEMA).parquet(*[f"{table_dir}/new_orders/batch_id={b}" for b in done])
+    else:
+        new_orders = spark.createDataFrame([], NEW_ORDERS_SCHEMA)
+    orders = new_orders.agg(F.coalesce(F.sum("orders"), F.lit(0).cast("long")).alias("orders"))
     scale = F.lit(float(MONEY_SCALE))
-    return partials.agg(
+    figures = totals.agg(
         F.coalesce(F.sum("u"), F.lit(0).cast("long")).alias("__u"),
-        F.count(F.lit(1)).alias("orders"),
         F.sum("priced").alias("__p"),
         F.sum("lag_sum").alias("__ls"),
         F.sum("lag_n").alias("__ln"),
-    ).select(
+    )
+    # two one-row results folded into one row
+    stacked = figures.withColumn("orders", F.lit(None).cast("long")).unionByName(
+        orders.select(*[F.lit(None).cast("long").alias(c) for c in ("__u", "__p", "__ls", "__ln")], "orders")
+    )
+    folded = stacked.agg(*[F.max(c).alias(c) for c in ("__u", "__p", "__ls", "__ln", "orders")])
+    return folded.select(
         (F.col("__u") / scale).alias("revenue"),
         "orders",
         F.try_divide(F.col("__u") / scale, F.col("__p").cast("double")).alias("avg_line_value"),

@@ -185,3 +185,21 @@ def test_stream_upsert_matches_batch_merge_on_dirty_tables(spark, odd):
     streamed_aside = st.read_set_aside(spark, f"{folder}/aside").select(*cols)
     assert as_rows(streamed_aside.collect()) == as_rows(aside.collect())
     assert aside.count() > 0
+
+
+def test_stream_kpis_count_each_order_once_across_batches(spark):
+    folder = tempfile.mkdtemp(prefix="stream-kpis-")
+    t0 = dt.datetime(2017, 1, 10, 2)
+    first = _raw_rows(spark, [(1, "O-1", "02/01/2017", "04/01/2017", 10.0, t0), (2, "O-2", "03/01/2017", None, 5.0, t0)])
+    # a second line of O-1 landing 300 days later, a repeated row of O-2 and an unusable date
+    later = _raw_rows(spark, [
+        (3, "O-1", "02/01/2017", "05/01/2017", 7.0, t0 + dt.timedelta(days=300)),
+        (2, "O-2", "03/01/2017", None, 5.0, t0 + dt.timedelta(days=300)),
+        (4, "O-3", "TBD", None, 1.0, t0 + dt.timedelta(days=300)),
+    ])
+    for part in (first, later):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        for q in st.start_sales_kpis(spark, f"{folder}/landing", f"{folder}/kpis", f"{folder}/ckpt"):
+            q.awaitTermination()
+    k = st.read_sales_kpis(spark, f"{folder}/kpis").first()
+    assert (k.revenue, k.orders, k.avg_line_value, k.avg_ship_lag) == (27.0, 2, 6.75, 2.5)
