@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.operators.amendments import merge_amendments
 from demandlens.sources.order_lines import (
     TYPED_COLUMNS,
-    quarantined_lines,
+    ingest_rows,
+    quarantine_part,
     read_table,
     sales_lines,
+    typed_part,
     with_lines,
 )
 from demandlens.sources.storage import run_folder
@@ -22,22 +24,31 @@ def write_sales_table(lines: DataFrame, path: str) -> None:
 
 
 def read_sales_table(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
-    """Reads a typed sales table back in its column order."""
-    return spark.read.parquet(path).select(*TYPED_COLUMNS, *(extra or []))
+    """Reads a typed sales table back in its column order (an ingest table's quarantine partition is skipped)."""
+    return typed_part(spark.read.parquet(path), extra)
 
 
-def ingest_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reads the raw extract with its declared schema, types it and writes the sales table and quarantine.
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of an ingest table, exactly as received."""
+    return quarantine_part(spark.read.parquet(path))
+
 
-    Rows whose order date is not a real day-first date go unchanged to the
-    quarantine; all others, repeats included, form the typed sales table.
-    Returns the sales table as written.
+def ingest_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reads the raw extract with its declared schema, types it and writes the sales table with its quarantine.
+
+    Rows whose order date is not a real day-first date are quarantined
+    unchanged; all others, repeats included, form the typed sales table. Both
+    are written by one pass over the extract into one table partitioned by
+    order year, the quarantine in the null-year partition with the original
+    text of the values typing changed (see
+    :func:`demandlens.sources.order_lines.ingest_rows`); :func:`read_sales_table`
+    and :func:`read_quarantine` separate them by partition pruning. Returns the
+    sales table as written.
     """
     raw = read_table(spark, tables_dir, "order_lines")
     folder = run_folder(spark, "ingest_order_lines", output_dir)
-    write_sales_table(sales_lines(raw), f"{folder}/sales")
-    quarantined_lines(raw).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return read_sales_table(spark, f"{folder}/sales")
+    ingest_rows(raw).write.mode("errorifexists").partitionBy("year").parquet(f"{folder}/lines")
+    return read_sales_table(spark, f"{folder}/lines")
 
 
 def merge_line_amendments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

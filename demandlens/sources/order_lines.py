@@ -136,6 +136,40 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~F.coalesce(usable_order_date("order_date"), F.lit(False)))
 
 
+# Original values of the columns that typing changes, kept on quarantined rows
+# only (null elsewhere), so those rows can be given back exactly as received.
+HELD_ORIGINALS = {"order_date": "order_date_text", "ship_date": "ship_date_text", "sales": "sales_received"}
+
+
+def ingest_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row once, typed: the sales lines and the quarantine in one frame.
+
+    A row whose order date cannot be used has a null ``year`` and carries the
+    original text of its dates and its sales as received; other rows carry
+    nulls there. Written partitioned by ``year``, the quarantine lands in the
+    null-year partition, so one pass over the extract writes both and
+    partition pruning separates them on read (:func:`typed_part`,
+    :func:`quarantine_part`).
+    """
+    held = ~F.coalesce(usable_order_date("order_date"), F.lit(False))
+    originals = [F.when(held, F.col(c)).alias(name) for c, name in HELD_ORIGINALS.items()]
+    return raw.select(*_typed_projection(raw), *originals).withColumns(calendar_columns("order_date", "ship_date"))
+
+
+def typed_part(ingested: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The typed sales lines of an :func:`ingest_rows` frame or table."""
+    return ingested.where(F.col("year").isNotNull()).select(*TYPED_COLUMNS, *(extra or []))
+
+
+def quarantine_part(ingested: DataFrame) -> DataFrame:
+    """The quarantined rows of an :func:`ingest_rows` frame or table, exactly as received."""
+    cols = [
+        (F.col(HELD_ORIGINALS[f.name]) if f.name in HELD_ORIGINALS else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in RAW_ORDER_LINES_SCHEMA.fields
+    ]
+    return ingested.where(F.col("year").isNull()).select(*cols)
+
+
 def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sales lines read from ``tables_dir/order_lines.parquet``."""
     return sales_lines(read_table(spark, tables_dir, "order_lines"))

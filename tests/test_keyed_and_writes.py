@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_rows
@@ -203,3 +204,20 @@ def test_stream_kpis_count_each_order_once_across_batches(spark):
             q.awaitTermination()
     k = st.read_sales_kpis(spark, f"{folder}/kpis").first()
     assert (k.revenue, k.orders, k.avg_line_value, k.avg_ship_lag) == (27.0, 2, 6.75, 2.5)
+
+
+@pytest.mark.parametrize("tables", ["tiny", "odd"])
+def test_ingest_writes_sales_and_quarantine_in_one_pass(spark, request, tables):
+    from demandlens.plans import ingest
+    from demandlens.sources.order_lines import quarantined_lines
+
+    tables_dir = request.getfixturevalue(tables)
+    out = tempfile.mkdtemp(prefix="ingest-")
+    sales = ingest.ingest_order_lines(spark, tables_dir, output_dir=out)
+    raw = read_table(spark, tables_dir, "order_lines")
+    assert as_rows(sales.collect()) == as_rows(sales_lines(raw).collect())
+    folders = [os.path.join(out, "ingest_order_lines", d, "lines") for d in os.listdir(os.path.join(out, "ingest_order_lines"))]
+    held = ingest.read_quarantine(spark, folders[0])
+    assert held.schema == raw.schema
+    assert as_rows(held.collect()) == as_rows(quarantined_lines(raw).collect())
+    assert held.count() + sales.count() == raw.count()
