@@ -7,8 +7,8 @@ off without losing or repeating rows.
 
 Two sink patterns are used:
 
-* Append-only results (the typed table, the quarantine) go to Spark's file
-  sink, which is exactly-once with its checkpoint.
+* Append-only results (the typed table with its quarantine partition) go to
+  Spark's file sink, which is exactly-once with its checkpoint.
 * Running aggregates and per-batch checks (set-aside amendments) go out
   through ``foreachBatch`` as versioned folders:
   batch ``N`` writes ``<table>/batch_id=N`` and then a commit record. A batch
@@ -36,9 +36,10 @@ from demandlens.operators.joins import MAX_BROADCAST_ROWS
 from demandlens.sources.order_lines import (
     LINE_AMENDMENTS_SCHEMA,
     RAW_ORDER_LINES_SCHEMA,
-    TYPED_COLUMNS,
-    quarantined_lines,
+    ingest_rows,
+    quarantine_part,
     sales_lines,
+    typed_part,
 )
 
 COMMITS = "_commits"
@@ -117,32 +118,37 @@ def read_latest_per_key(spark: SparkSession, table_dir: str, schema, keys: list[
 def start_ingest(
     spark: SparkSession,
     landing_dir: str,
-    sales_dir: str,
-    quarantine_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Continuous typing of landed lines into the sales table and the quarantine (exactly once)."""
-    raw = read_line_stream(spark, landing_dir)
-    sales = _trigger(
-        sales_lines(raw).writeStream.format("parquet").partitionBy("year")
-        .option("path", sales_dir).option("checkpointLocation", f"{checkpoint_dir}/sales"),
-        available_now,
-        interval,
-    ).start()
-    quarantine = _trigger(
-        quarantined_lines(raw).writeStream.format("parquet")
-        .option("path", quarantine_dir).option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
+    """Continuous typing of landed lines into the sales table and its quarantine (exactly once).
+
+    One query reads each landed file once and writes the rows of
+    :func:`demandlens.sources.order_lines.ingest_rows` to a file sink
+    partitioned by order year; quarantined rows land in the null-year
+    partition. :func:`read_streamed_sales` and :func:`read_streamed_quarantine`
+    separate them by partition pruning.
+    """
+    rows = ingest_rows(read_line_stream(spark, landing_dir))
+    query = _trigger(
+        rows.writeStream.format("parquet").partitionBy("year")
+        .option("path", table_dir).option("checkpointLocation", f"{checkpoint_dir}/lines"),
         available_now,
         interval,
     ).start()
-    return [sales, quarantine]
+    return [query]
 
 
-def read_streamed_sales(spark: SparkSession, sales_dir: str) -> DataFrame:
+def read_streamed_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed sales table written by :func:`start_ingest`, in the batch column order."""
-    return spark.read.parquet(sales_dir).select(*TYPED_COLUMNS)
+    return typed_part(spark.read.parquet(table_dir))
+
+
+def read_streamed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined rows written by :func:`start_ingest`, exactly as received."""
+    return quarantine_part(spark.read.parquet(table_dir))
 
 
 # ------------------------------------------------------------------ weekly revenue

@@ -14,7 +14,7 @@ from conftest import as_rows
 from demandlens.operators import amendments as am
 from demandlens.operators import forecast as fc
 from demandlens.operators import series as ser
-from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, read_table, sales_lines
+from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, quarantined_lines, read_table, sales_lines
 from demandlens.sources.writers import publish, read_published
 from demandlens.streaming import lines as st
 
@@ -118,12 +118,12 @@ def test_stream_ingest_survives_restart(spark, tiny):
     halves = raw.randomSplit([0.5, 0.5], seed=1)
     for part in halves:
         part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
-        for q in st.start_ingest(spark, f"{folder}/landing", f"{folder}/sales", f"{folder}/quarantine", f"{folder}/ckpt"):
+        for q in st.start_ingest(spark, f"{folder}/landing", f"{folder}/lines", f"{folder}/ckpt"):
             q.awaitTermination()
-    got = st.read_streamed_sales(spark, f"{folder}/sales")
+    got = st.read_streamed_sales(spark, f"{folder}/lines")
     assert as_rows(got.collect()) == as_rows(sales_lines(raw).collect())
-    q = spark.read.parquet(f"{folder}/quarantine")
-    assert q.count() == raw.count() - got.count()
+    held = st.read_streamed_quarantine(spark, f"{folder}/lines")
+    assert as_rows(held.collect()) == as_rows(quarantined_lines(raw).collect())
 
 
 def test_stream_weekly_counts_late_lines(spark):
@@ -209,7 +209,6 @@ def test_stream_kpis_count_each_order_once_across_batches(spark):
 @pytest.mark.parametrize("tables", ["tiny", "odd"])
 def test_ingest_writes_sales_and_quarantine_in_one_pass(spark, request, tables):
     from demandlens.plans import ingest
-    from demandlens.sources.order_lines import quarantined_lines
 
     tables_dir = request.getfixturevalue(tables)
     out = tempfile.mkdtemp(prefix="ingest-")
