@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from conftest import as_rows
 from demandlens.operators import amendments as am
 from demandlens.operators import forecast as fc
+from demandlens.operators import model_fits as mf
 from demandlens.operators import series as ser
+from demandlens.plans import ingest
 from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, quarantined_lines, read_table, sales_lines
 from demandlens.sources.writers import publish, read_published
 from demandlens.streaming import lines as st
@@ -208,8 +211,6 @@ def test_stream_kpis_count_each_order_once_across_batches(spark):
 
 @pytest.mark.parametrize("tables", ["tiny", "odd"])
 def test_ingest_writes_sales_and_quarantine_in_one_pass(spark, request, tables):
-    from demandlens.plans import ingest
-
     tables_dir = request.getfixturevalue(tables)
     out = tempfile.mkdtemp(prefix="ingest-")
     sales = ingest.ingest_order_lines(spark, tables_dir, output_dir=out)
@@ -220,3 +221,22 @@ def test_ingest_writes_sales_and_quarantine_in_one_pass(spark, request, tables):
     assert held.schema == raw.schema
     assert as_rows(held.collect()) == as_rows(quarantined_lines(raw).collect())
     assert held.count() + sales.count() == raw.count()
+
+
+def test_keyed_models_beat_last_value_on_held_out_months(spark):
+    # made-up monthly series: level, slope and yearly swing per key, with small noise
+    rng = np.random.default_rng(11)
+    shapes = {"a": (1000.0, 10.0, 200.0), "b": (400.0, -2.0, 80.0), "c": (60.0, 1.0, 20.0)}
+    rows, truth = [], {}
+    for k, (level, slope, swing) in shapes.items():
+        ys = [level + slope * t + swing * np.sin(2 * np.pi * t / 12) + rng.normal(0, 0.03 * swing) for t in range(48)]
+        truth[k] = ys
+        rows += [(k, _month(t), float(y)) for t, y in enumerate(ys)]
+    series = spark.createDataFrame(rows, "k string, ds date, y double")
+    naive = {k: np.mean(np.abs(np.array(ys[45:]) - ys[44])) for k, ys in truth.items()}
+    additive = {r.k: r.mae for r in fc.backtest(series, ["k"]).where("step = 1").collect()}
+    sarima = mf.sarima_forecast(series, ["k"], horizon=3, holdout=3).toPandas()
+    for k, ys in truth.items():
+        assert additive[k] < naive[k]
+        pred = sarima[sarima.k == k].sort_values("step").yhat.to_numpy()
+        assert np.mean(np.abs(pred - np.array(ys[45:]))) < naive[k]
