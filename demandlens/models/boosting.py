@@ -51,24 +51,27 @@ def _predict_tree(node: Node, X: np.ndarray) -> np.ndarray:
 
 
 def _best_split(X: np.ndarray, g: np.ndarray, h: np.ndarray, lam: float, min_child_weight: float):
+    """Best (gain, feature, threshold) over all features at once; ``feature`` is -1 when no split gains.
+
+    Every feature is sorted in one call and scanned with running sums. Ties go
+    to the lowest feature, then the lowest threshold.
+    """
     G, H = g.sum(), h.sum()
     parent = G * G / (H + lam)
-    best = (0.0, -1, 0.0)
-    for j in range(X.shape[1]):
-        order = np.argsort(X[:, j], kind="mergesort")
-        xs, gs, hs = X[order, j], g[order], h[order]
-        GL, HL = np.cumsum(gs)[:-1], np.cumsum(hs)[:-1]
-        GR, HR = G - GL, H - HL
-        distinct = xs[1:] > xs[:-1]
-        ok = distinct & (HL >= min_child_weight) & (HR >= min_child_weight)
-        if not ok.any():
-            continue
-        gain = 0.5 * (GL**2 / (HL + lam) + GR**2 / (HR + lam) - parent)
-        gain = np.where(ok, gain, -np.inf)
-        i = int(np.argmax(gain))
-        if gain[i] > best[0]:
-            best = (float(gain[i]), j, float((xs[i] + xs[i + 1]) / 2.0))
-    return best
+    order = np.argsort(X, axis=0, kind="mergesort")
+    xs = np.take_along_axis(X, order, axis=0)
+    GL, HL = np.cumsum(g[order], axis=0)[:-1], np.cumsum(h[order], axis=0)[:-1]
+    GR, HR = G - GL, H - HL
+    ok = (xs[1:] > xs[:-1]) & (HL >= min_child_weight) & (HR >= min_child_weight)
+    if not ok.any():
+        return (0.0, -1, 0.0)
+    gain = np.where(ok, 0.5 * (GL**2 / (HL + lam) + GR**2 / (HR + lam) - parent), -np.inf)
+    flat = gain.T.ravel()
+    k = int(np.argmax(flat))
+    if not flat[k] > 0.0:
+        return (0.0, -1, 0.0)
+    j, i = divmod(k, gain.shape[0])
+    return (float(flat[k]), j, float((xs[i, j] + xs[i + 1, j]) / 2.0))
 
 
 def _grow(X, g, h, depth, max_depth, lam, min_child_weight) -> Node:
