@@ -62,7 +62,21 @@ def _state_space(phi: np.ndarray, theta: np.ndarray):
     return T, R
 
 
-def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
+def _stationary_cov(T: np.ndarray, RR: np.ndarray, max_doublings: int = 64) -> np.ndarray:
+    """Solution ``P`` of ``P = T P T' + RR`` for a stable ``T``.
+
+    By doubling: ``P`` is the sum of ``T^k RR T^k'``, and each step adds the
+    next block of as many terms as were summed so far, so ``k`` steps cover
+    ``2^k`` terms with small matrix products. Falls back to the direct
+    ``r^2``-sized linear solve if the sum has not settled.
+    """
+    P, A = RR.copy(), T.copy()
+    for _ in range(max_doublings):
+        step = A @ P @ A.T
+        P = P + step
+        if np.max(np.abs(step)) <= 1e-15 * max(np.max(np.abs(P)), 1e-300):
+            return P
+        A = A @ A
     r = T.shape[0]
     vec = np.linalg.solve(np.eye(r * r) - np.kron(T, T), RR.reshape(-1))
     return vec.reshape(r, r)
