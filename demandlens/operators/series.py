@@ -99,14 +99,15 @@ def edge_periods(s: DataFrame, keys: Sequence[str] = (), n: int = 5) -> DataFram
 
 
 def future_periods(s: DataFrame, keys: Sequence[str] = (), horizon: int = 3, months: bool = True) -> DataFrame:
-    """Observed dates of each series plus the next ``horizon`` month starts after its last one."""
-    observed = s.select(*keys, "ds", F.lit(False).alias("is_future"))
-    last = s.groupBy(*keys).agg(F.max("ds").alias("__last"))
-    step = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    future = last.select(*keys, "__last", step).select(
-        *keys, F.add_months("__last", F.col("step")).alias("ds"), F.lit(True).alias("is_future")
-    )
-    return observed.unionByName(future)
+    """Observed dates of each series plus the next ``horizon`` month starts after its last one.
+
+    One pass: each series' last row also emits the future months.
+    """
+    with_last = s.select(*keys, "ds", F.max("ds").over(whole(keys)).alias("__last"))
+    observed = F.struct(F.col("ds").alias("ds"), F.lit(False).alias("is_future"))
+    ahead = [F.struct(F.add_months("ds", h).alias("ds"), F.lit(True).alias("is_future")) for h in range(1, horizon + 1)]
+    rows = F.when(F.col("ds") == F.col("__last"), F.array(observed, *ahead)).otherwise(F.array(observed))
+    return with_last.select(*keys, F.inline(rows))
 
 
 def minmax_scale(s: DataFrame, keys: Sequence[str] = (), column: str = "y") -> DataFrame:
@@ -153,29 +154,19 @@ def decompose(s: DataFrame, keys: Sequence[str] = (), period: int = 12) -> DataF
     seasonal = with_phase.withColumn("__first", first_of_phase).withColumn("seasonal", F.col("__pm") - centre)
     span = F.months_between(F.max("ds").over(whole(keys)), F.min("ds").over(whole(keys))) + F.lit(1)
     status = F.when(span.cast("int") == F.col("__n"), "ok").otherwise("gapped")
-    full = seasonal.select(
+    # one pass: a series long enough keeps every row; a short one keeps its
+    # first row only, emptied and marked short
+    long_enough = F.col("__n") >= 2 * period
+
+    def kept(c: Column) -> Column:
+        return F.when(long_enough, c)
+
+    return seasonal.where(long_enough | (F.col("__pos") == 0)).select(
         *keys,
-        "ds",
-        "y",
-        "trend",
-        "seasonal",
-        (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"),
-        status.alias("status"),
-        "__n",
-    )
-    ok = full.where(F.col("__n") >= 2 * period).drop("__n")
-    short = (
-        full.where(F.col("__n") < 2 * period)
-        .select(F.lit(1).alias("__one"), *keys)
-        .distinct()
-        .select(
-            *keys,
-            F.lit(None).cast("date").alias("ds"),
-            F.lit(None).cast("double").alias("y"),
-            F.lit(None).cast("double").alias("trend"),
-            F.lit(None).cast("double").alias("seasonal"),
-            F.lit(None).cast("double").alias("resid"),
-            F.lit("short").alias("status"),
-        )
+        kept(F.col("ds")).alias("ds"),
+        kept(F.col("y")).alias("y"),
+        kept(F.col("trend")).alias("trend"),
+        kept(F.col("seasonal")).alias("seasonal"),
+        kept(F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"),
+        F.when(long_enough, status).otherwise(F.lit("short")).alias("status"),
     )
-    return ok.unionByName(short)
