@@ -177,3 +177,12 @@ def test_six_line_revenue_mix(six):
     assert by_day == {6: (2, 150.0, 30.0), 0: (2, 150.0, 30.0), 4: (2, 200.0, 40.0)}
     by_season = {r.season: (r.lines, r.revenue, r.avg_line_value) for r in agg.revenue_mix(six, "season").collect()}
     assert by_season == {"Winter": (4, 300.0, 75.0), "Spring": (2, 200.0, 100.0)}
+
+
+def test_stocking_plan_refuses_unbounded_member_lists(spark):
+    labelled = spark.createDataFrame([(f"P-{i}", seg.DECLINING) for i in range(5)], "product_id string, label string")
+    strategies = spark.createDataFrame([(label, "advice") for label in seg.LABELS], "label string, strategy string")
+    plan = {r.label: (r.products, r.product_list) for r in seg.stocking_plan(labelled, strategies, "product_id").collect()}
+    assert plan[seg.DECLINING] == (5, "P-0, P-1, P-2, P-3, P-4") and plan[seg.GROWING] == (0, "")
+    with pytest.raises(ValueError):
+        seg.stocking_plan(labelled, strategies, "product_id", max_listed=4)
