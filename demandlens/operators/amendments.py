@@ -66,11 +66,13 @@ def unmatched_amendments(
 ) -> DataFrame:
     """Amendments set aside, each with a ``reason``: a null action, or a row id matching no line.
 
-    Meant for one arrival batch at a time. Only the lines' ``row_id`` column
-    inside the batch's row-id range is read: row ids grow with load time and
-    amendments follow their lines within months, so the range filter skips most
-    row groups (see :func:`known_row_ids`). Repeated amendment rows are kept;
-    readers drop them.
+    Meant for one arrival batch at a time. Only the lines' ``row_id`` column is
+    read, restricted to the batch's row-id range: row ids grow with load time
+    and amendments follow their lines within months, so Parquet statistics skip
+    the row groups outside it (an amendment of a line that does not exist can
+    widen the range, so at worst the whole column is read). The batch's ids are
+    broadcast behind a count bound (see :func:`known_row_ids`), so the lines are
+    not shuffled. Repeated amendment rows are kept; readers drop them.
     """
     bounds = amendments.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
