@@ -70,7 +70,8 @@ def merge_line_amendments(spark: SparkSession, tables_dir: str, output_dir: str
 def publish_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes a result table (the state revenue table) as CSV, then again as Parquet over the same folder.
 
-    The second write uses overwrite, which replaces the folder as a whole.
+    The second write uses overwrite, which replaces the folder's content as a
+    whole: it commits a newer version that readers take, and deletes nothing.
     Returns the publish record of the final write.
     """
     from demandlens.plans.reports import state_sales

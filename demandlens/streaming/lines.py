@@ -11,8 +11,9 @@ Two sink patterns are used:
   Spark's file sink, which is exactly-once with its checkpoint.
 * Running aggregates and per-batch checks (set-aside amendments) go out
   through ``foreachBatch`` as versioned folders:
-  batch ``N`` writes ``<table>/batch_id=N`` and then a commit record. A batch
-  replayed after a failure rewrites only its own version folder. Readers use
+  batch ``N`` writes ``<table>/batch_id=N/attempt=<id>`` and then a commit
+  record. A batch replayed after a failure writes a new attempt; nothing is
+  deleted. Readers use
   the newest committed version (complete results) or the newest committed row
   per key (update results), or every committed row (per-batch checks).
 
@@ -23,6 +24,9 @@ bounds how long the KPI job remembers an order id (see :func:`start_sales_kpis`)
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,43 +74,67 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def _versioned_writer(table_dir: str):
-    """``foreachBatch`` function writing each batch as version ``batch_id`` and then committing it."""
+    """``foreachBatch`` function writing each batch as a new attempt folder and then committing it.
+
+    Batch ``N`` goes to ``<table>/batch_id=N/attempt=<id>``, then a commit
+    record names that attempt. A batch replayed after a failure writes a fresh
+    attempt instead of replacing the earlier one, so nothing is ever deleted;
+    readers take one committed attempt per batch (replays of a batch hold the
+    same rows).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(
-            f"{table_dir}/{COMMITS}/batch_id={batch_id}"
+        attempt = "a" + uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write.mode("errorifexists").parquet(
+            f"{table_dir}/{COMMITS}/batch_id={batch_id}/attempt={attempt}"
         )
 
     return write
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids whose versions were fully written (a few scalars per run)."""
+def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Folder of the committed output of every batch, by batch id (a few names per run)."""
     try:
-        rows = spark.read.parquet(f"{table_dir}/{COMMITS}").select("batch_id").distinct().collect()
-    except Exception:
-        return []
-    return sorted(int(r[0]) for r in rows)
+        rows = spark.read.parquet(f"{table_dir}/{COMMITS}").select("batch_id", "attempt").distinct().collect()
+    except AnalysisException:
+        return {}
+    chosen: dict[int, str] = {}
+    for batch_id, attempt in sorted((int(r[0]), str(r[1])) for r in rows):
+        chosen.setdefault(batch_id, f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
+    return chosen
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids whose output was fully written, in order."""
+    return sorted(committed_versions(spark, table_dir))
 
 
 def read_latest_version(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The newest committed version of a complete-mode result; empty before the first commit."""
-    done = committed_batches(spark, table_dir)
+    done = committed_versions(spark, table_dir)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(done[max(done)])
+
+
+def read_committed(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Every committed batch's rows (one attempt per batch); empty before the first commit."""
+    done = committed_versions(spark, table_dir)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/batch_id={done[-1]}")
+    return spark.read.schema(schema).parquet(*done.values())
 
 
 def read_latest_per_key(spark: SparkSession, table_dir: str, schema, keys: list[str]) -> DataFrame:
     """For an update-mode result: per key, the row of the newest committed batch that changed it."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
-    done = committed_batches(spark, table_dir)
+    done = committed_versions(spark, table_dir)
     if not done:
         return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", table_dir).parquet(*[f"{table_dir}/batch_id={b}" for b in done])
+    rows = spark.read.option("basePath", table_dir).parquet(*done.values())
     value_cols = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
@@ -283,11 +311,7 @@ def start_sales_kpis(
 def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     """Headline figures from the newest committed totals and the sum of committed new-order counts."""
     totals = read_latest_version(spark, f"{table_dir}/totals", TOTALS_SCHEMA)
-    done = committed_batches(spark, f"{table_dir}/new_orders")
-    if done:
-        new_orders = spark.read.schema(NEW_ORDERS_SCHEMA).parquet(*[f"{table_dir}/new_orders/batch_id={b}" for b in done])
-    else:
-        new_orders = spark.createDataFrame([], NEW_ORDERS_SCHEMA)
+    new_orders = read_committed(spark, f"{table_dir}/new_orders", NEW_ORDERS_SCHEMA)
     orders = new_orders.agg(F.coalesce(F.sum("orders"), F.lit(0).cast("long")).alias("orders"))
     scale = F.lit(float(MONEY_SCALE))
     figures = totals.agg(
@@ -369,11 +393,7 @@ def start_amendment_upsert(
 
 def read_set_aside(spark: SparkSession, set_aside_dir: str) -> DataFrame:
     """Every committed set-aside amendment with its reason, each once."""
-    done = committed_batches(spark, set_aside_dir)
-    if not done:
-        return spark.createDataFrame([], SET_ASIDE_SCHEMA)
-    paths = [f"{set_aside_dir}/batch_id={b}" for b in done]
-    return spark.read.schema(SET_ASIDE_SCHEMA).parquet(*paths).dropDuplicates()
+    return read_committed(spark, set_aside_dir, SET_ASIDE_SCHEMA).dropDuplicates()
 
 
 def read_upserted_sales(spark: SparkSession, lines: DataFrame, patch_dir: str) -> DataFrame:

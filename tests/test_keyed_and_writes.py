@@ -111,8 +111,14 @@ def test_publish_round_trip_keeps_awkward_text(spark):
         rec = publish(df, path, fmt).first()
         assert rec.rows == 3
         assert as_rows(read_published(spark, path, fmt, df.schema).collect()) == as_rows(df.collect())
+    with pytest.raises(FileExistsError):
+        publish(df, os.path.join(folder, "csv"), "csv")
+    before = set(os.listdir(os.path.join(folder, "csv")))
     rec = publish(df.limit(1), os.path.join(folder, "csv"), "parquet", overwrite=True).first()
     assert rec.rows == 1
+    assert read_published(spark, os.path.join(folder, "csv"), "parquet", df.schema).count() == 1
+    # the earlier version is replaced for readers but not deleted
+    assert before < set(os.listdir(os.path.join(folder, "csv")))
 
 
 def test_stream_ingest_survives_restart(spark, tiny):
