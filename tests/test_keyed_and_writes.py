@@ -246,3 +246,19 @@ def test_keyed_models_beat_last_value_on_held_out_months(spark):
         assert additive[k] < naive[k]
         pred = sarima[sarima.k == k].sort_values("step").yhat.to_numpy()
         assert np.mean(np.abs(pred - np.array(ys[45:]))) < naive[k]
+
+
+def test_replayed_stream_batch_is_read_once_and_nothing_is_deleted(spark):
+    folder = tempfile.mkdtemp(prefix="versions-")
+    write = st._versioned_writer(folder)
+    batch = spark.createDataFrame([(1, 10.0), (2, 5.0)], "k long, v double")
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a failure before the stream recorded it
+    write(spark.createDataFrame([(2, 7.0)], "k long, v double"), 1)
+    assert len(os.listdir(os.path.join(folder, "batch_id=0"))) == 2
+    assert sorted(tuple(r) for r in st.read_committed(spark, folder, "k long, v double").collect()) == [
+        (1, 10.0), (2, 5.0), (2, 7.0)
+    ]
+    latest = st.read_latest_per_key(spark, folder, "k long, v double", ["k"])
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, 10.0), (2, 7.0)]
+    assert [tuple(r) for r in st.read_latest_version(spark, folder, "k long, v double").collect()] == [(2, 7.0)]
