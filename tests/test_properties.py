@@ -1,4 +1,4 @@
-"""Property tests: the day-first parser against Python's calendar, exact sums against split order."""
+"""Property tests: the day-first parser against Python's calendar, exact sums against split order, keyed duplicate counts."""
 
 from __future__ import annotations
 
@@ -64,3 +64,18 @@ def test_keyed_duplicate_count_equals_full_row_grouping(spark):
     full = agg.duplicate_count(df).first().duplicates
     keyed = agg.duplicate_count(df, key="row_id").first().duplicates
     assert keyed == full == 2 + 1 + 1 + 1 + 1 + 1
+
+
+row = st.tuples(
+    st.one_of(st.none(), st.integers(0, 6)),
+    st.one_of(st.none(), st.sampled_from(["a", "b", "", "é"])),
+    st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, float("nan")])),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(row, min_size=0, max_size=60), st.integers(1, 5))
+def test_keyed_duplicate_count_matches_full_grouping_on_any_rows(spark, rows, parts):
+    # made-up rows where line numbers may repeat with different contents
+    df = spark.createDataFrame(rows, "row_id long, t string, v double").repartition(parts)
+    assert agg.duplicate_count(df, key="row_id").first().duplicates == agg.duplicate_count(df).first().duplicates
