@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ngrams import Features, WordSums, adam, select_features
-from .texts import labelled_texts, map_texts
+from .texts import keep_texts, labelled_texts, map_texts
 
 ORDERS = (1, 2, 3)
 FEATURES = 4096
@@ -95,22 +95,38 @@ def learn_languages(docs: DataFrame, per_language: int = TRAINING_TEXTS_PER_LANG
     return fit_languages(texts, langs)
 
 
+def _predictor(model: LanguageModel, ambiguous_below: float):
+    decode = model.scorer()
+
+    def predict(texts):
+        lang, score, lead = decode(texts)
+        none = np.array([next(filter(str.isalpha, t or ""), None) is None for t in texts], bool)
+        lang[none], score[none], lead[none] = UNDETERMINED, 0.0, 1.0
+        return {"lang_pred": lang, "score": score, "ambiguous": lead < ambiguous_below}
+
+    return predict
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.2, **kept) -> DataFrame:
     """``doc_id``, any ``kept`` column expressions, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     One row per row of ``docs``. A text that is null or has no letter is ``und``
     with score 0 and not ambiguous.
     """
+    columns = {"doc_id": F.col("doc_id"), **kept}
+    return map_texts(docs, columns, "text", lambda: _predictor(model, ambiguous_below), "lang_pred string, score double, ambiguous boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the model's languages, without those it cannot tell."""
 
     def start():
-        decode = model.scorer()
+        predict = _predictor(model, ambiguous_below)
 
-        def predict(texts):
-            lang, score, lead = decode(texts)
-            none = np.array([next(filter(str.isalpha, t or ""), None) is None for t in texts], bool)
-            lang[none], score[none], lead[none] = UNDETERMINED, 0.0, 1.0
-            return {"lang_pred": lang, "score": score, "ambiguous": lead < ambiguous_below}
+        def accept(texts):
+            found = predict(texts)
+            return (found["lang_pred"] != UNDETERMINED) & ~found["ambiguous"]
 
-        return predict
+        return accept
 
-    return map_texts(docs, {"doc_id": F.col("doc_id"), **kept}, "text", start, "lang_pred string, score double, ambiguous boolean")
+    return keep_texts(docs, "text", start)

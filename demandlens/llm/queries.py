@@ -7,7 +7,18 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, language_id, packing, quality, token_counts, toxicity
+from . import (
+    byte_pairs,
+    impact_search,
+    language_id,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    shingle_join,
+    token_counts,
+    toxicity,
+)
 from .texts import in_fold
 from .tokens import tokenizer_file
 
@@ -61,3 +72,23 @@ def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     pieces = packing.tokenized_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizers))
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.near_duplicate_groups(_table(spark, tables, "documents"), words=4, percent=85).drop("row_key")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that stood in an earlier one."""
+    return line_dedup.remove_repeated_lines(_table(spark, tables, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def highest_inner_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector."""
+    return impact_search.highest_products(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -63,3 +63,17 @@ def labelled_texts(docs: DataFrame, labelled: DataFrame, per_class: int, id_col:
         .to_pydict()
     )
     return rows["text"], rows["label"], counts
+
+
+def keep_texts(docs: DataFrame, text_col: str, start: Callable[[], Callable[[list[str | None]], Sequence[bool]]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text a function accepts. No row is shuffled."""
+    at_column = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accept = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(at, _ROWS_AT_ONCE)
+                yield part.filter(pa.array(accept(part.column(at_column).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
