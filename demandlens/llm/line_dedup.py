@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.sources.storage import cut_lineage
+
 from .quality import row_key
 
 WINDOW = 3
@@ -64,10 +66,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.where(F.length("text") > 0).select(
         row_key().alias("row_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("rank"),
-        F.transform(lines_of(F.col("text")), lambda x: F.xxhash64(F.trim(F.regexp_replace(x, r"\s+$", "")))).alias("lines"),
+        F.transform(lines_of(F.col("text")), lambda x: F.xxhash64(F.trim(x, F.lit(" \t\r\n")))).alias("lines"),
     )
     windows = lines.mapInArrow(_windows, "row_key long, rank long, position int, window long, again boolean")
     first = windows.groupBy("window").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = cut_lineage(first)  # a table of its own, so that the join can split a window that very many documents hold
     later = windows.join(first, "window").where(F.col("again") | (F.col("rank") != F.col("first")))
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set("position"), lambda p: F.sequence(p, p + WINDOW - 1))))
     return later.groupBy("row_key").agg(covered.alias("repeated"))

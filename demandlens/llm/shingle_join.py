@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.operators.joins import bounded_broadcast
 from demandlens.sources.storage import cut_lineage
 
 from .components import merge_components, relabel
@@ -33,7 +34,9 @@ from .shingles import mixed, shingles
 #: Shingles whose place in the order is last because many documents hold them. Only speed depends on this number.
 COMMON_SHINGLES = 200_000
 _TEXTS_PER_COUNT = 2_000
-_PIVOTS = 8
+#: Regions of up to this many documents are joined directly; larger ones around as many pivots at a time.
+_SMALL_REGION = 32
+_BROADCAST_NODES = 200_000
 
 
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -84,8 +87,8 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             held = pa.array([s.view(np.int64) for s, _ in shingles(batch.column("text"), words)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("node"), held], ["node", "shingles"])
 
-    texts = docs.select(row_key().alias("row_key"), "text").join(nodes, "row_key").select("node", "text")
-    return texts.mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"])
+    texts = docs.select(row_key().alias("row_key"), "text").join(bounded_broadcast(nodes, _BROADCAST_NODES), "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    return texts.mapInArrow(collect, "node long, shingles array<long>")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,23 +111,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = cut_lineage(_signatures(docs, words, percent, _common_shingles(docs, words)))
     classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
-    pivots = signed.where("n_shingles > 0").groupBy(F.col("name").alias("node")).agg(F.any_value("pivots").alias("pivots"))
-    members = pivots.select("node", F.explode("pivots").alias("region"))
-    shared = members.groupBy("region").agg(F.count("*").alias("members"), F.min("node").alias("pivot")).where("members > 1")
-    members = cut_lineage(members.join(shared.select("region", "pivot"), "region"))
-
-    nodes = members.select("node").distinct()
-    rows = classes.join(nodes, "node")
-    sizes = cut_lineage(rows.select("node", "n"))
-    sets = cut_lineage(_shingle_sets(docs, rows.select("node", "row_key"), words))
-
-    # Each document is first compared with the smallest pivot of all its regions, which settles most groups of copies.
-    pairs = members.where("node != pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
-    measured = cut_lineage(_distances(_near_in_size(pairs, sizes, percent), sets, percent))
+    members = signed.select(F.col("name").alias("node"), F.explode("pivots").alias("region"))
+    shared = members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    members = cut_lineage(members.join(shared.select("region", F.col("low").alias("pivot")), "region").distinct())
+    small = members.groupBy("region").agg((F.count("*") <= _SMALL_REGION).alias("small"))
+    members = cut_lineage(members.join(small, "region"))
+    large = members.where("not small")
+    known = members.groupBy("node").agg(F.count_if(~F.col("small")).alias("large"))
+    sizes = cut_lineage(classes.join(known, "node").select("node", "n", "row_key", "large"))
+
+    close = cut_lineage(_close_enough(members.where("small"), sizes, percent))
+    # In a larger region each document first meets the smallest pivot it has, which settles most groups of copies.
+    first = large.where("node != pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
+    needed = close.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
+    sets = cut_lineage(_shingle_sets(docs, cut_lineage(sizes.join(needed, "node").select("node", "row_key")), words))
+    measured = cut_lineage(_distances(close.union(_near_in_size(first, sizes, percent)), sets, percent))
     labels = merge_components(None, measured.where("linked"))
-    regions = _unsettled(members.select("region", "node"), labels)
+    regions = _unsettled(large.select("region", "node"), labels)
     while not regions.isEmpty():
-        pivots = regions.groupBy("region", F.pmod(F.xxhash64("node"), F.lit(_PIVOTS)).alias("part")).agg(F.min("node").alias("b"), F.min_by("root", "node").alias("root_b"))
+        pivots = regions.groupBy("region", F.pmod(F.xxhash64("node"), F.lit(_SMALL_REGION)).alias("part")).agg(F.min("node").alias("b"), F.min_by("root", "node").alias("root_b"))
         met = regions.join(pivots.drop("part"), "region").where("root != root_b")
         pairs = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
         measured = cut_lineage(_distances(_near_in_size(pairs, sizes, percent), sets, percent))
@@ -149,6 +154,24 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == F.col("__key")).dropDuplicates(["__key"]).drop("__key")
 
 
+def _close_enough(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs within small regions that may be linked, going by how many regions they share.
+
+    Linked sets have at least ``common`` shingles in common. The pivots of one of
+    the two all come before the last pivot of the other, so those that are common
+    are pivots of both: at least ``common`` less what the set has besides its
+    pivots. Regions too large to be counted here are taken as shared.
+    """
+    other = members.select("region", F.col("node").alias("b"))
+    pairs = members.select("region", F.col("node").alias("a")).join(other, "region").where("a > b").groupBy("a", "b").agg(F.count("*").alias("met"))
+    a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("large").alias(f"l{c}")) for c in "ab")
+    common = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent) - 1e-9)
+    besides = F.ceil(percent * F.greatest("na", "nb") / 100 - 1e-9) - 1
+    may = F.col("met") + F.least("la", "lb") >= common - besides
+    near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    return pairs.join(a, "a").join(b, "b").where(may & near).select("a", "b")
+
+
 def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes allow the similarity: the triangle inequality with the empty set as pivot."""
     a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}")) for c in "ab")
