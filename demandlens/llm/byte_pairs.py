@@ -142,7 +142,7 @@ def _codec(content: bytes) -> BytePairs:
     return BytePairs(read_ranks(content))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, digest=None, fields: str = "ids array<int>, decoded binary") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, digest=None, fields: str = "ids array<long>, decoded binary") -> DataFrame:
     """``doc_id`` with the ids of the whole text and the bytes they decode to; a null text counts as empty.
 
     ``digest(ids, decoded)`` may reduce these inside the task to other values,

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import bounded_broadcast
@@ -129,8 +129,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     labels = merge_components(None, measured.where("linked"))
     regions = _unsettled(large.select("region", "node"), labels)
     while not regions.isEmpty():
-        pivots = regions.groupBy("region", F.pmod(F.xxhash64("node"), F.lit(_SMALL_REGION)).alias("part")).agg(F.min("node").alias("b"), F.min_by("root", "node").alias("root_b"))
-        met = regions.join(pivots.drop("part"), "region").where("root != root_b")
+        place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
+        pivots = regions.withColumn("place", place).where(F.col("place") <= _SMALL_REGION).select("region", F.col("node").alias("b"), F.col("root").alias("root_b"))
+        met = regions.join(pivots, "region").where("root != root_b")
         pairs = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
         measured = cut_lineage(_distances(_near_in_size(pairs, sizes, percent), sets, percent))
         labels = merge_components(labels, measured.where("linked"))
