@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is carried to four decimals. Summing it as whole ten-thousandths in a
-# 64-bit integer is exact, so a total does not depend on how rows were split
-# over partitions, and it stays on Spark's fast long-sum path.
+# Nearly all amounts have at most four decimals. Summed as whole ten-thousandths
+# in a 64-bit integer they are exact, so a total does not depend on how rows were
+# split over partitions. What an amount has beyond that is summed beside it.
 MONEY_SCALE = 10_000
 
 
@@ -20,9 +20,15 @@ def money_units(c: str | Column = "sales") -> Column:
     return F.rint(_col(c) * MONEY_SCALE).cast("long")
 
 
+def money_total(c: str | Column = "sales") -> Column:
+    """Sum of money in ten-thousandths, with the digits beyond them; null when there is nothing to add."""
+    beyond = _col(c) * MONEY_SCALE - money_units(c)
+    return F.sum(money_units(c)).cast("double") + F.sum(F.when(F.abs(beyond) > 1e-5, beyond).otherwise(F.lit(0.0)))
+
+
 def exact_sum(c: str | Column = "sales") -> Column:
     """Sum of money, nulls skipped, null when there is nothing to add."""
-    return F.sum(money_units(c)) / F.lit(float(MONEY_SCALE))
+    return money_total(c) / F.lit(float(MONEY_SCALE))
 
 
 def revenue(c: str | Column = "sales") -> Column:

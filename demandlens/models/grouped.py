@@ -9,10 +9,10 @@ rows are few but slow to fit), then runs a pandas function per group with
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +23,7 @@ SERIES_KEY = "__series"
 def stable_seed(seed: int, key_values: Sequence) -> int:
     """A 32-bit seed from ``seed`` and the series key, the same on every run and machine."""
     text = "\x1f".join([str(seed), *["\x00" if v is None else str(v) for v in key_values]])
-    return xxhash.xxh32_intdigest(text.encode("utf-8"))
+    return zlib.crc32(text.encode("utf-8"))
 
 
 def default_partitions(df: DataFrame) -> int:

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import period_start
-from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_units, pct_change, revenue, round_even
+from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_total, pct_change, revenue, round_even
 from demandlens.operators.joins import lookup_join
 from demandlens.sources.storage import cut_lineage
 
 
 def _units_total(c: str | Column = "sales") -> Column:
     """Revenue as a long count of ten-thousandths; 0 when nothing is summed."""
-    return F.coalesce(F.sum(money_units(c)), F.lit(0).cast("long"))
+    return F.coalesce(money_total(c), F.lit(0.0))
 
 
 def _money(units: str | Column) -> Column:

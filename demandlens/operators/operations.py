@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import period_start
-from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_units, revenue, round_even
+from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_total, revenue, round_even
 from demandlens.operators.aggregates import non_null
 
 # Bands of load delay in whole days (first day, last day, label); ``None`` is open.
@@ -31,7 +31,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def _units_total(c: str | Column) -> Column:
-    return F.coalesce(F.sum(money_units(c)), F.lit(0).cast("long"))
+    return F.coalesce(money_total(c), F.lit(0.0))
 
 
 def _money(units: str | Column) -> Column:
@@ -184,7 +184,7 @@ def late_load_report(
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """Orders by their number of lines: how large a typical basket is.
 
-    First one row per order (its lines and exact revenue), then one row per
+    First one row per order (its lines, a redelivered one counted once, and its revenue), then one row per
     line count: ``order_lines`` (lines in the order), ``orders``, ``order_share``
     (percent of orders), ``revenue`` and ``avg_order_value``. An order holds a
     handful of lines, so grouping by order spreads evenly whatever the customer.
@@ -192,7 +192,7 @@ def order_size_distribution(lines: DataFrame) -> DataFrame:
     per_order = (
         non_null(lines, ["order_id"])
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("order_lines"), _units_total("sales").alias("__u"))
+        .agg(F.count_distinct("row_id").alias("order_lines"), _units_total("sales").alias("__u"))
     )
     per_size = per_order.groupBy("order_lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("__u").alias("__u"))
     total = F.sum("orders").over(Window.partitionBy())

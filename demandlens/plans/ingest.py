@@ -8,6 +8,7 @@ from demandlens.operators.amendments import merge_amendments
 from demandlens.sources.order_lines import (
     TYPED_COLUMNS,
     ingest_rows,
+    ingest_schema,
     quarantine_part,
     read_table,
     sales_lines,
@@ -24,13 +25,16 @@ def write_sales_table(lines: DataFrame, path: str) -> None:
 
 
 def read_sales_table(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
-    """Reads a typed sales table back in its column order (an ingest table's quarantine partition is skipped)."""
-    return typed_part(spark.read.parquet(path), extra)
+    """Reads a typed sales table back in its column order; one without rows gives none."""
+    schema = ingest_schema(spark)
+    for name in extra or []:
+        schema = schema.add(name, "timestamp")
+    return spark.read.schema(schema).parquet(path).select(*TYPED_COLUMNS, *(extra or []))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows of an ingest table, exactly as received."""
-    return quarantine_part(spark.read.parquet(path))
+    return quarantine_part(spark.read.schema(ingest_schema(spark)).parquet(path))
 
 
 def ingest_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,17 +42,15 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     Rows whose order date is not a real day-first date are quarantined
     unchanged; all others, repeats included, form the typed sales table. Both
-    are written by one pass over the extract into one table partitioned by
-    order year, the quarantine in the null-year partition with the original
-    text of the values typing changed (see
-    :func:`demandlens.sources.order_lines.ingest_rows`); :func:`read_sales_table`
-    and :func:`read_quarantine` separate them by partition pruning. Returns the
-    sales table as written.
+    are written by one pass over the extract: the sales table, partitioned by
+    order year, to ``lines/part=sales``, and the quarantine beside it with the
+    original text of the values typing changed (:func:`read_quarantine`). Returns
+    the sales table as written.
     """
     raw = read_table(spark, tables_dir, "order_lines")
     folder = run_folder(spark, "ingest_order_lines", output_dir)
-    ingest_rows(raw).write.mode("errorifexists").partitionBy("year").parquet(f"{folder}/lines")
-    return read_sales_table(spark, f"{folder}/lines")
+    ingest_rows(raw).write.mode("errorifexists").partitionBy("part", "year").parquet(f"{folder}/lines")
+    return typed_part(spark.read.schema(ingest_schema(spark)).parquet(f"{folder}/lines"))
 
 
 def merge_line_amendments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def publish_report(spark: SparkSession, tables_dir: str, output_dir: str | None
 
     The second write uses overwrite, which replaces the folder's content as a
     whole: it commits a newer version that readers take, and deletes nothing.
-    Returns the publish record of the final write.
+    Returns the publish record of the final write, whose path any reader can read.
     """
     from demandlens.plans.reports import state_sales
 

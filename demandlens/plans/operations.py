@@ -53,7 +53,7 @@ def customer_repeat_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 CUSTOMER_REPEAT_ORDERS_SQL = with_lines("""
 , per AS (
   SELECT year, customer_id, COUNT(DISTINCT order_id) AS orders,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+         COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE customer_id IS NOT NULL GROUP BY year, customer_id
 ),
 agg AS (
@@ -63,7 +63,7 @@ agg AS (
   FROM per GROUP BY year
 )
 SELECT year, customers, repeat_customers, CAST(orders AS BIGINT) AS orders, CAST(repeat_orders AS BIGINT) AS repeat_orders,
-       CAST(u AS DOUBLE) / 10000 AS revenue, CAST(ru AS DOUBLE) / 10000 AS repeat_revenue,
+       CAST(u AS DOUBLE) AS revenue, CAST(ru AS DOUBLE) AS repeat_revenue,
        CASE WHEN u = 0 THEN NULL ELSE CAST(ru AS DOUBLE) / CAST(u AS DOUBLE) * 100 END AS repeat_share
 FROM agg
 """)
@@ -96,7 +96,7 @@ delays AS (
 ),
 banded AS (SELECT CASE {cases} END AS i, d, wk, sales FROM delays),
 per AS (
-  SELECT i, COUNT(*) AS lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u,
+  SELECT i, COUNT(*) AS lines, COALESCE(SUM(sales), 0) AS u,
          COUNT(DISTINCT wk) AS weeks_touched, MAX(d) AS max_delay
   FROM banded WHERE i IS NOT NULL GROUP BY i
 )
@@ -104,7 +104,7 @@ SELECT b.band, CAST(b.first_day AS INTEGER) AS first_day, CAST(b.last_day AS INT
        COALESCE(p.lines, 0) AS lines,
        CASE WHEN SUM(COALESCE(p.lines, 0)) OVER () = 0 THEN NULL
             ELSE CAST(COALESCE(p.lines, 0) AS DOUBLE) / CAST(SUM(COALESCE(p.lines, 0)) OVER () AS DOUBLE) * 100 END AS line_share,
-       CAST(COALESCE(p.u, 0) AS DOUBLE) / 10000 AS revenue,
+       CAST(COALESCE(p.u, 0) AS DOUBLE) AS revenue,
        COALESCE(p.weeks_touched, 0) AS weeks_touched, CAST(p.max_delay AS INTEGER) AS max_delay
 FROM bands b LEFT JOIN per p ON b.i = p.i
 """)
@@ -120,12 +120,12 @@ def order_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ORDER_SIZE_DISTRIBUTION_SQL = with_lines("""
 , per_order AS (
-  SELECT order_id, COUNT(*) AS order_lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  SELECT order_id, COUNT(DISTINCT row_id) AS order_lines, COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE order_id IS NOT NULL GROUP BY order_id
 ),
 per_size AS (SELECT order_lines, COUNT(*) AS orders, SUM(u) AS u FROM per_order GROUP BY order_lines)
 SELECT order_lines, orders, CAST(orders AS DOUBLE) / CAST(SUM(orders) OVER () AS DOUBLE) * 100 AS order_share,
-       CAST(u AS DOUBLE) / 10000 AS revenue, (CAST(u AS DOUBLE) / 10000) / CAST(orders AS DOUBLE) AS avg_order_value
+       CAST(u AS DOUBLE) AS revenue, (CAST(u AS DOUBLE)) / CAST(orders AS DOUBLE) AS avg_order_value
 FROM per_size
 """)
 
@@ -137,12 +137,12 @@ def ship_mode_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SHIP_MODE_MIX_SQL = with_lines("""
 , per AS (
-  SELECT year, ship_mode, COUNT(*) AS lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  SELECT year, ship_mode, COUNT(*) AS lines, COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE year IS NOT NULL AND ship_mode IS NOT NULL GROUP BY year, ship_mode
 )
 SELECT year, ship_mode, lines,
        CAST(lines AS DOUBLE) / CAST(SUM(lines) OVER (PARTITION BY year) AS DOUBLE) * 100 AS line_share,
-       CAST(u AS DOUBLE) / 10000 AS revenue,
+       CAST(u AS DOUBLE) AS revenue,
        CASE WHEN SUM(u) OVER (PARTITION BY year) = 0 THEN NULL
             ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER (PARTITION BY year) AS DOUBLE) * 100 END AS revenue_share
 FROM per

@@ -135,10 +135,10 @@ def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CATEGORY_SALES_SQL = with_lines("""
 , per AS (
-  SELECT category, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  SELECT category, COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE category IS NOT NULL GROUP BY category
 )
-SELECT category, CAST(u AS DOUBLE) / 10000 AS revenue,
+SELECT category, CAST(u AS DOUBLE) AS revenue,
        CASE WHEN SUM(u) OVER () = 0 THEN NULL
             ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER () AS DOUBLE) * 100 END AS share
 FROM per
@@ -159,13 +159,13 @@ def revenue_mix_sql(column: str) -> str:
     """DuckDB statement for :func:`weekday_sales` / :func:`season_sales`."""
     return with_lines(f"""
 , per AS (
-  SELECT {column}, COUNT(*) AS lines, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u, COUNT(sales) AS priced
+  SELECT {column}, COUNT(*) AS lines, COALESCE(SUM(sales), 0) AS u, COUNT(sales) AS priced
   FROM lines WHERE {column} IS NOT NULL GROUP BY {column}
 )
-SELECT {column}, lines, CAST(u AS DOUBLE) / 10000 AS revenue,
+SELECT {column}, lines, CAST(u AS DOUBLE) AS revenue,
        CASE WHEN SUM(u) OVER () = 0 THEN NULL
             ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER () AS DOUBLE) * 100 END AS share,
-       CASE WHEN priced = 0 THEN NULL ELSE (CAST(u AS DOUBLE) / 10000) / priced END AS avg_line_value
+       CASE WHEN priced = 0 THEN NULL ELSE (CAST(u AS DOUBLE)) / priced END AS avg_line_value
 FROM per
 """)
 
@@ -249,14 +249,14 @@ YOY_GROWTH_SQL = with_lines("""
 , yy AS (SELECT MAX(year) AS y FROM lines),
 per AS (
   SELECT y AS year, y - 1 AS base_year,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)) FILTER (WHERE year = y), 0) AS ru,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)) FILTER (WHERE year = y - 1), 0) AS bu
+         COALESCE(SUM(sales) FILTER (WHERE year = y), 0) AS ru,
+         COALESCE(SUM(sales) FILTER (WHERE year = y - 1), 0) AS bu
   FROM lines, yy GROUP BY y
 )
 SELECT CAST(year AS INTEGER) AS year, CAST(base_year AS INTEGER) AS base_year,
-       CAST(ru AS DOUBLE) / 10000 AS revenue, CAST(bu AS DOUBLE) / 10000 AS base_revenue,
+       CAST(ru AS DOUBLE) AS revenue, CAST(bu AS DOUBLE) AS base_revenue,
        CASE WHEN bu = 0 THEN NULL
-            ELSE (CAST(ru AS DOUBLE) / 10000 - CAST(bu AS DOUBLE) / 10000) / (CAST(bu AS DOUBLE) / 10000) * 100 END AS growth_pct
+            ELSE (CAST(ru AS DOUBLE) - CAST(bu AS DOUBLE)) / (CAST(bu AS DOUBLE)) * 100 END AS growth_pct
 FROM per
 """)
 
@@ -270,13 +270,13 @@ SPAN_GROWTH_SQL = with_lines(f"""
 , yy AS (SELECT MIN(year) AS f, MAX(year) AS l FROM lines),
 per AS (
   SELECT sub_category,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)) FILTER (WHERE year = f), 0) AS fu,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)) FILTER (WHERE year = l), 0) AS lu
+         COALESCE(SUM(sales) FILTER (WHERE year = f), 0) AS fu,
+         COALESCE(SUM(sales) FILTER (WHERE year = l), 0) AS lu
   FROM lines, yy WHERE sub_category IS NOT NULL GROUP BY sub_category
 )
-SELECT sub_category, CAST(fu AS DOUBLE) / 10000 AS first_revenue, CAST(lu AS DOUBLE) / 10000 AS last_revenue,
+SELECT sub_category, CAST(fu AS DOUBLE) AS first_revenue, CAST(lu AS DOUBLE) AS last_revenue,
        CASE WHEN fu = 0 THEN NULL ELSE
-       {round_even_sql('(CAST(lu AS DOUBLE) / 10000 - CAST(fu AS DOUBLE) / 10000) / (CAST(fu AS DOUBLE) / 10000) * 100', 2)}
+       {round_even_sql('(CAST(lu AS DOUBLE) - CAST(fu AS DOUBLE)) / (CAST(fu AS DOUBLE)) * 100', 2)}
        END AS span_growth
 FROM per
 """)
@@ -303,10 +303,10 @@ def revenue_ranking(spark: SparkSession, tables_dir: str, dimension: str = "cate
 
 REVENUE_RANKING_SQL = with_lines("""
 , per AS (
-  SELECT category AS member, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  SELECT category AS member, COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE category IS NOT NULL GROUP BY category
 )
-SELECT member, CAST(u AS DOUBLE) / 10000 AS revenue,
+SELECT member, CAST(u AS DOUBLE) AS revenue,
        CAST(ROW_NUMBER() OVER (ORDER BY u DESC, member ASC) AS INTEGER) AS position
 FROM per
 """)
@@ -324,11 +324,11 @@ TOP_PERFORMERS_SQL = with_lines("""
   UNION ALL SELECT 'state', state, sales FROM lines
 ),
 per AS (
-  SELECT dimension, member, COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+  SELECT dimension, member, COALESCE(SUM(sales), 0) AS u
   FROM stacked WHERE member IS NOT NULL GROUP BY dimension, member
 ),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY u DESC, member ASC) AS r FROM per)
-SELECT dimension, member, CAST(u AS DOUBLE) / 10000 AS revenue FROM ranked WHERE r = 1
+SELECT dimension, member, CAST(u AS DOUBLE) AS revenue FROM ranked WHERE r = 1
 """)
 
 
@@ -340,11 +340,11 @@ def monthly_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 MONTHLY_TOP_PRODUCTS_SQL = with_lines("""
 , per AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS ds, product_id,
-         COALESCE(SUM(CAST(round(sales * 10000) AS BIGINT)), 0) AS u
+         COALESCE(SUM(sales), 0) AS u
   FROM lines WHERE product_id IS NOT NULL GROUP BY 1, 2
 ),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ds ORDER BY u DESC, product_id ASC) AS r FROM per)
-SELECT ds, CAST(r AS INTEGER) AS rank, product_id, CAST(u AS DOUBLE) / 10000 AS revenue FROM ranked WHERE r <= 10
+SELECT ds, CAST(r AS INTEGER) AS rank, product_id, CAST(u AS DOUBLE) AS revenue FROM ranked WHERE r <= 10
 """)
 
 

@@ -146,19 +146,24 @@ def ingest_rows(raw: DataFrame) -> DataFrame:
 
     A row whose order date cannot be used has a null ``year`` and carries the
     original text of its dates and its sales as received; other rows carry
-    nulls there. Written partitioned by ``year``, the quarantine lands in the
-    null-year partition, so one pass over the extract writes both and
-    partition pruning separates them on read (:func:`typed_part`,
+    nulls there. ``part`` is ``sales`` or ``quarantine``. Written partitioned by
+    it, the two lie in folders of their own after one pass over the extract (:func:`typed_part`,
     :func:`quarantine_part`).
     """
     held = ~F.coalesce(usable_order_date("order_date"), F.lit(False))
     originals = [F.when(held, F.col(c)).alias(name) for c, name in HELD_ORIGINALS.items()]
-    return raw.select(*_typed_projection(raw), *originals).withColumns(calendar_columns("order_date", "ship_date"))
+    typed = raw.select(*_typed_projection(raw), *originals).withColumns(calendar_columns("order_date", "ship_date"))
+    return typed.withColumn("part", F.when(F.col("year").isNull(), F.lit("quarantine")).otherwise(F.lit("sales")))
+
+
+def ingest_schema(spark: SparkSession) -> T.StructType:
+    """The columns :func:`ingest_rows` gives, for reading what may be an empty table."""
+    return ingest_rows(spark.createDataFrame([], RAW_ORDER_LINES_SCHEMA)).schema
 
 
 def typed_part(ingested: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The typed sales lines of an :func:`ingest_rows` frame or table."""
-    return ingested.where(F.col("year").isNotNull()).select(*TYPED_COLUMNS, *(extra or []))
+    return ingested.where(F.col("part") == "sales").select(*TYPED_COLUMNS, *(extra or []))
 
 
 def quarantine_part(ingested: DataFrame) -> DataFrame:
@@ -167,7 +172,7 @@ def quarantine_part(ingested: DataFrame) -> DataFrame:
         (F.col(HELD_ORIGINALS[f.name]) if f.name in HELD_ORIGINALS else F.col(f.name)).cast(f.dataType).alias(f.name)
         for f in RAW_ORDER_LINES_SCHEMA.fields
     ]
-    return ingested.where(F.col("year").isNull()).select(*cols)
+    return ingested.where(F.col("part") == "quarantine").select(*cols)
 
 
 def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +215,8 @@ lines AS (
 )"""
 
 # Exact money sum in DuckDB, matching demandlens.functions.numeric.revenue.
-REVENUE_SQL = "COALESCE(CAST(SUM(CAST(round({c} * 10000) AS BIGINT)) AS DOUBLE) / 10000, 0.0)"
-EXACT_MEAN_SQL = "(CAST(SUM(CAST(round({c} * 10000) AS BIGINT)) AS DOUBLE) / 10000) / COUNT({c})"
+REVENUE_SQL = "COALESCE(CAST(SUM({c}) AS DOUBLE), 0.0)"
+EXACT_MEAN_SQL = "(CAST(SUM({c}) AS DOUBLE)) / COUNT({c})"
 ROUND_EVEN_SQL = "(round_even(({x}) * {scale}, 0) / {scale})"
 
 

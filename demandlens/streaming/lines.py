@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlens.functions.dates import period_start
-from demandlens.functions.numeric import MONEY_SCALE, money_units
+from demandlens.functions.numeric import MONEY_SCALE, money_total
 from demandlens.operators.amendments import amendment_patch, apply_patch, unmatched_amendments
 from demandlens.operators.anomalies import zscore_anomalies
 from demandlens.operators.joins import MAX_BROADCAST_ROWS
@@ -41,6 +41,7 @@ from demandlens.sources.order_lines import (
     LINE_AMENDMENTS_SCHEMA,
     RAW_ORDER_LINES_SCHEMA,
     ingest_rows,
+    ingest_schema,
     quarantine_part,
     sales_lines,
     typed_part,
@@ -155,13 +156,13 @@ def start_ingest(
 
     One query reads each landed file once and writes the rows of
     :func:`demandlens.sources.order_lines.ingest_rows` to a file sink
-    partitioned by order year; quarantined rows land in the null-year
-    partition. :func:`read_streamed_sales` and :func:`read_streamed_quarantine`
-    separate them by partition pruning.
+    partitioned by part (``sales`` or ``quarantine``) and order year, so the two
+    lie in folders of their own; :func:`read_streamed_sales` and
+    :func:`read_streamed_quarantine` read one each.
     """
     rows = ingest_rows(read_line_stream(spark, landing_dir))
     query = _trigger(
-        rows.writeStream.format("parquet").partitionBy("year")
+        rows.writeStream.format("parquet").partitionBy("part", "year")
         .option("path", table_dir).option("checkpointLocation", f"{checkpoint_dir}/lines"),
         available_now,
         interval,
@@ -171,12 +172,12 @@ def start_ingest(
 
 def read_streamed_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed sales table written by :func:`start_ingest`, in the batch column order."""
-    return typed_part(spark.read.parquet(table_dir))
+    return typed_part(spark.read.schema(ingest_schema(spark)).parquet(table_dir))
 
 
 def read_streamed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined rows written by :func:`start_ingest`, exactly as received."""
-    return quarantine_part(spark.read.parquet(table_dir))
+    return quarantine_part(spark.read.schema(ingest_schema(spark)).parquet(table_dir))
 
 
 # ------------------------------------------------------------------ weekly revenue
@@ -184,7 +185,7 @@ def read_streamed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def weekly_units(lines: DataFrame) -> DataFrame:
     return lines.groupBy(period_start("order_date", "week").alias("ds")).agg(
-        F.coalesce(F.sum(money_units("sales")), F.lit(0).cast("long")).alias("u")
+        F.coalesce(money_total("sales"), F.lit(0.0)).alias("u")
     )
 
 
@@ -241,13 +242,9 @@ def read_weekly_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ running KPIs
 
-TOTALS_SCHEMA = "u long, priced long, lines long, lag_sum long, lag_n long"
+TOTALS_SCHEMA = "u double, priced long, lines long, lag_sum long, lag_n long"
 NEW_ORDERS_SCHEMA = "orders long"
 
-# Lines of an order land within this span of each other: each lands between one
-# and 400 days after the order date.
-ORDER_LOAD_SPAN = "400 days"
-
 
 def start_sales_kpis(
     spark: SparkSession,
@@ -256,25 +253,19 @@ def start_sales_kpis(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    order_load_span: str = ORDER_LOAD_SPAN,
 ) -> list[StreamingQuery]:
-    """Running headline figures from the line stream, as two queries with bounded state.
+    """Running headline figures from the line stream, as two queries.
 
     * Additive totals (revenue units, priced lines, lines, ship-lag sum and
       count) are one global aggregate: a single state row, published whole
       each batch.
-    * Distinct orders: each order id is kept once with
-      ``dropDuplicatesWithinWatermark`` on ``loaded_at``; every batch publishes
-      how many new orders it saw. An id is remembered for ``order_load_span``
-      after it was first seen, the longest time between the first and the last
-      line of an order landing, so the state holds the orders of that span, not
-      of all history, and the count stays exact. A line landing more than that
-      span after the newest line seen would be left out of the order count (not
-      of the totals); lines land roughly in load order.
+    * Distinct orders: each order id is kept once, however late a line of it
+      lands, and every batch publishes how many new ones it saw. The state holds
+      one id per order, spread over the state store's partitions.
     """
     lines = sales_lines(read_line_stream(spark, landing_dir))
     totals = lines.groupBy().agg(
-        F.coalesce(F.sum(money_units("sales")), F.lit(0).cast("long")).alias("u"),
+        F.coalesce(money_total("sales"), F.lit(0.0)).alias("u"),
         F.count("sales").alias("priced"),
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.col("ship_lag").cast("long")), F.lit(0).cast("long")).alias("lag_sum"),
@@ -288,11 +279,7 @@ def start_sales_kpis(
         interval,
     ).start()
 
-    first_seen = (
-        lines.select("order_id", "loaded_at")
-        .withWatermark("loaded_at", order_load_span)
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
+    first_seen = lines.select("order_id").dropDuplicates(["order_id"])
     write_new = _versioned_writer(f"{table_dir}/new_orders")
 
     def publish_new(batch: DataFrame, batch_id: int) -> None:
@@ -315,7 +302,7 @@ def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     orders = new_orders.agg(F.coalesce(F.sum("orders"), F.lit(0).cast("long")).alias("orders"))
     scale = F.lit(float(MONEY_SCALE))
     figures = totals.agg(
-        F.coalesce(F.sum("u"), F.lit(0).cast("long")).alias("__u"),
+        F.coalesce(F.sum("u"), F.lit(0.0)).alias("__u"),
         F.sum("priced").alias("__p"),
         F.sum("lag_sum").alias("__ls"),
         F.sum("lag_n").alias("__ln"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import parse_day_first, season
-from demandlens.functions.numeric import round_even
+from demandlens.functions.numeric import revenue, round_even
+from demandlens.models.isolation_forest import isolation_scores
 from demandlens.operators import aggregates as agg
 from demandlens.operators import anomalies as an
 from demandlens.operators import forecast as fc
@@ -179,10 +181,23 @@ def test_six_line_revenue_mix(six):
     assert by_season == {"Winter": (4, 300.0, 75.0), "Spring": (2, 200.0, 100.0)}
 
 
-def test_stocking_plan_refuses_unbounded_member_lists(spark):
+def test_stocking_plan_lists_members_and_counts_cover_every_label(spark):
     labelled = spark.createDataFrame([(f"P-{i}", seg.DECLINING) for i in range(5)], "product_id string, label string")
     strategies = spark.createDataFrame([(label, "advice") for label in seg.LABELS], "label string, strategy string")
     plan = {r.label: (r.products, r.product_list) for r in seg.stocking_plan(labelled, strategies, "product_id").collect()}
     assert plan[seg.DECLINING] == (5, "P-0, P-1, P-2, P-3, P-4") and plan[seg.GROWING] == (0, "")
-    with pytest.raises(ValueError):
-        seg.stocking_plan(labelled, strategies, "product_id", max_listed=4)
+    many = spark.range(20_000).select(F.lit(seg.GROWING).alias("label"))
+    counts = {r.label: r.products for r in seg.label_counts(many, strategies).collect()}
+    assert counts == {label: 20_000 if label == seg.GROWING else 0 for label in seg.LABELS}
+
+
+def test_revenue_keeps_every_digit_of_an_amount(spark):
+    lines = spark.createDataFrame([(1815.16868151685,), (0.1,), (None,)], "sales double")
+    assert lines.agg(revenue("sales").alias("r")).first().r == pytest.approx(1815.26868151685, abs=1e-10)
+
+
+def test_isolation_trees_use_every_week():
+    weeks = np.r_[np.random.default_rng(3).normal(100, 1, 599), 500.0]
+    scores = isolation_scores(weeks)
+    assert scores.argmax() == 599 and len(scores) == 600
+    assert not np.array_equal(scores, isolation_scores(weeks, sample_size=256))

@@ -117,6 +117,7 @@ def test_publish_round_trip_keeps_awkward_text(spark):
     rec = publish(df.limit(1), os.path.join(folder, "csv"), "parquet", overwrite=True).first()
     assert rec.rows == 1
     assert read_published(spark, os.path.join(folder, "csv"), "parquet", df.schema).count() == 1
+    assert spark.read.parquet(rec.path).collect() == df.limit(1).collect()
     # the earlier version is replaced for readers but not deleted
     assert before < set(os.listdir(os.path.join(folder, "csv")))
 
@@ -207,12 +208,14 @@ def test_stream_kpis_count_each_order_once_across_batches(spark):
         (2, "O-2", "03/01/2017", None, 5.0, t0 + dt.timedelta(days=300)),
         (4, "O-3", "TBD", None, 1.0, t0 + dt.timedelta(days=300)),
     ])
-    for part in (first, later):
+    # an order whose only line lands 900 days behind the newest one
+    behind = _raw_rows(spark, [(5, "O-4", "02/01/2017", "04/01/2017", 3.0, t0 - dt.timedelta(days=600))])
+    for part in (first, later, behind):
         part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
         for q in st.start_sales_kpis(spark, f"{folder}/landing", f"{folder}/kpis", f"{folder}/ckpt"):
             q.awaitTermination()
     k = st.read_sales_kpis(spark, f"{folder}/kpis").first()
-    assert (k.revenue, k.orders, k.avg_line_value, k.avg_ship_lag) == (27.0, 2, 6.75, 2.5)
+    assert (k.revenue, k.orders, k.avg_line_value, k.avg_ship_lag) == (30.0, 3, 6.0, 7 / 3)
 
 
 @pytest.mark.parametrize("tables", ["tiny", "odd"])
@@ -223,6 +226,7 @@ def test_ingest_writes_sales_and_quarantine_in_one_pass(spark, request, tables):
     raw = read_table(spark, tables_dir, "order_lines")
     assert as_rows(sales.collect()) == as_rows(sales_lines(raw).collect())
     folders = [os.path.join(out, "ingest_order_lines", d, "lines") for d in os.listdir(os.path.join(out, "ingest_order_lines"))]
+    assert spark.read.parquet(f"{folders[0]}/part=sales").count() == sales.count()
     held = ingest.read_quarantine(spark, folders[0])
     assert held.schema == raw.schema
     assert as_rows(held.collect()) == as_rows(quarantined_lines(raw).collect())
