@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -70,3 +71,18 @@ def norm(v):
 
 def as_rows(records) -> list:
     return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
+
+
+def same_rows(left, right) -> bool:
+    """Equal rows in any order; numbers may differ by rounding in their last digits, as sums do with their order."""
+
+    def order(row):
+        return repr([v for v in row if not isinstance(v, float)]), repr([float(f"{v:.3g}") for v in row if isinstance(v, float)])
+
+    def same(a, b):
+        if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+            return (a != a and b != b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return norm(a) == norm(b)
+
+    left, right = sorted(map(tuple, left), key=order), sorted(map(tuple, right), key=order)
+    return len(left) == len(right) and all(len(a) == len(b) and all(map(same, a, b)) for a, b in zip(left, right))
