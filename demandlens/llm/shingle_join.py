@@ -7,10 +7,11 @@ inequality. Documents are dealt to regions around pivots and compared only there
   contains, in one fixed order that puts long and rare shingles first. Two
   documents within the allowed distance share a pivot among the first few, so
   copying each document to so many regions loses no pair.
-* Inside a region the pivots are documents. Exact distances to them settle which
-  members are linked, and the triangle inequality rules out what two members can
-  no longer be to each other. What is left forms smaller regions, joined in turn
-  until every region lies within one component.
+* Inside a large region the pivot is a document, the one that shares most with
+  others. Exact distances to it settle most groups of copies.
+* A region that still holds several components is divided into blocks by distance
+  from the empty set, that is by size. The triangle inequality gives each block a
+  window of blocks within reach; block meets block inside a task.
 
 Only one document of each distinct shingle set takes part; copies follow it.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import bounded_broadcast
@@ -30,12 +31,16 @@ from demandlens.sources.storage import cut_lineage
 from .components import merge_components, relabel
 from .quality import row_key
 from .shingles import mixed, shingles
+from .vectors import rows_of
 
 #: Shingles whose place in the order is last because many documents hold them. Only speed depends on this number.
 COMMON_SHINGLES = 200_000
 _TEXTS_PER_COUNT = 2_000
-#: Regions of up to this many documents are joined directly; larger ones around as many pivots at a time.
+#: Regions of up to this many documents are joined pair by pair; larger ones around a pivot and then in blocks.
 _SMALL_REGION = 32
+_BLOCK_MEMBERS = 512
+_BLOCK_SHINGLES = 100_000
+_COLUMNS_AT_ONCE = 4096
 _BROADCAST_NODES = 200_000
 
 
@@ -113,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
     members = signed.select(F.col("name").alias("node"), F.explode("pivots").alias("region"))
     shared = members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = cut_lineage(members.join(shared.select("region", F.col("low").alias("pivot")), "region").distinct())
+    members = cut_lineage(members.join(shared.select("region"), "region").distinct())
     small = members.groupBy("region").agg((F.count("*") <= _SMALL_REGION).alias("small"))
     members = cut_lineage(members.join(small, "region"))
     large = members.where("not small")
@@ -121,23 +126,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sizes = cut_lineage(classes.join(known, "node").select("node", "n", "row_key", "large"))
 
     close = cut_lineage(_close_enough(members.where("small"), sizes, percent))
-    # In a larger region each document first meets the smallest pivot it has, which settles most groups of copies.
-    first = large.where("node != pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
+    # In a larger region each document first meets the most central pivot it has, which settles most groups of copies.
+    central = large.join(sizes.select("node", "large"), "node").groupBy("region").agg(F.max(F.struct("large", "node")).alias("pivot"))
+    first = large.select("region", "node").join(central, "region").groupBy(F.col("node").alias("a")).agg(F.max("pivot")["node"].alias("b")).where("a != b")
     needed = close.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
     sets = cut_lineage(_shingle_sets(docs, cut_lineage(sizes.join(needed, "node").select("node", "row_key")), words))
     measured = cut_lineage(_distances(close.union(_near_in_size(first, sizes, percent)), sets, percent))
     labels = merge_components(None, measured.where("linked"))
     regions = _unsettled(large.select("region", "node"), labels)
-    while not regions.isEmpty():
-        place = F.row_number().over(Window.partitionBy("region").orderBy("node"))
-        pivots = regions.withColumn("place", place).where(F.col("place") <= _SMALL_REGION).select("region", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        met = regions.join(pivots, "region").where("root != root_b")
-        pairs = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-        measured = cut_lineage(_distances(_near_in_size(pairs, sizes, percent), sets, percent))
-        labels = merge_components(labels, measured.where("linked"))
-        # A pivot has met every other component of its region, so the region goes on without it.
-        rest = regions.join(pivots.select("region", F.col("b").alias("node")), ["region", "node"], "left_anti")
-        regions = _unsettled(rest.select("region", "node"), labels)
+    if not regions.isEmpty():
+        labels = merge_components(labels, _links_within(regions, sets, percent))
 
     roots = relabel(classes.select("node", "first_id").withColumn("root", F.col("node")), labels, ("root",))
     firsts = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -180,6 +178,86 @@ def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
     return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one region that follow each other, as blocks of a bounded number of members and shingles."""
+    for batch in batches:
+        region, n = batch.column("region").to_numpy(), batch.column("n").to_numpy()
+        total, starts = np.concatenate([[0], np.cumsum(n)]), [0]
+        for i in range(1, len(n)):
+            at = starts[-1]
+            if region[i] != region[at] or i - at == _BLOCK_MEMBERS or total[i + 1] - total[at] > _BLOCK_SHINGLES:
+                starts.append(i)
+        if not len(n):
+            continue
+        first, ends = np.array(starts), np.array([*starts[1:], len(n)])
+        bounds = np.append(first, len(n))
+        lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), batch.column(c)) for c in ("node", "root", "n")]
+        held = pa.ListArray.from_arrays(pa.array(total[bounds].astype(np.int32)), batch.column("shingles").flatten())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("region").take(pa.array(first)), batch.column("node").take(pa.array(first)), pa.array(n[first]), pa.array(n[ends - 1]), *lists, held],
+            ["region", "block", "low", "high", "nodes", "roots", "sizes", "shingles"],
+        )
+
+
+def _shared_counts(a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """How many shingles each set of one block has in common with each set of another; sets are laid end to end."""
+    common = np.intersect1d(a, b)
+    shared = np.zeros((len(sizes_a), len(sizes_b)), np.float32)
+    found = []
+    for held, sizes in ((a, sizes_a), (b, sizes_b)):
+        place = np.searchsorted(common, held)
+        hit = np.flatnonzero(common[np.minimum(place, len(common) - 1)] == held) if len(common) else np.zeros(0, int)
+        found.append((np.repeat(np.arange(len(sizes)), sizes)[hit], place[hit], len(sizes)))
+    for at in range(0, len(common), _COLUMNS_AT_ONCE):
+        parts = []
+        for member, place, count in found:
+            here = (place >= at) & (place < at + _COLUMNS_AT_ONCE)
+            part = np.zeros((count, min(_COLUMNS_AT_ONCE, len(common) - at)), np.float32)
+            part[member[here], place[here] - at] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return shared
+
+
+def _join_blocks(percent: int):
+    """For pairs of blocks, links that connect what their members' links connect: at most one per member."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            a, b = ([row[f"{c}_{side}"].values.to_numpy() for c in ("nodes", "roots", "sizes", "shingles")] for side in "ab")
+            shared = _shared_counts(a[3], a[2], b[3], b[2]).astype(np.int64)
+            linked = 100 * shared >= percent * (a[2][:, None] + b[2] - shared)
+            nodes, roots = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
+            of_a, of_b, none = np.arange(len(a[0])), len(a[0]) + np.arange(len(b[0])), len(nodes)
+            while True:
+                near_b = np.minimum(of_b, np.where(linked, of_a[:, None], none).min(axis=0))
+                near_a = np.minimum(of_a, np.where(linked, near_b, none).min(axis=1))
+                if (near_a == of_a).all() and (near_b == of_b).all():
+                    break
+                of_a, of_b = near_a, near_b
+            to = np.concatenate([of_a, of_b])
+            new = roots != roots[to]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[new]), pa.array(nodes[to][new])], ["a", "b"])
+
+    return run
+
+
+def _links_within(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the components left in each region.
+
+    A region is spread over tasks in order of size, so no task holds all of a
+    large one, and blocks meet only where their sizes allow the similarity.
+    """
+    order = ["region", "n", "node"]
+    held = regions.join(sets, "node").select("region", "node", "root", F.size("shingles").cast("long").alias("n"), "shingles")
+    fields = "region long, block long, low long, high long, nodes array<long>, roots array<long>, sizes array<long>, shingles array<long>"
+    blocks = cut_lineage(held.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks, fields))
+    a, b = (blocks.select("region", *(F.col(c).alias(f"{c}_{side}") for c in blocks.columns[1:])) for side in "ab")
+    once = F.struct("low_a", "block_a") <= F.struct("low_b", "block_b")
+    within_reach = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
+    return cut_lineage(a.join(b, "region").where(once & within_reach).mapInArrow(_join_blocks(percent), "a long, b long"))
+
+
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of the regions in which more than one component is left, with their component's ``root``."""
     rooted = relabel(members.withColumn("root", F.col("node")), labels, ("root",))
