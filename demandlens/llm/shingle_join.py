@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import bounded_broadcast
@@ -116,26 +116,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = cut_lineage(_signatures(docs, words, percent, _common_shingles(docs, words)))
     classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
-    members = signed.select(F.col("name").alias("node"), F.explode("pivots").alias("region"))
+    members = signed.select(F.col("name").alias("node"), F.col("n_shingles").alias("n"), F.explode("pivots").alias("region"))
     shared = members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = cut_lineage(members.join(shared.select("region"), "region").distinct())
-    small = members.groupBy("region").agg((F.count("*") <= _SMALL_REGION).alias("small"))
-    members = cut_lineage(members.join(small, "region"))
-    large = members.where("not small")
+    regions = members.groupBy("region").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
+    members = cut_lineage(members.join(regions, "region").withColumn("small", F.col("members") <= _SMALL_REGION))
+    large = cut_lineage(_needed_regions(members, percent).where("not small").select("region", "node"))
     known = members.groupBy("node").agg(F.count_if(~F.col("small")).alias("large"))
     sizes = cut_lineage(classes.join(known, "node").select("node", "n", "row_key", "large"))
 
     close = cut_lineage(_close_enough(members.where("small"), sizes, percent))
     # In a larger region each document first meets the most central pivot it has, which settles most groups of copies.
     central = large.join(sizes.select("node", "large"), "node").groupBy("region").agg(F.max(F.struct("large", "node")).alias("pivot"))
-    first = large.select("region", "node").join(central, "region").groupBy(F.col("node").alias("a")).agg(F.max("pivot")["node"].alias("b")).where("a != b")
+    first = large.join(central, "region").groupBy(F.col("node").alias("a")).agg(F.max("pivot")["node"].alias("b")).where("a != b")
     needed = close.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
     sets = cut_lineage(_shingle_sets(docs, cut_lineage(sizes.join(needed, "node").select("node", "row_key")), words))
     measured = cut_lineage(_distances(close.union(_near_in_size(first, sizes, percent)), sets, percent))
     labels = merge_components(None, measured.where("linked"))
-    regions = _unsettled(large.select("region", "node"), labels)
-    if not regions.isEmpty():
-        labels = merge_components(labels, _links_within(regions, sets, percent))
+    unsettled = _unsettled(large, labels)
+    if not unsettled.isEmpty():
+        labels = merge_components(labels, _links_within(unsettled, sets, percent))
 
     roots = relabel(classes.select("node", "first_id").withColumn("root", F.col("node")), labels, ("root",))
     firsts = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -171,6 +171,27 @@ def _close_enough(members: DataFrame, sizes: DataFrame, percent: int) -> DataFra
     return pairs.join(a, "a").join(b, "b").where(may & near).select("a", "b")
 
 
+def _needed_regions(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` without the regions a document can leave and still meet every document it may be linked to.
+
+    By the rule of ``_close_enough``, and with the sizes found in its regions, a
+    document shares at least ``shared`` regions with any it is linked to. In one
+    order for all, small regions first, the first they share is then followed by
+    ``shared - 1`` more, so each can leave its last ``shared - 1``.
+    """
+    n, own = F.col("n"), Window.partitionBy("node")
+    low = F.greatest(F.min("low").over(own), F.ceil(n * percent / 100 - 1e-9))
+    high = F.least(F.max("high").over(own), F.floor(n * 100 / percent + 1e-9))
+
+    def least(other):  # rounded down, since sizes between the two ends round differently
+        return F.floor(percent * (n + other) / (100 + percent) - percent * F.greatest(n, other) / 100 + 1 - 1e-6)
+
+    shared = F.greatest(F.least(least(low), least(high)), F.lit(1))
+    place = F.row_number().over(own.orderBy("members", "region"))
+    ranked = members.withColumns({"shared": shared, "held": F.count("*").over(own), "place": place})
+    return ranked.where("place <= held - shared + 1").drop("shared", "held", "place")
+
+
 def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes allow the similarity: the triangle inequality with the empty set as pivot."""
     a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}")) for c in "ab")
