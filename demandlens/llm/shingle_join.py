@@ -273,10 +273,14 @@ def _links_within(regions: DataFrame, sets: DataFrame, percent: int) -> DataFram
     held = regions.join(sets, "node").select("region", "node", "root", F.size("shingles").cast("long").alias("n"), "shingles")
     fields = "region long, block long, low long, high long, nodes array<long>, roots array<long>, sizes array<long>, shingles array<long>"
     blocks = cut_lineage(held.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks, fields))
-    a, b = (blocks.select("region", *(F.col(c).alias(f"{c}_{side}") for c in blocks.columns[1:])) for side in "ab")
+    # Blocks are paired by name first, so their contents are dealt out by block and not by region.
+    named = lambda side, *columns: blocks.select("region", *(F.col(c).alias(f"{c}_{side}") for c in columns))
     once = F.struct("low_a", "block_a") <= F.struct("low_b", "block_b")
     within_reach = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
-    return cut_lineage(a.join(b, "region").where(once & within_reach).mapInArrow(_join_blocks(percent), "a long, b long"))
+    pairs = named("a", "block", "low", "high").join(named("b", "block", "low", "high"), "region").where(once & within_reach).select("region", "block_a", "block_b")
+    for side in "ab":
+        pairs = pairs.join(named(side, "block", "nodes", "roots", "sizes", "shingles"), ["region", f"block_{side}"])
+    return cut_lineage(pairs.mapInArrow(_join_blocks(percent), "a long, b long"))
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
