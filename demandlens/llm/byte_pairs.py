@@ -22,7 +22,6 @@ from .tokens import BYTE_LEVEL_SPLIT, Memo
 
 _MASK = (1 << 64) - 1
 _NONE = -1
-_SHIFT = 20  # ids are below 2**20
 
 
 class PerfectHash:
@@ -87,11 +86,18 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.whole = PerfectHash(list(ranks))
         self.ids = [ranks[key] for key in self.whole.keys]
-        self.tokens = {i: t for t, i in ranks.items()}
+        size = max(ranks.values(), default=-1) + 1
+        self.tokens: list[bytes | None] = [None] * size
+        for token, i in ranks.items():
+            self.tokens[i] = token
         self.bytes = [ranks.get(bytes([b]), _NONE) for b in range(256)]
-        self.merged = {
-            ranks[t[:k]] << _SHIFT | ranks[t[k:]]: i for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
-        }
+        followed: dict[int, dict[int, int]] = {}
+        for token, i in ranks.items():
+            for k in range(1, len(token)):
+                if token[:k] in ranks and token[k:] in ranks:
+                    followed.setdefault(ranks[token[:k]], {})[ranks[token[k:]]] = i
+        #: For each token, a function from the token after it to what the two merge to.
+        self.merged = [followed.get(i, {}).get for i in range(size)]
         self.memo = Memo(lambda piece: tuple(self.encode_piece(piece.encode("utf-8"))))
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -102,33 +108,38 @@ class BytePairs:
     def _merge(self, ids: list[int]) -> list[int]:
         n, merged = len(ids), self.merged
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        rank = [merged.get(a << _SHIFT | b, _NONE) for a, b in zip(ids, ids[1:])] + [_NONE]
-        heap = [r << 40 | i for i, r in enumerate(rank) if r != _NONE]
+        rank = [merged[a](b) for a, b in zip(ids, ids[1:])]
+        rank.append(None)
+        shift = n.bit_length()  # a heap entry is a rank and a place in one small number
+        places = (1 << shift) - 1
+        heap = [r << shift | i for i, r in enumerate(rank) if r is not None]
         heapify(heap)
         while heap:
             lowest = heappop(heap)
-            i, new = lowest & (1 << 40) - 1, lowest >> 40
+            i, new = lowest & places, lowest >> shift
             if rank[i] != new:  # one of the two has been merged since
                 continue
             gone = after[i]
             right = after[i] = after[gone]
-            ids[i], ids[gone], rank[gone], rank[i] = new, _NONE, _NONE, _NONE
+            ids[i], ids[gone], rank[gone], rank[i] = new, _NONE, None, None
             if right < n:
                 before[right] = i
-                if (r := merged.get(new << _SHIFT | ids[right], _NONE)) != _NONE:
-                    rank[i] = r
-                    heappush(heap, r << 40 | i)
-            if (left := before[i]) >= 0:
-                rank[left] = r = merged.get(ids[left] << _SHIFT | new, _NONE)
-                if r != _NONE:
-                    heappush(heap, r << 40 | left)
+                rank[i] = r = merged[new](ids[right])
+                if r is not None:
+                    heappush(heap, r << shift | i)
+            left = before[i]
+            if left >= 0:
+                rank[left] = r = merged[ids[left]](new)
+                if r is not None:
+                    heappush(heap, r << shift | left)
         return [i for i in ids if i != _NONE]
 
     def encode(self, text: str | None) -> list[int]:
         return list(chain.from_iterable(map(self.memo.__getitem__, BYTE_LEVEL_SPLIT(text)))) if text else []
 
     def decode(self, ids: Sequence[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        tokens = self.tokens
+        return b"".join([tokens[i] for i in ids])
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
