@@ -116,6 +116,27 @@ def sales_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
+def headline_figures(lines: DataFrame) -> DataFrame:
+    """Revenue, distinct orders, mean line value and the latest year's growth over the one before, from one scan.
+
+    The lines become one row per order and year, then one row per year and one for all.
+    """
+    per_order = lines.groupBy("order_id", "year").agg(_units_total("sales").alias("u"), F.count("sales").alias("priced"))
+    rows = per_order.rollup("year").agg(F.sum("u").alias("u"), F.sum("priced").alias("priced"), F.count_distinct("order_id").alias("orders"))
+    ranked = rows.withColumn("age", F.max("year").over(Window.partitionBy()) - F.col("year"))
+
+    def where(condition: Column, column: str) -> Column:
+        return F.coalesce(F.max(F.when(condition, F.col(column))), F.lit(0))
+
+    all_years, latest, before = F.col("year").isNull(), F.col("age") == 0, F.col("age") == 1
+    return ranked.agg(
+        _money(where(all_years, "u")).alias("revenue"),
+        where(all_years, "orders").alias("orders"),
+        F.try_divide(_money(where(all_years, "u")), where(all_years, "priced")).alias("avg_line_value"),
+        pct_change(_money(where(latest, "u")), _money(where(before, "u"))).alias("growth_pct"),
+    )
+
+
 def filter_sales(lines: DataFrame, regions: Sequence[str] | None = None, categories: Sequence[str] | None = None) -> DataFrame:
     """Lines whose region and category are both listed; ``None`` lists every value.
 

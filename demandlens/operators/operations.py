@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import period_start
-from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_total, revenue, round_even
+from demandlens.functions.numeric import MONEY_SCALE, exact_mean, money_total, pct_change, revenue, round_even
 from demandlens.operators.aggregates import non_null
+from demandlens.sources.storage import cut_lineage
 
 # Bands of load delay in whole days (first day, last day, label); ``None`` is open.
 # A line normally lands the night after its order, that is one day later.
@@ -225,3 +226,70 @@ def ship_mode_mix(lines: DataFrame, period: str = "year", column: str = "ship_mo
         _money("__u").alias("revenue"),
         (F.try_divide(F.col("__u").cast("double"), F.sum("__u").over(w).cast("double")) * F.lit(100.0)).alias("revenue_share"),
     )
+
+
+def members_by_share(lines: DataFrame, within: Sequence[str], member: str) -> DataFrame:
+    """Revenue of each ``member`` and its percent share inside each group of ``within`` columns.
+
+    Lines with a null group or member are left out. The share is null where the
+    group's revenue is 0. Shares are taken on the aggregate, whose groups hold one
+    row per member.
+    """
+    keys = [*within, member]
+    per = non_null(lines, keys).groupBy(*keys).agg(revenue("sales").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy(*within))
+    return per.withColumn("share", F.try_divide(F.col("revenue"), total) * F.lit(100.0))
+
+
+def falling_products(lines: DataFrame) -> DataFrame:
+    """Products that sold less in the latest order year than the year before, and less than the median product.
+
+    The median is over all products with lines in either year; a year without
+    lines counts as 0. The lines are read once, into one row per product and year.
+    """
+    per_year = cut_lineage(
+        non_null(lines, ["product_id", "year"])
+        .groupBy("product_id", "year")
+        .agg(revenue("sales").alias("revenue"), F.min("product_name").alias("name"), F.max("order_date").alias("last"))
+    )
+    latest = per_year.agg(F.max("year")).scalar()
+
+    def in_year(year: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("year") == year, F.col("revenue"))), F.lit(0.0))
+
+    products = (
+        per_year.withColumn("latest", latest)
+        .groupBy("product_id")
+        .agg(
+            F.min("name").alias("product_name"),
+            in_year(F.col("latest")).alias("revenue"),
+            in_year(F.col("latest") - 1).alias("base_revenue"),
+            F.max("last").alias("last_order_date"),
+            F.max(F.col("year") >= F.col("latest") - 1).alias("compared"),
+        )
+        .where("compared")
+        .drop("compared")
+    )
+    median = products.agg(F.median("revenue")).scalar()
+    return (
+        products.where((F.col("revenue") < F.col("base_revenue")) & (F.col("revenue") < median))
+        .select("product_id", "product_name", "revenue", "base_revenue", pct_change("revenue", "base_revenue").alias("change_pct"), "last_order_date")
+    )
+
+
+def products_ordered_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, how many orders hold both, and the lift over chance.
+
+    Baskets are small, so pairs are made inside each order by a join on
+    ``order_id``; a product found in very many orders adds one row per order and
+    partner, which the count then combines before it is shuffled.
+    """
+    baskets = cut_lineage(lines.select("order_id", "product_id").distinct())
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    alone = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    a, b = (baskets.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

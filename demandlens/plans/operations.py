@@ -8,6 +8,7 @@ the raw tables; the tests run both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlens.operators import operations as ops
 from demandlens.sources.order_lines import exact_mean_sql, load_sales, revenue_sql, round_even_sql, with_lines
@@ -147,3 +148,69 @@ SELECT year, ship_mode, lines,
             ELSE CAST(u AS DOUBLE) / CAST(SUM(u) OVER (PARTITION BY year) AS DOUBLE) * 100 END AS revenue_share
 FROM per
 """)
+
+
+def state_ship_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ship lag and early shipments per state and ship mode, to find where delivery promises fail."""
+    lines = load_sales(spark, tables_dir).where("state IS NOT NULL AND ship_mode IS NOT NULL")
+    return lines.groupBy("state", "ship_mode").agg(
+        F.count("*").alias("lines"), F.avg("ship_lag").alias("avg_ship_lag"), F.count_if(F.col("ship_lag") < 0).alias("early_lines")
+    )
+
+
+STATE_SHIP_LAG_SQL = with_lines("""
+SELECT state, ship_mode, COUNT(*) AS lines, AVG(ship_lag) AS avg_ship_lag, COUNT(*) FILTER (WHERE ship_lag < 0) AS early_lines
+FROM lines WHERE state IS NOT NULL AND ship_mode IS NOT NULL GROUP BY state, ship_mode
+""")
+
+
+def category_mix_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue share of each category within each customer segment and order year."""
+    return ops.members_by_share(load_sales(spark, tables_dir), ("segment", "year"), "category")
+
+
+CATEGORY_MIX_BY_SEGMENT_SQL = with_lines(f"""
+, per AS (
+  SELECT segment, year, category, {REV} AS revenue FROM lines
+  WHERE segment IS NOT NULL AND category IS NOT NULL GROUP BY segment, year, category
+)
+SELECT *, revenue / NULLIF(SUM(revenue) OVER (PARTITION BY segment, year), 0) * 100 AS share FROM per
+""")
+
+
+def discontinue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with low and falling revenue, with their last order date."""
+    return ops.falling_products(load_sales(spark, tables_dir))
+
+
+DISCONTINUE_CANDIDATES_SQL = with_lines("""
+, latest AS (SELECT MAX(year) AS y FROM lines),
+products AS (
+  SELECT product_id, MIN(product_name) AS product_name,
+         COALESCE(SUM(sales) FILTER (WHERE year = y), 0) AS revenue,
+         COALESCE(SUM(sales) FILTER (WHERE year = y - 1), 0) AS base_revenue,
+         MAX(order_date) AS last_order_date
+  FROM lines, latest GROUP BY product_id HAVING MAX(year) >= MAX(y) - 1
+)
+SELECT product_id, product_name, revenue, base_revenue,
+       (revenue - base_revenue) / NULLIF(base_revenue, 0) * 100 AS change_pct, last_order_date
+FROM products WHERE revenue < base_revenue AND revenue < (SELECT MEDIAN(revenue) FROM products)
+""")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two products are in one order, compared with chance, to plan bundles and joint stocking."""
+    return ops.products_ordered_together(load_sales(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_lines("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM lines),
+alone AS (SELECT product_id, COUNT(*) AS orders FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, x.orders AS orders_a, y.orders AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM lines) / (x.orders * y.orders) AS lift
+FROM pairs JOIN alone x ON x.product_id = product_a JOIN alone y ON y.product_id = product_b
+""")

@@ -400,20 +400,7 @@ DROP_INCOMPLETE_LINES_SQL = with_lines(f"SELECT row_id, order_id, order_date, sa
 
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures as dashboard text: revenue, orders, mean line value, year-on-year growth."""
-    lines = load_sales(spark, tables_dir)
-    kpis = agg.sales_kpis(lines)
-    growth = agg.yoy_growth(lines)
-    # stack the two single-row results and fold them into one row
-    stacked = kpis.withColumn("growth_pct", F.lit(None).cast("double")).unionByName(
-        growth.select(
-            F.lit(None).cast("double").alias("revenue"),
-            F.lit(None).cast("long").alias("orders"),
-            F.lit(None).cast("double").alias("avg_line_value"),
-            F.lit(None).cast("double").alias("avg_ship_lag"),
-            "growth_pct",
-        )
-    )
-    folded = stacked.agg(*[F.max(c).alias(c) for c in ("revenue", "orders", "avg_line_value", "growth_pct")])
+    folded = agg.headline_figures(load_sales(spark, tables_dir))
     return folded.select(
         dollars_text("revenue").alias("revenue_text"),
         grouped_count_text("orders").alias("orders_text"),

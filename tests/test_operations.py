@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from conftest import as_rows, duck
+from demandlens.operators import aggregates
 from demandlens.operators import operations as ops
 from demandlens.plans import operations as plans
 
@@ -93,10 +94,10 @@ def test_load_delay_ignores_session_time_zone(spark, lines):
 
 def test_order_size_distribution_hand_example(lines):
     rows = {r.order_lines: r for r in ops.order_size_distribution(lines).collect()}
-    # O-1 has two lines, O-2 a line delivered twice, O-3, O-4 and O-5 one line each
+    # O-1 has two lines, O-2 one line, delivered twice, O-3, O-4 and O-5 one line each
     assert set(rows) == {1, 2}
-    assert (rows[2].orders, rows[2].revenue, rows[2].avg_order_value) == (2, 55.5, 27.75)
-    assert (rows[1].orders, rows[1].revenue, rows[1].order_share) == (3, 8.25, 60.0)
+    assert (rows[2].orders, rows[2].revenue, rows[2].avg_order_value) == (1, 15.5, 15.5)
+    assert (rows[1].orders, rows[1].revenue, rows[1].order_share) == (4, 48.25, 80.0)
 
 
 def test_ship_mode_mix_hand_example(lines):
@@ -113,6 +114,10 @@ CASES = [
     (plans.late_load_report, plans.LATE_LOAD_REPORT_SQL),
     (plans.order_size_distribution, plans.ORDER_SIZE_DISTRIBUTION_SQL),
     (plans.ship_mode_mix, plans.SHIP_MODE_MIX_SQL),
+    (plans.state_ship_lag, plans.STATE_SHIP_LAG_SQL),
+    (plans.category_mix_by_segment, plans.CATEGORY_MIX_BY_SEGMENT_SQL),
+    (plans.discontinue_candidates, plans.DISCONTINUE_CANDIDATES_SQL),
+    (plans.products_bought_together, plans.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -124,3 +129,43 @@ def test_operations_match_duckdb_statement(spark, request, tables, job, sql):
     rel = duck(tables_dir).sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert as_rows(df.collect()) == as_rows(rel.fetchall())
+
+
+# Invented lines: pens fall from 100 to 10, ink grows, paper is last sold long ago, glue falls but sells well.
+PRODUCT_LINES = [
+    ("A", "pen", "Pen", 100.0, dt.date(2017, 1, 5)),
+    ("B", "pen", None, 10.0, dt.date(2018, 2, 5)),
+    ("B", "ink", "Ink", 50.0, dt.date(2018, 2, 5)),
+    ("B", "ink", "Ink", 50.0, dt.date(2018, 2, 5)),
+    ("C", "paper", "Paper", 5.0, dt.date(2015, 1, 1)),
+    ("A", "glue", "Glue", 900.0, dt.date(2017, 1, 5)),
+    ("B", "glue", "Glue", 800.0, dt.date(2018, 2, 5)),
+]
+
+
+@pytest.fixture(scope="module")
+def product_lines(spark):
+    rows = [(*row, row[4].year) for row in PRODUCT_LINES]
+    return spark.createDataFrame(rows, "order_id string, product_id string, product_name string, sales double, order_date date, year int")
+
+
+def test_falling_products_hand_example(product_lines):
+    # revenue of 2018: pen 10, ink 100, glue 800, so the median is 100; paper was last sold too long ago to count
+    assert [tuple(r) for r in ops.falling_products(product_lines).collect()] == [("pen", "Pen", 10.0, 100.0, -90.0, dt.date(2018, 2, 5))]
+
+
+def test_products_ordered_together_hand_example(product_lines):
+    rows = {tuple(r)[:2]: tuple(r)[2:] for r in ops.products_ordered_together(product_lines).collect()}
+    assert rows == {("glue", "pen"): (2, 2, 2, 1.5), ("glue", "ink"): (1, 2, 1, 1.5), ("ink", "pen"): (1, 1, 2, 1.5)}
+
+
+def test_members_by_share_hand_example(product_lines):
+    rows = {(r.year, r.product_id): (r.revenue, r.share) for r in ops.members_by_share(product_lines, ["year"], "product_id").collect()}
+    assert rows[(2017, "pen")] == (100.0, 10.0) and rows[(2017, "glue")] == (900.0, 90.0) and rows[(2015, "paper")] == (5.0, 100.0)
+
+
+def test_headline_figures_hand_example(product_lines):
+    row = aggregates.headline_figures(product_lines).first()
+    assert (row.revenue, row.orders, row.growth_pct) == (1915.0, 3, -9.0) and row.avg_line_value == pytest.approx(1915 / 7)
+    empty = aggregates.headline_figures(product_lines.where("false")).first()
+    assert tuple(empty) == (0.0, 0, None, None)
