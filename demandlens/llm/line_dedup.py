@@ -83,14 +83,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A document whose lines all stood in earlier ones keeps an empty text.
     """
     found = repeated_lines(docs).withColumnsRenamed({"row_key": "__key", "repeated": "__repeated"})
-    lines = lines_of(F.col("text"))
-    numbers = F.sequence(F.lit(0), F.size("__lines") - 1)
-    kept = F.array_except(numbers, F.col("__repeated"))
     joined = docs.join(found, row_key() == F.col("__key"), "left")
-    joined = joined.withColumn("__lines", F.when(F.col("__repeated").isNotNull(), lines)).withColumn("__kept", kept)
-    text = F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform("__kept", lambda i: F.get("__lines", i)), "")
-    )
-    removed = F.coalesce(F.size("__lines") - F.size("__kept"), F.lit(0))
-    removed = F.when(F.col("__repeated").isNull(), F.lit(0)).otherwise(removed)
-    return joined.withColumns({"text": text, "lines_removed": removed}).drop("__key", "__repeated", "__lines", "__kept")
+
+    def cleaned(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        kept = F.transform(F.array_except(numbers, F.col("__repeated")), lambda i: F.get(lines, i))
+        return F.struct(F.array_join(kept, "").alias("text"), (F.size(lines) - F.size(kept)).alias("removed"))
+
+    # As the variable of a lambda, the lines are split once per text and not once per line.
+    made = F.transform(F.array(lines_of(F.col("text"))), cleaned)[0]
+    joined = joined.withColumn("__made", F.when(F.col("__repeated").isNotNull(), made))
+    text = F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(F.col("__made.text"))
+    removed = F.coalesce(F.col("__made.removed"), F.lit(0))
+    return joined.withColumns({"text": text, "lines_removed": removed}).drop("__key", "__repeated", "__made")
