@@ -13,8 +13,8 @@ _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES_AT_ONCE = 4 << 20
 
 #: Words end at these bytes: space, tab, line feed, vertical tab, form feed, carriage return.
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
 
@@ -37,9 +37,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``values``, the same wherever it stands."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(int(_PRIME), len(values)))])
+    inverse = _powers(pow(int(_PRIME), -1, 1 << 64), len(values))
+    return mixed((sums[stops] - sums[starts]) * inverse[starts]) if len(starts) else np.zeros(0, np.uint64)
+
+
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, byte length and text number of each word of texts laid end to end; A to Z count as lower case."""
-    space = _SPACE[data]
+    space = SPACE[data]
     first = ~space
     first[1:] &= space[:-1]
     cuts = ends[:-1][ends[:-1] < len(data)]
@@ -47,18 +54,11 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     last = ~space
     last[:-1] &= space[1:] | first[1:]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * _powers(int(_PRIME), len(data)))])
-    inverse = _powers(pow(int(_PRIME), -1, 1 << 64), len(data))
-    hashes = (sums[stops] - sums[starts]) * inverse[starts] if len(starts) else np.zeros(0, np.uint64)
-    return mixed(hashes), stops - starts, np.searchsorted(ends, starts, side="right")
-
+    return span_hashes(_LOWER[data], starts, stops), stops - starts, np.searchsorted(ends, starts, side="right")
 
-def shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the sorted hashes of its distinct shingles and the letters in each.
 
-    A text with fewer than ``words`` words has one shingle, all of them; one
-    without words, or null, has none.
-    """
+def text_parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts laid end to end, a few megabytes at once: the number of the first, their bytes, and where each ends."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -66,9 +66,19 @@ def shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarr
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _BYTES_AT_ONCE)) - 1)
         end = min(end, len(texts))
-        part = data[offsets[at] : offsets[end]]
-        hashes, lengths, text = word_hashes(part, offsets[at + 1 : end + 1] - offsets[at])
-        bounds = np.searchsorted(text, np.arange(end - at + 1))
+        yield at, data[offsets[at] : offsets[end]], offsets[at + 1 : end + 1] - offsets[at]
+        at = end
+
+
+def shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the sorted hashes of its distinct shingles and the letters in each.
+
+    A text with fewer than ``words`` words has one shingle, all of them; one
+    without words, or null, has none.
+    """
+    for _, part, ends in text_parts(texts):
+        hashes, lengths, text = word_hashes(part, ends)
+        bounds = np.searchsorted(text, np.arange(len(ends) + 1))
         joint, letters = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), np.int64)
         for k in range(words):
             joint[: len(hashes) - k] = mixed(joint[: len(hashes) - k] + hashes[k:])
@@ -84,4 +94,3 @@ def shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarr
                 yield whole, lengths[a:b].sum(keepdims=True)
             else:
                 yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        at = end

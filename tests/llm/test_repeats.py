@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from demandlens.llm import line_dedup, shingle_join
 from demandlens.llm.components import merge_components
 
@@ -68,3 +70,37 @@ def test_repeated_passages_stay_where_they_came_first(make_docs, odd_rows):
     assert odd.columns == [*docs.columns, "lines_removed"] and odd.count() == len(odd_rows)
     assert [r.text for r in odd.collect() if r.doc_id == 1] == [None]
     assert line_dedup.remove_repeated_lines(make_docs([])).count() == 0
+
+
+def _distinct(seed, n):
+    """Made-up words that hardly ever repeat."""
+    pick = random.Random(seed)
+    return ["".join(pick.choices("abcdefghij", k=7)) for _ in range(n)]
+
+
+def test_long_repeated_passages_are_found_wherever_they_stand(make_docs):
+    two = " ".join(_distinct(1, 28)) + ". " + " ".join(_distinct(2, 28)) + ". "
+    bare, wide = _distinct(3, 51), "".join(chr(0x4E00 + random.Random(4).randrange(5000) + i) for i in range(60)) + "。"
+    rows = [(1, "First. " + two), (2, "Second. " + two + "End.")]
+    rows += [(10 + i, " ".join([*_distinct(10 + i, 20 + i), *bare, *_distinct(50 + i, 20)])) for i in range(20)]
+    rows += [(40, "一二三。" + wide + "四五六"), (41, "七八九。" + wide + "十百千")]
+    rows += [(50, "Top:\n  " + "\n  ".join(["one a", "two b", "three c"])), (51, "Other:\n  " + "\n  ".join(["one a", "two b", "three c"]))]
+    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(rows)).collect()}
+    assert texts[1] == rows[0][1] and texts[2] == "Second. End."
+    assert texts[10] == rows[2][1] and texts[40] == rows[22][1] and texts[41] == "七八九。十百千"
+    assert texts[51] == "Other:\n"
+    for i in range(1, 20):  # what is left of the passage are parts of lines at its two ends
+        left = texts[10 + i].split(" ")
+        assert [w for w in left if w not in bare] == [*_distinct(10 + i, 20 + i), *_distinct(50 + i, 20)]
+        assert len(left) - 40 - i < 2 * line_dedup.LINE_WORDS
+
+
+def test_any_passage_of_over_fifty_words_holds_a_window():
+    def windows(text):
+        batch = pa.RecordBatch.from_pydict({"row_key": [0], "rank": [0], "text": [text]})
+        return {w for b in line_dedup._windows([batch]) for w in b.column("window").to_pylist()}
+
+    for seed in range(500):
+        passage = [w + random.Random(seed).choice(["", "", "."]) for w in _distinct(seed, 51)] if seed % 2 else sorted(_distinct(seed, 51))
+        a, b = (" ".join([*_distinct(f"{side}{seed}", 30), *passage, *_distinct(f"{seed}{side}", 30)]) for side in "ab")
+        assert windows(a) & windows(b)
