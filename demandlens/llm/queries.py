@@ -76,7 +76,7 @@ def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return shingle_join.near_duplicate_groups(_table(spark, tables, "documents"), words=4, percent=85).drop("row_key")
+    return shingle_join.near_duplicate_groups(_table(spark, tables, "documents"), words=4, percent=85).drop("row_key", "root")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

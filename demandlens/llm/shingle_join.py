@@ -105,13 +105,14 @@ def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``row_key``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
+    """``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``root`` of each row of ``docs``.
 
     Documents whose shingle sets have a Jaccard similarity of at least
     ``percent`` are linked; ``component_id`` is the smallest ``doc_id`` reachable
     by links. Rows with equal sets are linked, whatever their ids. A row without
     words has no shingles and is linked with nothing; a null ``doc_id`` is passed
-    over as a smallest id unless its component has no other.
+    over as a smallest id unless its component has no other. Where ids repeat, two
+    components can have the same smallest id; ``root`` tells them apart.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = cut_lineage(_signatures(docs, words, percent, _common_shingles(docs, words)))
@@ -139,8 +140,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     roots = relabel(classes.select("node", "first_id").withColumn("root", F.col("node")), labels, ("root",))
     firsts = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = roots.join(firsts, "root").select(F.col("node").alias("name"), "component_id")
-    return signed.join(named, "name").select("doc_id", "row_key", "n_shingles", "component_id")
+    named = roots.join(firsts, "root").select(F.col("node").alias("name"), "component_id", "root")
+    return signed.join(named, "name").select("doc_id", "row_key", "n_shingles", "component_id", "root")
 
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -148,8 +149,7 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of rows equal in id and text one stays.
     """
-    chosen = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("row_key")).alias("alone"))
-    keys = chosen.agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("__key")).select("__key")
+    keys = groups.groupBy("root").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("__key")).select("__key")
     return docs.join(keys, row_key() == F.col("__key")).dropDuplicates(["__key"]).drop("__key")
 
 

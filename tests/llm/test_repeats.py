@@ -54,6 +54,12 @@ def test_one_document_of_each_group_stays(make_docs, odd_rows):
     assert shingle_join.one_of_each_group(nothing, shingle_join.near_duplicate_groups(nothing)).count() == 0
 
 
+def test_different_texts_under_one_id_both_stay(make_docs):
+    docs = make_docs([(1, prose(1)), (1, prose(2)), (2, prose(2))])
+    kept = shingle_join.one_of_each_group(docs, shingle_join.near_duplicate_groups(docs)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, prose(1)), (1, prose(2))])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (100, 100)], "a long, b long")
     labels = {r.node: r.root for r in merge_components(None, links).collect()}
