@@ -20,7 +20,7 @@ BITS = 20
 _PRIME = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 20_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 150_000
 
 
 def words_of(text: str | None) -> list[str]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 _PRIME = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 #: Words end at these bytes: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -30,7 +30,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1), modulo 2**64, from a table kept per Python worker."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         out = np.full(max(n, _BYTES_AT_ONCE), base, np.uint64)
         out[0] = 1
         _POWERS[base] = np.cumprod(out)
@@ -58,7 +58,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def text_parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts laid end to end, a few megabytes at once: the number of the first, their bytes, and where each ends."""
+    """Texts laid end to end, about a megabyte at once: the number of the first, their bytes, and where each ends."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -81,8 +81,9 @@ def shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarr
         bounds = np.searchsorted(text, np.arange(len(ends) + 1))
         joint, letters = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), np.int64)
         for k in range(words):
-            joint[: len(hashes) - k] = mixed(joint[: len(hashes) - k] + hashes[k:])
-            letters[: len(hashes) - k] += lengths[k:]
+            follow = max(len(hashes) - k, 0)  # words that have one k places on
+            joint[:follow] = mixed(joint[:follow] + hashes[k:])
+            letters[:follow] += lengths[k:]
         for a, b in zip(bounds[:-1], bounds[1:]):
             if b - a >= words:
                 found, where = np.unique(joint[a : b - words + 1], return_index=True)

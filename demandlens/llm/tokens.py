@@ -9,28 +9,51 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import regex
+import tiktoken
+from tokenizers import Regex, pre_tokenizers
 
 _LATIN = "".join(map(chr, range(256)))
 
 
+#: A Latin-1 sign of each class of letters; none of them is named in a split pattern.
+_STAND_INS = {r"\p{L}": "ª", r"\p{N}": "²", r"\s": "\xa0"}
+_OTHER = "¡"
+
+
+class _StandIns(dict):
+    """For ``str.translate``: beyond Latin-1, each letter becomes the sign that stands for its class."""
+
+    def __init__(self, in_class: Callable[[str, str], bool]):
+        self.in_class = in_class
+
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        self[code] = letter if code < 256 else next((s for name, s in _STAND_INS.items() if self.in_class(name, letter)), _OTHER)
+        return self[code]
+
+
 class Splitter:
     """Splits texts by a pattern written with ``\\p{L}``, ``\\p{N}`` and ``\\s`` inside brackets.
 
-    Texts within Latin-1 use the same pattern with these classes spelt out, which
-    the standard library matches much faster.
+    The standard library matches the pattern with the Latin-1 members of these
+    classes spelt out. For other letters ``in_class(class, letter)`` decides: the
+    tokenizer libraries each know another version of Unicode, so they are asked.
     """
 
-    def __init__(self, pattern: str):
+    def __init__(self, pattern: str, in_class: Callable[[str, str], bool]):
         self.pattern = pattern
-        self.any = regex.compile(pattern)
-        for name in (r"\p{L}", r"\p{N}", r"\s"):
+        for name in _STAND_INS:
             pattern = pattern.replace(name, re.escape("".join(regex.findall(name, _LATIN))))
         self.latin = re.compile(pattern)
+        self.stand_ins = _StandIns(in_class)
 
     def __call__(self, text: str) -> list[str]:
-        return (self.latin if is_latin(text) else self.any).findall(text)
+        if is_latin(text):
+            return self.latin.findall(text)
+        return [text[m.start() : m.end()] for m in self.latin.finditer(text.translate(self.stand_ins))]
 
 
 def is_latin(text: str) -> bool:
@@ -41,12 +64,28 @@ def is_latin(text: str) -> bool:
     return True
 
 
+@cache
+def _rank_classes(name: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding(name, pat_str=name, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+
+
+@cache
+def _word_classes(name: str) -> pre_tokenizers.PreTokenizer:
+    return pre_tokenizers.Split(Regex(name), "removed")
+
+
 #: Contractions, words, numbers and other signs with one leading space, and white space.
-BYTE_LEVEL_SPLIT = Splitter(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+""")
+BYTE_LEVEL_SPLIT = Splitter(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+""",
+    lambda name, letter: bool(_rank_classes(name).encode_ordinary(letter)),
+)
 #: Contractions, words, single digits and other signs; white space is dropped.
-WORD_SPLIT = Splitter(r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""")
+WORD_SPLIT = Splitter(
+    r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""",
+    lambda name, letter: not _word_classes(name).pre_tokenize_str(letter),
+)
 
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 _LONGEST_REMEMBERED = 100
 
 

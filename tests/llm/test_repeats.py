@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from demandlens.llm import line_dedup, shingle_join
 from demandlens.llm.components import merge_components
+from demandlens.llm.shingles import shingles
 
 from .conftest import prose
 
@@ -45,6 +46,14 @@ def test_groups_equal_brute_force(make_docs, odd_rows):
         assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == _components(rows, words, percent)
 
 
+def test_shingles_of_short_texts_alone():
+    """A text shorter than a shingle, alone in its batch, has one shingle."""
+    for words in (4, 5):
+        for n in range(7):
+            ((found, letters),) = shingles(pa.array(["ab " * n]), words)
+            assert len(found) == min(n, 1) and letters.sum() == 2 * min(n, words)
+
+
 def test_one_document_of_each_group_stays(make_docs, odd_rows):
     docs = make_docs([(10, prose(1)), (11, prose(1)), (12, prose(2)), *odd_rows])
     kept = shingle_join.one_of_each_group(docs, shingle_join.near_duplicate_groups(docs))

@@ -43,6 +43,18 @@ def test_byte_pairs_equal_the_library_and_decode_back(text):
     assert ids == LIBRARY.encode_ordinary(text) and CODEC.decode(ids) == text.encode()
 
 
+def test_every_letter_is_split_as_the_libraries_split_it():
+    """Each assigned or unassigned code point between two words, also those newer than this Python's tables."""
+    counter = token_counts.TokenCounter(open(WORDS, encoding="utf-8").read(), {})
+    random = np.random.default_rng(3)
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    random.shuffle(letters)
+    for at in range(0, len(letters), 16_000):
+        text = " a".join(letters[at : at + 16_000 : 8])
+        assert CODEC.encode(text) == LIBRARY.encode_ordinary(text)
+        assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(5000)]
     table = byte_pairs.PerfectHash(keys)
