@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from . import (
     byte_pairs,
+    divergence,
     impact_search,
     language_id,
     line_dedup,
     neighbours,
     packing,
+    personal_data,
+    phrases,
     quality,
     shingle_join,
     token_counts,
@@ -92,3 +95,19 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def highest_inner_products(spark: SparkSession, tables: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector."""
     return impact_search.highest_products(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    docs = _table(spark, tables, "documents")
+    return personal_data.find_personal_data(docs, personal_data.learn_personal_data(docs))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the vocabulary of each source lies from that of every other and of its language."""
+    return divergence.source_divergence(_table(spark, tables, "documents"))

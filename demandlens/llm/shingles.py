@@ -15,8 +15,9 @@ _BYTES_AT_ONCE = 1 << 20
 #: Words end at these bytes: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(1, 257, dtype=np.uint64)
-_LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
+#: A number above 0 for each byte, the same for a letter from A to Z and its lower case.
+LOWER = np.arange(1, 257, dtype=np.uint64)
+LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
 
 
 def mixed(x: np.ndarray, by: np.uint64 = _MIX) -> np.ndarray:
@@ -44,9 +45,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return mixed((sums[stops] - sums[starts]) * inverse[starts]) if len(starts) else np.zeros(0, np.uint64)
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, byte length and text number of each word of texts laid end to end; A to Z count as lower case."""
-    space = SPACE[data]
+def word_spans(data: np.ndarray, ends: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of texts laid end to end starts and stops, and its text's number; ``between`` marks the bytes that end words."""
+    space = between[data]
     first = ~space
     first[1:] &= space[:-1]
     cuts = ends[:-1][ends[:-1] < len(data)]
@@ -54,7 +55,13 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     last = ~space
     last[:-1] &= space[1:] | first[1:]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return span_hashes(_LOWER[data], starts, stops), stops - starts, np.searchsorted(ends, starts, side="right")
+    return starts, stops, np.searchsorted(ends, starts, side="right")
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, byte length and text number of each word of texts laid end to end; A to Z count as lower case."""
+    starts, stops, text = word_spans(data, ends)
+    return span_hashes(LOWER[data], starts, stops), stops - starts, text
 
 
 def text_parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -1,0 +1,51 @@
+"""Counting by number inside a task, in bounded memory."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_ROWS_HELD = 2_000_000
+
+
+class Tally:
+    """Sums of counts by key, where a key is a 64-bit digest and, within it, a small number.
+
+    ``add`` returns nothing until the sums exceed a bound; it then returns them
+    and starts anew, so a key can be reported more than once.
+    """
+
+    def __init__(self, rows_held: int = _ROWS_HELD):
+        self.rows_held = rows_held
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: list[tuple[np.ndarray, ...]] = []
+        self.rows = 0
+
+    def _merged(self) -> tuple[np.ndarray, ...]:
+        digest, within, *counts = (np.concatenate(c) for c in zip(*self.parts))
+        order = np.lexsort((within, digest))
+        digest, within = digest[order], within[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (digest[1:] != digest[:-1]) | (within[1:] != within[:-1])
+        first = np.flatnonzero(new)
+        return digest[first], within[first], *(np.add.reduceat(c[order], first) for c in counts)
+
+    def add(self, digest: np.ndarray, within: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...] | None:
+        if len(digest):
+            self.parts.append((digest, within, *counts))
+            self.rows += len(digest)
+        if self.rows <= self.rows_held:
+            return None
+        merged = self._merged()
+        self._forget()
+        if len(merged[0]) > self.rows_held // 2:
+            return merged
+        self.parts, self.rows = [merged], len(merged[0])
+        return None
+
+    def rest(self) -> tuple[np.ndarray, ...] | None:
+        """What is left at the end of a task."""
+        merged = self._merged() if self.parts else None
+        self._forget()
+        return merged
