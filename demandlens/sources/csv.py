@@ -1,52 +1,36 @@
-"""The order-line extract as a Latin-1 CSV file with a header row.
+"""The order-line extract as CSV files with a header row, as the sales system delivers it.
 
-Columns are read as text (no inference), renamed to snake case
-(``Sub-Category`` becomes ``sub_category``) and cast to the declared types of
-the raw extract; columns the file lacks are added as nulls and unknown ones
-pass through. Configurable tokens such as ``NA`` become null.
+Fields are comma-separated; those that hold commas, quotes or line breaks are
+quoted, with quotes inside doubled. Empty fields, quoted or not, are null. All
+other text stays exactly as it is: spaces, leading zeros, and words such as ``NA``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.sources.order_lines import RAW_ORDER_LINES_SCHEMA
 
-MISSING_TOKENS = ("NA", "N/A", "NaN", "null")
-
 
 def snake_case(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_sales_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "ISO-8859-1",
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """Reads the CSV extract into the raw order-line schema (dates stay text until typed)."""
-    text = (
-        spark.read.option("header", "true")
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    renamed = text.toDF(*[snake_case(c) for c in text.columns])
-    present = set(renamed.columns)
-    cols = []
-    for f in RAW_ORDER_LINES_SCHEMA.fields:
-        if f.name in present:
-            c = F.col(f.name)
-            c = F.when(~c.isin(*missing_tokens), c)
-            cols.append(c.cast(f.dataType).alias(f.name) if f.dataType.typeName() != "string" else c.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    extra = [F.col(c) for c in renamed.columns if c not in {f.name for f in RAW_ORDER_LINES_SCHEMA.fields}]
-    return renamed.select(*cols, *extra)
+def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The CSV extract with the columns and types of the raw extract; no type is inferred.
+
+    Columns are found by name, so ``Sub-Category`` is read as ``sub_category``.
+    Those the files lack are null, and unknown ones pass through as text. A number
+    that cannot be read fails the job and is not taken as missing; sales may be
+    ``NaN``. Since a line break may stand inside quotes, a file is read by one
+    task: a large extract should come in several files.
+    """
+    options = {"header": True, "encoding": encoding, "quote": '"', "escape": '"', "multiLine": True, "inferSchema": False}
+    text = spark.read.options(**options).csv(path)
+    text = text.toDF(*map(snake_case, text.columns))
+    known = {f.name: f.dataType for f in RAW_ORDER_LINES_SCHEMA.fields}
+    declared = [(F.col(name) if name in text.columns else F.lit(None)).cast(kind).alias(name) for name, kind in known.items()]
+    return text.select(*declared, *[c for c in text.columns if c not in known])

@@ -8,6 +8,7 @@ columns; the only row filter is the usable-order-date test.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class Tables:
+    """A folder of tables whose order lines come from somewhere else. Every report takes this in place of a folder.
+
+    ``extract`` is a raw extract with the columns of ``RAW_ORDER_LINES_SCHEMA``,
+    such as :func:`demandlens.sources.csv.read_sales_csv` gives. ``sales`` is a
+    typed sales table; reports on it skip the parsing, and read only the years they ask for.
+    """
+
+    folder: str
+    extract: DataFrame | None = None
+    sales: DataFrame | None = None
+
+
+def read_table(spark: SparkSession, tables_dir: str | Tables, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
+    if isinstance(tables_dir, Tables):
+        if name == "order_lines" and (tables_dir.extract is not None or tables_dir.sales is not None):
+            if tables_dir.extract is None:
+                raise ValueError("this report needs the raw extract, not the typed sales table")
+            return tables_dir.extract
+        tables_dir = tables_dir.folder
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
@@ -175,8 +196,10 @@ def quarantine_part(ingested: DataFrame) -> DataFrame:
     return ingested.where(F.col("part") == "quarantine").select(*cols)
 
 
-def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed sales lines read from ``tables_dir/order_lines.parquet``."""
+def load_sales(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Typed sales lines of ``tables_dir/order_lines.parquet``, or of the source that stands in for it."""
+    if isinstance(tables_dir, Tables) and tables_dir.sales is not None:
+        return tables_dir.sales
     return sales_lines(read_table(spark, tables_dir, "order_lines"))
 
 
