@@ -1,12 +1,39 @@
-"""Counting by number inside a task, in bounded memory."""
+"""64-bit digests inside tasks: sets and counts of them in bounded memory."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+_BITS = 26
 _ROWS_HELD = 2_000_000
 
 
+class DigestSet:
+    """A set of digests that tasks can ask, as a table of bits of fixed size. It may hold a few others too.
+
+    The more digests it holds, the more others seem to be among them. It is
+    therefore only used to leave out work early, never to decide a result.
+    """
+
+    def __init__(self, table: np.ndarray | None = None):
+        self.table = np.zeros(1 << _BITS - 6, np.uint64) if table is None else table
+
+    def has(self, digests: np.ndarray) -> np.ndarray:
+        place = digests >> np.uint64(64 - _BITS)
+        return (self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def with_digests(self, found: DataFrame, column: str = "digest") -> DigestSet:
+        """These and the values of a column of ``found``. At most ``2**_BITS / 64`` numbers reach the driver."""
+        place = F.shiftrightunsigned(column, 64 - _BITS)
+        bit = F.expr("bit_or(shiftleft(1L, cast(place & 63 AS INT)))")
+        held = found.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(bit.alias("bits")).toArrow()
+        table = self.table.copy()
+        table[held.column("at").to_numpy()] |= held.column("bits").to_numpy().view(np.uint64)
+        return DigestSet(table)
+
+
 class Tally:
     """Sums of counts by key, where a key is a 64-bit digest and, within it, a small number.
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from demandlens.operators.joins import bounded_broadcast
 from demandlens.sources.storage import cut_lineage
 
+from .digests import Tally
 from .shingles import LOWER, mixed, span_hashes, text_parts, word_spans
-from .tally import Tally
 
 BILLION = 1_000_000_000
 _TEXTS_REMEMBERED = 300_000

@@ -17,6 +17,7 @@ cover are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from demandlens.sources.storage import cut_lineage
 
+from .digests import DigestSet
 from .quality import row_key
 from .shingles import SPACE, span_hashes, text_parts
 
@@ -99,8 +101,11 @@ def _runs(first: np.ndarray, words: int, sentence: np.ndarray, opening: np.ndarr
     return np.concatenate([lines[on], start[up]]), np.concatenate([stop[on], lines[up] + 1])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per window of each document: its hash, whether the document had it before, and its bytes and lines."""
+def _windows(batches: Iterator[pa.RecordBatch], repeated: DigestSet | None = None) -> Iterator[pa.RecordBatch]:
+    """One row per window of each document: its hash, whether the document had it before, and its bytes and lines.
+
+    Once it is known which are ``repeated``, most of the others are left out.
+    """
     for batch in batches:
         for at, data, ends in text_parts(batch.column("text")):
             hashes, first, byte, sentence = _lines(data, ends)
@@ -109,6 +114,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, stop = _runs(first, len(hashes), sentence, opening)
             word = np.append(first, len(hashes))
             window = span_hashes(hashes, word[start], word[stop])
+            if repeated is not None:
+                kept = repeated.has(window)
+                start, stop, window = start[kept], stop[kept], window[kept]
             doc = np.searchsorted(opening, start, side="right") - 1
             order = np.lexsort((start, window, doc))
             again = np.zeros(len(doc), bool)
@@ -144,9 +152,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("rank"),
         F.col("text").cast("string").alias("text"),
     )
-    windows = texts.mapInArrow(_windows, "row_key long, rank long, again boolean, window long, bytes long, lines long")
+    fields = "row_key long, rank long, again boolean, window long, bytes long, lines long"
+    windows = texts.mapInArrow(_windows, fields)
     first = windows.groupBy("window").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = cut_lineage(first)  # a table of its own, so that the join can split a window that very many documents hold
+    windows = texts.mapInArrow(partial(_windows, repeated=DigestSet().with_digests(first, "window")), fields)
     later = windows.join(first, "window").where(F.col("again") | (F.col("rank") != F.col("first")))
     return later.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("bytes", "lines"))).alias("repeated"))
 

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from demandlens.sources.storage import cut_lineage
 
+from .digests import DigestSet, Tally
 from .shingles import LOWER, mixed, span_hashes, text_parts, word_spans
-from .tally import Tally
 
 SAMPLE_TEXTS = 10_000
 LONGEST = 5
-_BITS = 26
 _TEXTS_REMEMBERED = 300_000
 
 _BREAKS = np.zeros(256, bool)
@@ -69,30 +68,6 @@ def _whole(piece: np.ndarray, k: int) -> np.ndarray:
     return piece[k - 1 :] == piece[: max(len(piece) - k + 1, 0)]
 
 
-class KnownPhrases:
-    """A set of digests as a table of bits. It may hold a few others too."""
-
-    def __init__(self, table: np.ndarray | None = None):
-        self.table = np.zeros(1 << _BITS - 6, np.uint64) if table is None else table
-
-    def has(self, digests: np.ndarray) -> np.ndarray:
-        place = digests >> np.uint64(64 - _BITS)
-        return (self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    def with_digests(self, found: DataFrame) -> KnownPhrases:
-        """These and the ``digest`` of each row of ``found``. At most ``2**_BITS / 64`` numbers reach the driver."""
-        place = F.shiftrightunsigned("digest", 64 - _BITS)
-        bit = F.expr("bit_or(shiftleft(1L, cast(place & 63 AS INT)))")
-        held = found.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(bit.alias("bits")).toArrow()
-        table = self.table.copy()
-        table[held.column("at").to_numpy()] |= held.column("bits").to_numpy().view(np.uint64)
-        return KnownPhrases(table)
-
-
-def _lower_letters(column: str) -> Column:
-    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def _proposals(docs: DataFrame, total: int, least: int, sample: int, seed: int) -> DataFrame:
     """Digests of phrases that a sample of about ``sample`` texts holds half as often as frequent ones should, in one task."""
     share = min(1.0, sample / max(total, 1))
@@ -123,7 +98,7 @@ def _proposals(docs: DataFrame, total: int, least: int, sample: int, seed: int)
     return chosen.repartition(1).mapInArrow(run, "digest long")
 
 
-def _counts(docs: DataFrame, known: KnownPhrases, counted: KnownPhrases | None, seed: int) -> DataFrame:
+def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed: int) -> DataFrame:
     """``lang``, ``words`` (how many), ``digest`` and ``n`` of every phrase whose beginning and end are ``known``.
 
     Leaves out those an earlier pass has ``counted``. That first pass also counts every word, and all
@@ -168,7 +143,7 @@ def _counts(docs: DataFrame, known: KnownPhrases, counted: KnownPhrases | None,
     return found.groupBy("lang", "words", "digest").agg(F.sum("n").alias("n"))
 
 
-def _texts(docs: DataFrame, frequent: KnownPhrases, seed: int) -> DataFrame:
+def _texts(docs: DataFrame, frequent: DigestSet, seed: int) -> DataFrame:
     """``digest`` and the smallest and largest text of the phrases that ``frequent`` may hold. A task sends each about once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +174,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, sample: int = SAMPLE_TEX
     The first has ``lang``, ``words`` (how many), ``phrase`` and ``n``. ``docs`` has ``lang`` and
     ``text`` without nulls.
     """
-    known, counted, passes = KnownPhrases().with_digests(_proposals(docs, docs.count(), least, sample, seed)), None, []
+    known, counted, passes = DigestSet().with_digests(_proposals(docs, docs.count(), least, sample, seed)), None, []
     while True:
         passes.append(cut_lineage(_counts(docs, known, counted, seed).where((F.col("n") >= least) | (F.col("words") == 0))))
         new = passes[-1].where((F.col("words") > 0) & (F.col("words") < LONGEST))
@@ -211,7 +186,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, sample: int = SAMPLE_TEX
     for more in passes[1:]:
         found = found.unionByName(more)
     phrases = found.where("words > 0")
-    texts = cut_lineage(phrases.join(_texts(docs, KnownPhrases().with_digests(phrases), seed), "digest"))
+    texts = cut_lineage(phrases.join(_texts(docs, DigestSet().with_digests(phrases), seed), "digest"))
     if not texts.where("phrase != other").isEmpty():  # two phrases share a digest: very rare, and gone with another seed
         return frequent_phrases(docs, least, sample, seed + 1)
     return texts.select("lang", "words", "phrase", "n"), found.where("words = 0").select("lang", "n")

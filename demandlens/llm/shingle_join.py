@@ -29,6 +29,7 @@ from demandlens.operators.joins import bounded_broadcast
 from demandlens.sources.storage import cut_lineage
 
 from .components import merge_components, relabel
+from .digests import DigestSet
 from .quality import row_key
 from .shingles import mixed, shingles
 from .vectors import rows_of
@@ -84,6 +85,22 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
     return signed.withColumn("name", F.coalesce("name", "row_key"))  # a row without words is a set of its own
 
 
+def _likely_shared(pivots: DataFrame, shared: DigestSet) -> DataFrame:
+    """``pivots`` without most of those that only one document has, so that these are not shuffled again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("pivots")
+            values = held.flatten()
+            kept = shared.has(values.to_numpy().view(np.uint64))
+            ends = np.concatenate([[0], np.cumsum(kept)])
+            offsets = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])
+            lists = pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), values.filter(pa.array(kept)))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), lists], ["node", "n", "pivots"])
+
+    return pivots.mapInArrow(run, "node long, n long, pivots array<long>")
+
+
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``node`` and all its shingles, computed again from the text of one row (``row_key``) per node."""
 
@@ -117,9 +134,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = cut_lineage(_signatures(docs, words, percent, _common_shingles(docs, words)))
     classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
-    members = signed.select(F.col("name").alias("node"), F.col("n_shingles").alias("n"), F.explode("pivots").alias("region"))
-    shared = members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = cut_lineage(members.join(shared.select("region"), "region").distinct())
+    pivots = signed.select(F.col("name").alias("node"), F.col("n_shingles").alias("n"), "pivots")
+    members = pivots.select("node", F.explode("pivots").alias("region"))
+    shared = cut_lineage(members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("region"))
+    members = _likely_shared(pivots, DigestSet().with_digests(shared, "region")).select("node", "n", F.explode("pivots").alias("region"))
+    members = cut_lineage(members.join(shared, "region").distinct())
     regions = members.groupBy("region").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
     members = cut_lineage(members.join(regions, "region").withColumn("small", F.col("members") <= _SMALL_REGION))
     large = cut_lineage(_needed_regions(members, percent).where("not small").select("region", "node"))
