@@ -105,14 +105,12 @@ def _kept_terms(docs: DataFrame, least_docs: int, bits: int, split: frozenset[in
     """
     fields = "lang string, source string, digest long, n long, docs long, text string"
     counted = docs.mapInArrow(_count_terms(bits, split), fields).repartition("digest")
-    counted = counted.groupBy("digest", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("text").alias("low"), F.max("text").alias("high")
-    )
+    counted = counted.groupBy("digest", "lang", "source", "text").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     term, digest = Window.partitionBy("digest", "lang"), Window.partitionBy("digest")
     counted = counted.withColumns({"docs": F.sum("docs").over(term), "of_lang": F.sum("n").over(term), "leads": F.col("source") == F.min("source").over(term)})
     enough = F.max("docs").over(digest) >= least_docs
     kept = cut_lineage(counted.withColumn("enough", enough).where(F.col("enough") & (F.col("lang").isNull() | (F.col("docs") >= least_docs))))
-    texts = kept.where("lang IS NULL")
+    texts = kept.where("lang IS NULL").groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
     if shared := texts.where("low != high").select("digest").collect():  # of n terms, about n * n / 2**65 digests
         return _kept_terms(docs, least_docs, bits, split | {r.digest for r in shared})
     return kept.where("lang IS NOT NULL").select("lang", "source", "digest", "n", "of_lang", "leads"), texts.select("digest", F.col("low").alias("item"))
