@@ -28,6 +28,8 @@ from .shingles import LOWER, mixed, span_hashes, text_parts, word_spans
 SAMPLE_TEXTS = 10_000
 LONGEST = 5
 _TEXTS_REMEMBERED = 300_000
+_COUNTS_HELD = 600_000
+_ROWS_AT_ONCE = 50_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -107,12 +109,14 @@ def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, int] = {}
-        tally = Tally()
+        tally = Tally(_COUNTS_HELD)  # Spark sums what a task reports more than once before it is shuffled
 
         def reported(rows):
-            digest, within, n = rows
-            lang = pa.array(list(langs), pa.string()).take(pa.array(within >> 3))
-            return pa.RecordBatch.from_arrays([lang, pa.array(within & 7), pa.array(digest.view(np.int64)), pa.array(n)], ["lang", "words", "digest", "n"])
+            names = pa.array(list(langs), pa.string())
+            for at in range(0, len(rows[0]), _ROWS_AT_ONCE):
+                digest, within, n = (r[at : at + _ROWS_AT_ONCE] for r in rows)
+                columns = [names.take(pa.array(within >> 3)), pa.array(within & 7), pa.array(digest.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "digest", "n"])
 
         for batch in batches:
             for lang, words, piece, _ in _phrases(batch, seed):
@@ -135,9 +139,9 @@ def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed:
                     taken = np.sort(taken)
                     first = np.flatnonzero(np.append(True, taken[1:] != taken[:-1])) if len(taken) else np.zeros(0, int)
                     if rows := tally.add(taken[first], np.full(len(first), code + k), np.diff(np.append(first, len(taken)))):
-                        yield reported(rows)
+                        yield from reported(rows)
         if rows := tally.rest():
-            yield reported(rows)
+            yield from reported(rows)
 
     found = docs.mapInArrow(run, "lang string, words long, digest long, n long")
     return found.groupBy("lang", "words", "digest").agg(F.sum("n").alias("n"))
