@@ -1,11 +1,12 @@
 """Exact top-k by integer inner product, from an index ordered by quantised impact.
 
 Each dimension of a block of vectors is a posting list, divided into segments of
-nearly equal value. For a query, a segment's impact is how far it lifts a score
-above the least that dimension can give. Segments are processed from the highest
-impact down, adding to the scores of the vectors they hold. What the segments
-still ahead could add at most bounds every score, so a vector is given up only
-when that proves it out of the top k. Those left are scored exactly.
+nearly equal value. A segment adds the same amount, its impact, to the scores of
+all vectors it holds. Dimensions are processed from the highest impact down, for
+a block of queries at once. What rounding to segments and the dimensions still
+ahead could change is bounded by the lengths of these parts of the two vectors.
+A vector is given up only when that bound proves it out of a query's top k, and
+processing stops once this leaves few. Those are scored exactly.
 """
 
 from __future__ import annotations
@@ -20,60 +21,68 @@ from pyspark.sql import functions as F
 from .vectors import blocks, matrix, rows_of, top, usable_vectors
 
 ROWS_PER_BLOCK = 8_000
-QUERIES_PER_BLOCK = 500
-LEVELS = 12
-_CHECK_EVERY = 32
+QUERIES_PER_BLOCK = 250
+LEVELS = 64
+_DIMENSIONS_AT_ONCE = 16
+#: Processing stops early once at most this share of all pairs of query and vector is still possible.
+_FEW = 0.002
+_SCORED_AT_ONCE = 50_000
+
+
+def _lengths(parts: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", parts, parts))
 
 
 class ImpactIndex:
-    """Posting segments of a block: the rows of each dimension whose values lie in the same of ``LEVELS`` ranges."""
+    """Posting segments of a block: for each dimension, in which of ``LEVELS`` ranges of values each row lies."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        low, high = values.min(axis=0), values.max(axis=0)
-        width = (high - low) // LEVELS + 1
-        level = (values - low) // width
-        order = np.argsort(level, axis=0, kind="stable")
-        ends = np.stack([np.searchsorted(level[order[:, d], d], np.arange(LEVELS + 1)) for d in range(values.shape[1])])
-        self.rows, self.dimension, least, most = [], [], [], []
-        for d in range(values.shape[1]):
-            for s in range(LEVELS):
-                if ends[d, s] < ends[d, s + 1]:
-                    rows = order[ends[d, s] : ends[d, s + 1], d]
-                    self.rows.append(rows)
-                    self.dimension.append(d)
-                    least.append(values[rows, d].min())
-                    most.append(values[rows, d].max())
-        self.dimension, self.least, self.most = np.array(self.dimension), np.array(least), np.array(most)
-        self.first = np.searchsorted(self.dimension, np.arange(values.shape[1]))
-
-    def possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The rows not proved to be outside the ``k`` highest scores."""
-        n, weight = len(self.values), query[self.dimension]
+        self.low = values.min(axis=0).astype(float)
+        self.width = (values.max(axis=0) - self.low + 1) / LEVELS
+        self.segment = ((values - self.low) / self.width).astype(np.uint8)
+
+    def impacts(self, dimensions: np.ndarray) -> np.ndarray:
+        """What each row's segments stand for: the middle of their ranges."""
+        return self.low[dimensions] + (self.segment[:, dimensions] + 0.5) * self.width[dimensions]
+
+    def possible(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and row, as two arrays, without those proved to be outside the query's ``k`` highest scores."""
+        n, size = self.values.shape
         if n <= k:
-            return np.arange(n)
-        below = np.minimum(weight * self.least, weight * self.most)
-        above = np.maximum(weight * self.least, weight * self.most)
-        floor = np.minimum.reduceat(below, self.first)[self.dimension]
-        impact, slack = below - floor, above - below
-        order = np.argsort(-impact, kind="stable")
-        # What a dimension can still add to a row not yet met there: its highest segment ahead.
-        unsure = np.maximum.reduceat(slack, self.first).sum()
-        ahead = np.maximum.reduceat(impact, self.first)
-        scores = np.zeros(n, np.int64)
-        waiting = [list(np.sort(impact[a:b])) for a, b in zip(self.first, [*self.first[1:], len(impact)])]
-        kept = np.arange(n)
-        for step, s in enumerate(order, 1):
-            scores[self.rows[s]] += impact[s]
-            d = self.dimension[s]
-            waiting[d].pop()
-            ahead[d] = waiting[d][-1] if waiting[d] else 0
-            if step % _CHECK_EVERY == 0 or step == len(order):
-                kth = np.partition(scores, n - k)[n - k]
-                kept = np.flatnonzero(scores + ahead.sum() + unsure >= kth)
-                if len(kept) <= 8 * k:
-                    break
-        return kept
+            return np.repeat(np.arange(len(queries)), n), np.tile(np.arange(n), len(queries))
+        weights = queries.astype(float)
+        highest = np.abs(weights).max(axis=0) * np.maximum(np.abs(self.low), np.abs(self.low + LEVELS * self.width))
+        order = np.argsort(-highest, kind="stable")
+        scores, rounded = np.zeros((len(queries), n)), np.zeros(n)
+        for at in range(0, size, _DIMENSIONS_AT_ONCE):
+            now, done, ahead = order[at : at + _DIMENSIONS_AT_ONCE], order[: at + _DIMENSIONS_AT_ONCE], order[at + _DIMENSIONS_AT_ONCE :]
+            impacts = self.impacts(now)
+            scores += weights[:, now] @ impacts.T
+            rounded += ((self.values[:, now] - impacts) ** 2).sum(axis=1)
+            unsure = np.outer(_lengths(weights[:, done]), np.sqrt(rounded))
+            if len(ahead):
+                unsure += np.outer(_lengths(weights[:, ahead]), _lengths(self.values[:, ahead].astype(float)))
+            unsure += 1e-9 * (np.abs(scores) + unsure) + 1e-6  # sums of doubles are rounded themselves
+            kth = np.partition(scores - unsure, n - k, axis=1)[:, n - k]
+            kept = scores + unsure >= kth[:, None]
+            if kept.mean() <= _FEW:
+                break
+        return np.nonzero(kept)
+
+    def highest(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, id and exact score of each query's ``k`` best rows, its own left out."""
+        query, row = self.possible(queries, k + 1)  # one more, as a query may find itself
+        other = query_ids[query] != ids[row]
+        query, row = query[other], row[other]
+        parts = [slice(at, at + _SCORED_AT_ONCE) for at in range(0, len(query), _SCORED_AT_ONCE)]
+        scores = [np.einsum("ij,ij->i", queries[query[p]], self.values[row[p]]) for p in parts]
+        score = np.concatenate([np.zeros(0, np.int64), *scores])
+        order = np.lexsort((ids[row], -score, query))
+        query = query[order]
+        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        query = query[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return query_ids[query], ids[row[best]], score[best]
 
 
 def _search(k: int):
@@ -84,15 +93,8 @@ def _search(k: int):
             if (block := (row["block"].as_py(), values.shape)) != known:
                 known, index = block, ImpactIndex(values.astype(np.int64))
             query_ids, queries = matrix(row, "query_ids", "query_values")
-            out = []
-            for query_id, query in zip(query_ids, queries.astype(np.int64)):
-                rows = index.possible(query, k + 1)  # one more, as the query may find itself
-                rows = rows[ids[rows] != query_id]
-                score = index.values[rows] @ query
-                best = np.lexsort((ids[rows], -score))[:k]
-                out.append((np.full(len(best), query_id), ids[rows][best], score[best]))
-            columns = [np.concatenate(c) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
+            found = index.highest(queries.astype(np.int64), query_ids, ids, k)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
     return run
 

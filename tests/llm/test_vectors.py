@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from demandlens.llm.impact_search import highest_products
+from demandlens.llm.impact_search import ImpactIndex, highest_products
 from demandlens.llm.neighbours import balanced_partitions, nearest_neighbours, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, score string, part string"
@@ -36,6 +36,16 @@ def test_products_equal_brute_force(spark):
     assert highest_products(spark.createDataFrame([], SCHEMA), QUERIES).count() == 0
 
 
+def test_most_rows_are_given_up_before_exact_scoring():
+    random = np.random.default_rng(3)
+    x = np.floor(32 * random.normal(size=(4000, 64))).astype(np.int64)
+    query, row = ImpactIndex(x).possible(x[:40], 6)
+    assert len(row) < 0.02 * 40 * len(x)
+    for q in range(40):
+        scores = x @ x[q]
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-6])) <= set(row[query == q])
+
+
 def test_neighbours_reach_recall_and_break_ties_by_id(spark):
     x = _vectors()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
