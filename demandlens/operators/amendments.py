@@ -102,8 +102,11 @@ def amendment_patch(applicable: DataFrame) -> DataFrame:
     )
 
 
-def apply_patch(lines: DataFrame, patch: DataFrame) -> DataFrame:
-    """Lines with the patch applied: cancelled lines removed, amended fields replaced, ship lag recomputed."""
+def apply_patch(lines: DataFrame, patch: DataFrame, *extra: str) -> DataFrame:
+    """Lines with the patch applied: cancelled lines removed, amended fields replaced, ship lag recomputed.
+
+    ``extra`` columns of the patch are kept.
+    """
     joined = lines.join(patch, on="row_id", how="left").where(~F.coalesce(F.col("__cancelled"), F.lit(False)))
     ship_date = F.coalesce(F.col("__ship_date"), F.col("ship_date"))
     replaced = {
@@ -113,7 +116,7 @@ def apply_patch(lines: DataFrame, patch: DataFrame) -> DataFrame:
         "ship_lag": ship_lag("order_date", ship_date),
     }
     cols = [replaced.get(c, F.col(c)).alias(c) for c in TYPED_COLUMNS]
-    return joined.select(*cols, F.col("__amended_at").alias("amended_at"))
+    return joined.select(*cols, F.col("__amended_at").alias("amended_at"), *extra)
 
 
 def merge_amendments(lines: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
