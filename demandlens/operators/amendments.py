@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import parse_day_first, ship_lag
 from demandlens.functions.numeric import nan_to_null
-from demandlens.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from demandlens.operators.joins import bounded_broadcast
 from demandlens.sources.order_lines import TYPED_COLUMNS
 
 
@@ -24,64 +24,35 @@ def _order():
     return F.struct(F.col("amended_at"), F.col("amendment_id"))
 
 
-def known_row_ids(
-    amendments: DataFrame, line_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, bounds=None
-) -> DataFrame:
-    """Distinct row ids of ``amendments`` that some line carries, marked ``__known``.
+def known_row_ids(amendments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct row ids of ``amendments`` that some line carries.
 
     A semi-join of the lines' ``row_id`` column against the amendments' distinct
     row ids, which are broadcast when their count is within the bound, so the
     lines are then scanned once and never shuffled; past the bound it is a
-    shuffle join on one column. ``bounds`` (lowest, highest) restricts the scan
-    of the lines to that row-id range, a filter the Parquet reader pushes down.
+    shuffle join on one column.
     """
     ids = amendments.select("row_id").distinct()
-    candidates = line_ids.select("row_id")
-    if bounds is not None:
-        candidates = candidates.where(F.col("row_id").between(bounds[0], bounds[1]))
-    return (
-        candidates.join(bounded_broadcast(ids, max_broadcast_rows), on="row_id", how="left_semi")
-        .distinct()
-        .withColumn("__known", F.lit(True))
-    )
+    return lines.select("row_id").join(bounded_broadcast(ids), on="row_id", how="left_semi").distinct()
 
 
-def _with_reason(amendments: DataFrame, known: DataFrame | None) -> DataFrame:
-    marked = amendments.join(known, on="row_id", how="left") if known is not None else amendments.withColumn(
-        "__known", F.lit(None).cast("boolean")
-    )
+def _with_reason(amendments: DataFrame, known: DataFrame) -> DataFrame:
+    marked = amendments.dropDuplicates().join(known.select("row_id", F.lit(True).alias("__known")), on="row_id", how="left")
     reason = F.when(F.col("action").isNull(), F.lit("null action")).when(F.col("__known").isNull(), F.lit("no such line"))
     return marked.withColumn("reason", reason).drop("__known")
 
 
+def set_aside(amendments: DataFrame, known: DataFrame) -> DataFrame:
+    """Amendments that cannot be applied, each once, with a ``reason``: a null action, or a row id not among the ``known``."""
+    return _with_reason(amendments, known).where(F.col("reason").isNotNull())
+
+
 def split_amendments(amendments: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct amendments that apply, and those set aside (null action or no such line) with a reason."""
-    distinct = amendments.dropDuplicates()
-    marked = _with_reason(distinct, known_row_ids(distinct, lines))
+    marked = _with_reason(amendments, known_row_ids(amendments, lines))
     return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
-def unmatched_amendments(
-    amendments: DataFrame, line_ids: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Amendments set aside, each with a ``reason``: a null action, or a row id matching no line.
-
-    Meant for one arrival batch at a time. Only the lines' ``row_id`` column is
-    read, restricted to the batch's row-id range: row ids grow with load time
-    and amendments follow their lines within months, so Parquet statistics skip
-    the row groups outside it (an amendment of a line that does not exist can
-    widen the range, so at worst the whole column is read). The batch's ids are
-    broadcast behind a count bound (see :func:`known_row_ids`), so the lines are
-    not shuffled. Repeated amendment rows are kept; readers drop them.
-    """
-    bounds = amendments.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        known = None
-    else:
-        known = known_row_ids(amendments, line_ids, max_broadcast_rows, (bounds["lo"], bounds["hi"]))
-    return _with_reason(amendments, known).where(F.col("reason").isNotNull())
-
-
 def amendment_patch(applicable: DataFrame) -> DataFrame:
     """One row per amended line: whether its last amendment cancels it, the latest non-null
     value each update gives, and the last amendment's time."""

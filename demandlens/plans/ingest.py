@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators.amendments import merge_amendments
+from demandlens.operators.amendments import known_row_ids, set_aside
+from demandlens.operators.sales_table import create_sales_table, read_amended_sales
 from demandlens.sources.order_lines import (
     TYPED_COLUMNS,
     ingest_rows,
@@ -56,17 +57,16 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | N
 def merge_line_amendments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upserts the amendments into the typed sales table: the latest amendment per line decides.
 
-    Writes the new version of the sales table and the set-aside amendments and
-    returns the new table. Running it again on its own output with the same
-    amendments gives the same table.
+    Writes the sales table, amended on the way, and the amendments set aside, and
+    returns the table. Later amendments are applied to it in place by
+    :func:`demandlens.operators.sales_table.upsert_amendments`; the same ones again change nothing.
     """
     lines = sales_lines(read_table(spark, tables_dir, "order_lines"))
     amendments = read_table(spark, tables_dir, "line_amendments")
-    merged, set_aside = merge_amendments(lines, amendments)
     folder = run_folder(spark, "merge_line_amendments", output_dir)
-    write_sales_table(merged, f"{folder}/sales")
-    set_aside.write.mode("errorifexists").parquet(f"{folder}/set_aside")
-    return read_sales_table(spark, f"{folder}/sales", ["amended_at"])
+    create_sales_table(lines, f"{folder}/sales", amendments)
+    set_aside(amendments, known_row_ids(amendments, lines)).write.mode("errorifexists").parquet(f"{folder}/set_aside")
+    return read_amended_sales(spark, f"{folder}/sales")
 
 
 def publish_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,3 +59,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared checkpoint folder (never a node-local one)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _located(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()), target
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, which readers either see or do not: the last step of a change made of several files."""
+    files, target = _located(spark, path)
+    files.create(target, False).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly in a folder, by one listing that opens nothing; none if it does not exist."""
+    files, target = _located(spark, folder)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(target)) if files.exists(target) else []

@@ -9,13 +9,12 @@ Two sink patterns are used:
 
 * Append-only results (the typed table with its quarantine partition) go to
   Spark's file sink, which is exactly-once with its checkpoint.
-* Running aggregates and per-batch checks (set-aside amendments) go out
-  through ``foreachBatch`` as versioned folders:
+* Running aggregates and per-batch results (set-aside amendments, new orders) go
+  out through ``foreachBatch`` as versioned folders:
   batch ``N`` writes ``<table>/batch_id=N/attempt=<id>`` and then a commit
   record. A batch replayed after a failure writes a new attempt; nothing is
-  deleted. Readers use
-  the newest committed version (complete results) or the newest committed row
-  per key (update results), or every committed row (per-batch checks).
+  deleted. Readers open the newest committed version (complete results), or a few
+  folders that hold the rows of all batches (appended results).
 
 Late lines are never dropped: the weekly aggregates keep one state row per
 week (bounded by the calendar), so no watermark is needed. The only watermark
@@ -26,7 +25,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandlens.functions.dates import period_start
 from demandlens.functions.numeric import MONEY_SCALE, money_total
-from demandlens.operators.amendments import amendment_patch, apply_patch, unmatched_amendments
 from demandlens.operators.anomalies import zscore_anomalies
-from demandlens.operators.joins import MAX_BROADCAST_ROWS
+from demandlens.operators.sales_table import upsert_amendments
 from demandlens.sources.order_lines import (
     LINE_AMENDMENTS_SCHEMA,
     RAW_ORDER_LINES_SCHEMA,
@@ -46,6 +43,7 @@ from demandlens.sources.order_lines import (
     sales_lines,
     typed_part,
 )
+from demandlens.sources.storage import names_in, write_marker
 
 COMMITS = "_commits"
 
@@ -77,41 +75,60 @@ def _trigger(writer, available_now: bool, interval: str):
 def _versioned_writer(table_dir: str):
     """``foreachBatch`` function writing each batch as a new attempt folder and then committing it.
 
-    Batch ``N`` goes to ``<table>/batch_id=N/attempt=<id>``, then a commit
-    record names that attempt. A batch replayed after a failure writes a fresh
+    Batch ``N`` goes to ``<table>/batch_id=N/attempt=<id>``, then an empty file
+    names that attempt. A batch replayed after a failure writes a fresh
     attempt instead of replacing the earlier one, so nothing is ever deleted;
     readers take one committed attempt per batch (replays of a batch hold the
     same rows).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         attempt = "a" + uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write.mode("errorifexists").parquet(
-            f"{table_dir}/{COMMITS}/batch_id={batch_id}/attempt={attempt}"
-        )
+        write_marker(batch.sparkSession, f"{table_dir}/{COMMITS}/{batch_id}.{attempt}")
 
     return write
 
 
+def _appending_writer(table_dir: str):
+    """As :func:`_versioned_writer`, for results that are the rows of all batches together.
+
+    A batch's folder also takes in the rows of earlier ones: counted from 1, batch
+    ``n`` holds the last ``n & -n`` batches. So all rows up to any batch lie in at most
+    one folder per binary digit of its number, and a row is copied as many times at most.
+    """
+    write = _versioned_writer(table_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        first = number - (number & -number)
+        earlier = _covering(number - 1, first)
+        if earlier:
+            done = committed_versions(batch.sparkSession, table_dir)
+            batch = batch.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(*[done[b] for b in earlier]))
+        write(batch, batch_id)
+
+    return append
+
+
+def _covering(last: int, first: int = 0) -> list[int]:
+    """Ids of the batches whose folders hold batches ``first + 1`` to ``last``, counted from 1, each once."""
+    ids = []
+    while last > first:
+        ids.append(last - 1)
+        last -= last & -last
+    return ids
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Folder of the committed output of every batch, by batch id (a few names per run)."""
-    try:
-        rows = spark.read.parquet(f"{table_dir}/{COMMITS}").select("batch_id", "attempt").distinct().collect()
-    except AnalysisException:
-        return {}
+    """Folder of the committed output of every batch, by batch id, from one listing of names."""
     chosen: dict[int, str] = {}
-    for batch_id, attempt in sorted((int(r[0]), str(r[1])) for r in rows):
-        chosen.setdefault(batch_id, f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
+    for name in names_in(spark, f"{table_dir}/{COMMITS}"):
+        batch_id, attempt = name.split(".")
+        chosen.setdefault(int(batch_id), f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
     return chosen
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids whose output was fully written, in order."""
-    return sorted(committed_versions(spark, table_dir))
-
-
 def read_latest_version(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The newest committed version of a complete-mode result; empty before the first commit."""
     done = committed_versions(spark, table_dir)
@@ -120,25 +137,12 @@ def read_latest_version(spark: SparkSession, table_dir: str, schema) -> DataFram
     return spark.read.schema(schema).parquet(done[max(done)])
 
 
-def read_committed(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Every committed batch's rows (one attempt per batch); empty before the first commit."""
+def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows of all committed batches of an appended result; empty before the first commit."""
     done = committed_versions(spark, table_dir)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done.values())
-
-
-def read_latest_per_key(spark: SparkSession, table_dir: str, schema, keys: list[str]) -> DataFrame:
-    """For an update-mode result: per key, the row of the newest committed batch that changed it."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    done = committed_versions(spark, table_dir)
-    if not done:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", table_dir).parquet(*done.values())
-    value_cols = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+    return spark.read.schema(schema).parquet(*[done[b] for b in _covering(max(done) + 1)])
 
 
 # ------------------------------------------------------------------ ingest
@@ -280,7 +284,7 @@ def start_sales_kpis(
     ).start()
 
     first_seen = lines.select("order_id").dropDuplicates(["order_id"])
-    write_new = _versioned_writer(f"{table_dir}/new_orders")
+    write_new = _appending_writer(f"{table_dir}/new_orders")
 
     def publish_new(batch: DataFrame, batch_id: int) -> None:
         write_new(batch.agg(F.count(F.lit(1)).alias("orders")), batch_id)
@@ -298,7 +302,7 @@ def start_sales_kpis(
 def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     """Headline figures from the newest committed totals and the sum of committed new-order counts."""
     totals = read_latest_version(spark, f"{table_dir}/totals", TOTALS_SCHEMA)
-    new_orders = read_committed(spark, f"{table_dir}/new_orders", NEW_ORDERS_SCHEMA)
+    new_orders = read_appended(spark, f"{table_dir}/new_orders", NEW_ORDERS_SCHEMA)
     orders = new_orders.agg(F.coalesce(F.sum("orders"), F.lit(0).cast("long")).alias("orders"))
     scale = F.lit(float(MONEY_SCALE))
     figures = totals.agg(
@@ -322,68 +326,36 @@ def read_sales_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ amendments
 
-PATCH_SCHEMA = "row_id long, __cancelled boolean, __sales double, __ship_mode string, __ship_date date, __amended_at timestamp"
 SET_ASIDE_SCHEMA = T.StructType([*LINE_AMENDMENTS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def start_amendment_upsert(
     spark: SparkSession,
     landing_dir: str,
-    lines: DataFrame,
-    patch_dir: str,
+    table_dir: str,
     set_aside_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> list[StreamingQuery]:
-    """Continuous upsert of amendments into the typed sales table ``lines``.
-
-    Two queries read the landing folder, each with its own checkpoint:
-
-    * The patch: amendments with an action update one state row per amended
-      line with order-insensitive ``max_by`` aggregates, so late and
-      out-of-order amendments land where they belong and a repeated row
-      changes nothing. It needs no de-duplication state and no join: a patch
-      for a row id without a line is simply never applied.
-    * The set-aside: each arrival batch's amendments with a null action or a
-      row id matching no line (see :func:`unmatched_amendments`) are written as
-      that batch's version, so a replayed batch rewrites only its own folder.
-      :func:`read_set_aside` drops repeats, so each is listed once.
-    """
-    amendments = read_amendment_stream(spark, landing_dir)
-    patch = amendment_patch(amendments.where(F.col("action").isNotNull()))
-    upsert = _trigger(
-        patch.writeStream.outputMode("update").foreachBatch(_versioned_writer(patch_dir))
-        .option("checkpointLocation", f"{checkpoint_dir}/patch"),
-        available_now,
-        interval,
-    ).start()
+) -> StreamingQuery:
+    """Continuous upsert of landed amendments into the sales table at ``table_dir``.
 
-    line_ids = lines.select("row_id")
-    write = _versioned_writer(set_aside_dir)
+    The table is one that :func:`demandlens.operators.sales_table.create_sales_table`
+    wrote. Each batch rewrites the ranges of row ids where it changes a line. The
+    lines know which amendments they have taken, so late, repeated and out-of-order ones, and a
+    batch replayed after a failure, end in the same table, and the stream keeps no state.
+    Amendments with a null action or no line go to ``set_aside_dir`` with a reason.
+    """
+    write = _appending_writer(set_aside_dir)
+    columns = SET_ASIDE_SCHEMA.names
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write(unmatched_amendments(batch, line_ids, max_broadcast_rows), batch_id)
-        finally:
-            batch.unpersist()
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write(upsert_amendments(batch, table_dir).select(*columns), batch_id)
 
-    aside = _trigger(
-        amendments.writeStream.foreachBatch(set_aside).option("checkpointLocation", f"{checkpoint_dir}/set_aside"),
-        available_now,
-        interval,
-    ).start()
-    return [aside, upsert]
+    writer = read_amendment_stream(spark, landing_dir).writeStream.foreachBatch(upsert)
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, interval).start()
 
 
 def read_set_aside(spark: SparkSession, set_aside_dir: str) -> DataFrame:
     """Every committed set-aside amendment with its reason, each once."""
-    return read_committed(spark, set_aside_dir, SET_ASIDE_SCHEMA).dropDuplicates()
-
-
-def read_upserted_sales(spark: SparkSession, lines: DataFrame, patch_dir: str) -> DataFrame:
-    """The sales table with the newest committed patch of every amended line applied."""
-    patch = read_latest_per_key(spark, patch_dir, PATCH_SCHEMA, ["row_id"])
-    return apply_patch(lines, patch)
+    return read_appended(spark, set_aside_dir, SET_ASIDE_SCHEMA).dropDuplicates()

@@ -16,6 +16,7 @@ from demandlens.operators import amendments as am
 from demandlens.operators import forecast as fc
 from demandlens.operators import model_fits as mf
 from demandlens.operators import series as ser
+from demandlens.operators.sales_table import create_sales_table, listed_ranges, read_amended_sales, upsert_amendments
 from demandlens.plans import ingest
 from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, quarantined_lines, read_table, sales_lines
 from demandlens.sources.writers import publish, read_published
@@ -168,11 +169,11 @@ def test_stream_amendments_in_any_order(spark):
     cancel = (22, 2, "O-2", t0 + dt.timedelta(hours=2), "cancel", None, None, None)
     orphan = (23, 7, "O-7", t0, "update", 1.0, None, None)
     batches = [[later, orphan], [earlier, later], [cancel, orphan]]  # repeats and out-of-order times
+    create_sales_table(lines, f"{folder}/sales")
     for rows in batches:
         spark.createDataFrame(rows, LINE_AMENDMENTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
-        for q in st.start_amendment_upsert(spark, f"{folder}/landing", lines, f"{folder}/patch", f"{folder}/aside", f"{folder}/ckpt"):
-            q.awaitTermination()
-    streamed = st.read_upserted_sales(spark, lines, f"{folder}/patch")
+        st.start_amendment_upsert(spark, f"{folder}/landing", f"{folder}/sales", f"{folder}/aside", f"{folder}/ckpt").awaitTermination()
+    streamed = read_amended_sales(spark, f"{folder}/sales")
     batch, aside = am.merge_amendments(lines, spark.createDataFrame([later, earlier, cancel, orphan], LINE_AMENDMENTS_SCHEMA))
     assert as_rows(streamed.collect()) == as_rows(batch.collect())
     got = streamed.collect()
@@ -186,12 +187,12 @@ def test_stream_upsert_matches_batch_merge_on_dirty_tables(spark, odd):
     amendments = read_table(spark, odd, "line_amendments")
     # three arrivals, the last one repeating the first in reverse time order
     first, second = amendments.randomSplit([0.5, 0.5], seed=7)
+    create_sales_table(lines, f"{folder}/sales", range_rows=500)
     for part in (first, second, first.orderBy(F.col("amended_at").desc())):
         part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
-        for q in st.start_amendment_upsert(spark, f"{folder}/landing", lines, f"{folder}/patch", f"{folder}/aside", f"{folder}/ckpt"):
-            q.awaitTermination()
+        st.start_amendment_upsert(spark, f"{folder}/landing", f"{folder}/sales", f"{folder}/aside", f"{folder}/ckpt").awaitTermination()
     merged, aside = am.merge_amendments(lines, amendments)
-    assert as_rows(st.read_upserted_sales(spark, lines, f"{folder}/patch").collect()) == as_rows(merged.collect())
+    assert as_rows(read_amended_sales(spark, f"{folder}/sales").collect()) == as_rows(merged.collect())
     cols = aside.columns
     streamed_aside = st.read_set_aside(spark, f"{folder}/aside").select(*cols)
     assert as_rows(streamed_aside.collect()) == as_rows(aside.collect())
@@ -260,9 +261,55 @@ def test_replayed_stream_batch_is_read_once_and_nothing_is_deleted(spark):
     write(batch, 0)  # the same batch again, as after a failure before the stream recorded it
     write(spark.createDataFrame([(2, 7.0)], "k long, v double"), 1)
     assert len(os.listdir(os.path.join(folder, "batch_id=0"))) == 2
-    assert sorted(tuple(r) for r in st.read_committed(spark, folder, "k long, v double").collect()) == [
-        (1, 10.0), (2, 5.0), (2, 7.0)
-    ]
-    latest = st.read_latest_per_key(spark, folder, "k long, v double", ["k"])
-    assert sorted(tuple(r) for r in latest.collect()) == [(1, 10.0), (2, 7.0)]
+    assert sorted(st.committed_versions(spark, folder)) == [0, 1]
     assert [tuple(r) for r in st.read_latest_version(spark, folder, "k long, v double").collect()] == [(2, 7.0)]
+
+
+def test_appended_stream_results_lie_in_few_folders(spark):
+    folder = tempfile.mkdtemp(prefix="appended-")
+    write = st._appending_writer(folder)
+    assert st.read_appended(spark, folder, "k long").count() == 0
+    for batch_id in range(12):
+        for _ in range(2 if batch_id in (3, 7) else 1):  # two batches are replayed, as after a failure
+            write(spark.createDataFrame([(batch_id,)], "k long").coalesce(1), batch_id)
+        rows = st.read_appended(spark, folder, "k long")
+        assert sorted(r.k for r in rows.collect()) == list(range(batch_id + 1))
+    assert len({os.path.dirname(f) for f in rows.inputFiles()}) == 2
+    assert len(st._covering(10_000)) <= 14
+
+
+def test_upsert_rewrites_only_ranges_with_changes(spark):
+    path = tempfile.mkdtemp(prefix="sales-") + "/sales"
+    t0 = dt.datetime(2017, 1, 10, 2)
+    lines = sales_lines(_raw_rows(spark, [(i, f"O-{i}", "01/01/2017", "03/01/2017", float(i), t0) for i in range(40)]))
+    create_sales_table(lines, path, range_rows=10)
+    before = {r.range: r.folder for r in listed_ranges(spark, path)}
+    assert sorted(before) == [0, 1, 2, 3]
+    cancel = (1, 12, "O-12", t0 + dt.timedelta(hours=9), "cancel", None, None, None)
+    orphan = (2, 99, "O-99", t0, "update", 1.0, None, None)
+    aside = upsert_amendments(spark.createDataFrame([cancel, orphan, orphan], LINE_AMENDMENTS_SCHEMA), path)
+    assert [(r.amendment_id, r.reason) for r in aside.collect()] == [(2, "no such line")]
+    after = {r.range: r.folder for r in listed_ranges(spark, path)}
+    assert {n for n in before if before[n] != after[n]} == {1}
+    assert read_amended_sales(spark, path).count() == 39
+    # the same amendment again, and one older than it, leave the line cancelled; a newer one brings it back with both values
+    upsert_amendments(spark.createDataFrame([cancel], LINE_AMENDMENTS_SCHEMA), path)
+    assert {r.range: r.folder for r in listed_ranges(spark, path)} == after
+    older = (3, 12, "O-12", t0 + dt.timedelta(hours=1), "update", 5.0, None, None)
+    upsert_amendments(spark.createDataFrame([older], LINE_AMENDMENTS_SCHEMA), path)
+    assert read_amended_sales(spark, path).count() == 39
+    newer = (4, 12, "O-12", t0 + dt.timedelta(hours=10), "update", None, "05/01/2017", None)
+    upsert_amendments(spark.createDataFrame([newer], LINE_AMENDMENTS_SCHEMA), path)
+    line = read_amended_sales(spark, path).where("row_id = 12").first()
+    assert (line.sales, line.ship_lag, line.amended_at) == (5.0, 4, t0 + dt.timedelta(hours=10))
+    with pytest.raises(FileExistsError):
+        create_sales_table(lines, path)
+
+
+def test_many_amendments_are_joined_by_a_shuffle_with_the_same_result(spark, odd, monkeypatch):
+    lines, amendments = sales_lines(read_table(spark, odd, "order_lines")), read_table(spark, odd, "line_amendments")
+    monkeypatch.setattr("demandlens.operators.sales_table.MAX_BROADCAST_ROWS", 0)
+    path = tempfile.mkdtemp(prefix="sales-many-") + "/sales"
+    create_sales_table(lines, path, amendments, range_rows=500)
+    merged, _ = am.merge_amendments(lines, amendments)
+    assert as_rows(read_amended_sales(spark, path).collect()) == as_rows(merged.collect())
