@@ -241,6 +241,38 @@ def members_by_share(lines: DataFrame, within: Sequence[str], member: str) -> Da
     return per.withColumn("share", F.try_divide(F.col("revenue"), total) * F.lit(100.0))
 
 
+def exact_median(rows: DataFrame, column: str, held: int = 10_000) -> float | None:
+    """The median of a column's non-null numbers, the mean of the middle two for an even count; None without any.
+
+    No task sorts all values: they are counted in 1,000 equal ranges, and the range with the
+    middle is counted again in the same way, until at most ``held`` different values are left.
+    """
+    value = F.col(column).cast("double").alias("value")
+    counts = cut_lineage(rows.where(F.col(column).isNotNull()).groupBy(value).agg(F.count("*").alias("times")))
+    total = counts.agg(F.sum("times")).first()[0]
+
+    def at(rank: int) -> float:
+        values = counts
+        while True:
+            low, high, different = values.agg(F.min("value"), F.max("value"), F.count("*")).first()
+            if different <= held:
+                return _holding(values.select("value", "times"), rank)[0]
+            part = F.width_bucket("value", F.lit(low), F.lit(high), F.lit(1000))
+            middle, rank = _holding(values.groupBy(part).agg(F.sum("times")), rank)
+            values = values.where(part == middle)
+
+    return (at((total - 1) // 2) + at(total // 2)) / 2 if total else None
+
+
+def _holding(counts: DataFrame, rank: int) -> tuple[float, int]:
+    """Which of a few counted values, in order, the item of that rank (from 0) has, and its rank among those."""
+    for value, times in sorted(map(tuple, counts.collect())):
+        if rank < times:
+            return value, rank
+        rank -= times
+    raise ValueError("rank beyond the last item")
+
+
 def falling_products(lines: DataFrame) -> DataFrame:
     """Products that sold less in the latest order year than the year before, and less than the median product.
 
@@ -270,7 +302,7 @@ def falling_products(lines: DataFrame) -> DataFrame:
         .where("compared")
         .drop("compared")
     )
-    median = products.agg(F.median("revenue")).scalar()
+    median = F.lit(exact_median(products, "revenue")).cast("double")
     return (
         products.where((F.col("revenue") < F.col("base_revenue")) & (F.col("revenue") < median))
         .select("product_id", "product_name", "revenue", "base_revenue", pct_change("revenue", "base_revenue").alias("change_pct"), "last_order_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 
@@ -169,3 +170,12 @@ def test_headline_figures_hand_example(product_lines):
     assert (row.revenue, row.orders, row.growth_pct) == (1915.0, 3, -9.0) and row.avg_line_value == pytest.approx(1915 / 7)
     empty = aggregates.headline_figures(product_lines.where("false")).first()
     assert tuple(empty) == (0.0, 0, None, None)
+
+
+def test_exact_median_narrows_to_the_middle(spark):
+    skewed = [float(i % 97) ** 4 - 50.0 for i in range(1000)] + [1e9]
+    halves = [0.0] * 6 + [1.0, 2.0, 1e6, 1e6 + 1, 1e6 + 2, 1e6 + 3, 1e6 + 4, 1e6 + 5] * 2  # the middle two lie far apart
+    for values in (skewed, skewed[1:], halves, [3.0], [1.0, 2.0], [0.0] * 50):
+        rows = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+        assert ops.exact_median(rows, "v", held=3) == statistics.median(values)
+    assert ops.exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
