@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.dates import parse_day_first, ship_lag
 from demandlens.functions.numeric import nan_to_null
 from demandlens.operators.amendments import set_aside
-from demandlens.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from demandlens.operators.joins import MAX_BROADCAST_ROWS, apart, bounded_broadcast
 from demandlens.sources.order_lines import TYPED_COLUMNS, ingest_schema
 from demandlens.sources.storage import cut_lineage, names_in, write_marker
 from demandlens.sources.writers import PUBLISHED, new_version
@@ -50,14 +50,19 @@ def _later(name: str) -> Column:
 
 
 def _amended(lines: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored lines with new changes applied. Few changes are sent to the lines; many are joined by a shuffle."""
-    few = new.count() <= MAX_BROADCAST_ROWS
-    joined = lines.join(F.broadcast(new) if few else new, "row_id", "left")
+    """Stored lines with new changes applied. Few changes are sent to the lines; for many, the lines they change are shuffled."""
+    if new.count() <= MAX_BROADCAST_ROWS:
+        return _changed_lines(lines.join(F.broadcast(new), "row_id", "left"))
+    touched, others = apart(lines, new, "row_id")
+    changed = _changed_lines(touched.join(new, "row_id", "left")).repartitionByRange("row_id")
+    return changed.unionByName(others)
+
+
+def _changed_lines(joined: DataFrame) -> DataFrame:
     merged = F.struct(*[_later(name).alias(name) for name in _CHANGED])
     joined = joined.withColumn("changes", F.when(F.col("new").isNotNull(), merged).otherwise(F.col("changes")))
     current = {c: F.coalesce(F.col(f"changes.{c}.value"), F.col(c)) for c in ("sales", "ship_mode", "ship_date")}
-    rows = joined.withColumns(current).withColumn("ship_lag", ship_lag("order_date", "ship_date")).select(*TYPED_COLUMNS, "changes")
-    return rows if few else rows.repartitionByRange("row_id")
+    return joined.withColumns(current).withColumn("ship_lag", ship_lag("order_date", "ship_date")).select(*TYPED_COLUMNS, "changes")
 
 
 def _range_of(size: int) -> Column:
@@ -123,7 +128,8 @@ def upsert_amendments(amendments: DataFrame, path: str) -> DataFrame:
     near = holding(new)
     stored = _stored(spark, path, [r for r in ranges if r.range in near]).select("row_id", "changes")
     newer = reduce(Column.__or__, [~_later(name).eqNullSafe(F.col(f"changes.{name}")) for name in _CHANGED])
-    known = cut_lineage(stored.join(bounded_broadcast(new), "row_id").groupBy("row_id").agg(F.bool_or(newer).alias("newer")))
+    touched, _ = apart(stored, new, "row_id")
+    known = cut_lineage(touched.join(bounded_broadcast(new), "row_id").groupBy("row_id").agg(F.bool_or(newer).alias("newer")))
     changed = holding(known.where("newer"))
     if changed:
         lines = _stored(spark, path, [r for r in ranges if r.range in changed])

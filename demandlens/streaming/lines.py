@@ -46,23 +46,21 @@ from demandlens.sources.order_lines import (
 from demandlens.sources.storage import names_in, write_marker
 
 COMMITS = "_commits"
+#: A batch takes landed files up to this size together, so that a load made of many files is spread over all tasks at once.
+BYTES_PER_BATCH = 2_000_000_000
 
 
-def read_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = BYTES_PER_BATCH) -> DataFrame:
     """The raw extract as a stream of landed Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_ORDER_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    return _read_landed(spark, landing_dir, RAW_ORDER_LINES_SCHEMA, bytes_per_trigger)
 
 
-def read_amendment_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(LINE_AMENDMENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_amendment_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = BYTES_PER_BATCH) -> DataFrame:
+    return _read_landed(spark, landing_dir, LINE_AMENDMENTS_SCHEMA, bytes_per_trigger)
+
+
+def _read_landed(spark: SparkSession, landing_dir: str, schema: T.StructType, bytes_per_trigger: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing_dir)
 
 
 def _trigger(writer, available_now: bool, interval: str):
