@@ -37,6 +37,13 @@ def test_rows_that_cannot_match_are_set_apart(spark):
     assert others == [0, 63, 65]
 
 
+def test_duplicate_count_reads_the_rows_once_while_the_key_keeps_its_promise(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "row_id long, x string")
+    counted = aggregates.duplicate_count(rows, key="row_id")
+    assert counted.first().duplicates == 1
+    assert "Join" not in _plan(counted)
+
+
 def test_amendments_of_many_landed_files_rewrite_the_table_once(spark, tmp_path):
     table.create_sales_table(_lines(spark, range(20)), f"{tmp_path}/sales")
     _updates(spark, range(9)).repartition(3).write.parquet(f"{tmp_path}/landing")
