@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import parse_day_first, ship_lag
 from demandlens.functions.numeric import nan_to_null
-from demandlens.operators.joins import bounded_broadcast
+from demandlens.operators.joins import apart, bounded_broadcast
 from demandlens.sources.order_lines import TYPED_COLUMNS
 
 
@@ -29,11 +29,12 @@ def known_row_ids(amendments: DataFrame, lines: DataFrame) -> DataFrame:
 
     A semi-join of the lines' ``row_id`` column against the amendments' distinct
     row ids, which are broadcast when their count is within the bound, so the
-    lines are then scanned once and never shuffled; past the bound it is a
-    shuffle join on one column.
+    lines are then scanned once and never shuffled; past the bound the row ids of
+    lines that may be amended are shuffled.
     """
     ids = amendments.select("row_id").distinct()
-    return lines.select("row_id").join(bounded_broadcast(ids), on="row_id", how="left_semi").distinct()
+    touched, _ = apart(lines.select("row_id"), ids, "row_id")
+    return touched.join(bounded_broadcast(ids), on="row_id", how="left_semi").distinct()
 
 
 def _with_reason(amendments: DataFrame, known: DataFrame) -> DataFrame:

@@ -44,6 +44,14 @@ def test_duplicate_count_reads_the_rows_once_while_the_key_keeps_its_promise(spa
     assert "Join" not in _plan(counted)
 
 
+def test_many_amendments_shuffle_only_lines_they_may_change(spark, monkeypatch):
+    monkeypatch.setattr(table, "MAX_BROADCAST_ROWS", 0)
+    stored = _lines(spark, range(20)).selectExpr("*", f"cast(null AS {table._CHANGES}) AS changes")
+    amended = table._amended(stored, table.latest_changes(_updates(spark, [3, 7])))
+    assert {r.row_id: r.sales for r in amended.collect()} == {i: 0.5 if i in (3, 7) else float(i) for i in range(20)}
+    assert "Union" in _plan(amended)
+
+
 def test_amendments_of_many_landed_files_rewrite_the_table_once(spark, tmp_path):
     table.create_sales_table(_lines(spark, range(20)), f"{tmp_path}/sales")
     _updates(spark, range(9)).repartition(3).write.parquet(f"{tmp_path}/landing")
