@@ -77,9 +77,10 @@ def amendment_patch(applicable: DataFrame) -> DataFrame:
 def apply_patch(lines: DataFrame, patch: DataFrame, *extra: str) -> DataFrame:
     """Lines with the patch applied: cancelled lines removed, amended fields replaced, ship lag recomputed.
 
-    ``extra`` columns of the patch are kept.
+    ``extra`` columns of the patch are kept. Only lines that may have a patch are shuffled.
     """
-    joined = lines.join(patch, on="row_id", how="left").where(~F.coalesce(F.col("__cancelled"), F.lit(False)))
+    touched, others = apart(lines, patch, "row_id")
+    joined = touched.join(patch, on="row_id", how="left").unionByName(others, allowMissingColumns=True).where(~F.coalesce(F.col("__cancelled"), F.lit(False)))
     ship_date = F.coalesce(F.col("__ship_date"), F.col("ship_date"))
     replaced = {
         "sales": F.coalesce(F.col("__sales"), F.col("sales")),
@@ -97,7 +98,7 @@ def merge_amendments(lines: DataFrame, amendments: DataFrame) -> tuple[DataFrame
     The merge needs no check that a line exists: the patch is built from every
     amendment with an action (a repeated row cannot change a ``max_by``), and a
     patch for a row id without a line is never applied by the left join. So
-    the merged table costs one shuffle of the lines, and only the set-aside
+    the merged table costs one shuffle of the amended lines, and only the set-aside
     result reads the lines' row ids.
     """
     _, set_aside = split_amendments(amendments, lines)

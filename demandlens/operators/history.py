@@ -48,7 +48,7 @@ def line_history(lines: DataFrame, amendments: DataFrame) -> DataFrame:
     no version. Amendments made before their line was loaded count from then on.
     Those without an action or a line change nothing. Repeated lines have versions each.
 
-    The lines are shuffled once, to meet their amendments.
+    Amended lines are shuffled once, to meet their amendments.
     """
     patches = patch_versions(amendments.where(F.col("action").isNotNull()))
     versions = apply_patch(lines, patches, "valid_from", "valid_to")

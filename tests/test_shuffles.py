@@ -52,6 +52,12 @@ def test_many_amendments_shuffle_only_lines_they_may_change(spark, monkeypatch):
     assert "Union" in _plan(amended)
 
 
+def test_line_history_shuffles_only_amended_lines(spark):
+    history = line_history(_lines(spark, range(20)), _updates(spark, [3, 7]))
+    assert history.count() == 22
+    assert "Union" in _plan(history).split("Join LeftOuter")[0]
+
+
 def test_amendments_of_many_landed_files_rewrite_the_table_once(spark, tmp_path):
     table.create_sales_table(_lines(spark, range(20)), f"{tmp_path}/sales")
     _updates(spark, range(9)).repartition(3).write.parquet(f"{tmp_path}/landing")
