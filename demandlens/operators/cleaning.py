@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import bounded_broadcast
+from demandlens.operators.joins import apart, bounded_broadcast
 from demandlens.sources.storage import cut_lineage
 
 REPAIRED = ("state", "region", "category", "sub_category")
@@ -47,6 +47,13 @@ def _filled(df: DataFrame, by: str, columns: tuple[str, ...], usual: DataFrame)
     return df.withColumns({c: F.coalesce(c, f"__{c}") for c in columns}).drop("__by", *(f"__{c}" for c in columns))
 
 
+def _one_per_line(lines: DataFrame) -> DataFrame:
+    """One of the rows that share a ``row_id``. Whole rows are shuffled only where a ``row_id`` repeats."""
+    repeated = cut_lineage(lines.groupBy("row_id").agg(F.count("*").alias("n")).where("n > 1").select("row_id"))
+    copies, single = apart(lines, repeated, "row_id")
+    return copies.dropDuplicates(["row_id"]).unionByName(single)
+
+
 def clean_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     """One row per ``row_id`` of typed ``lines`` with its places and categories repaired, and ``repaired``.
 
@@ -59,7 +66,7 @@ def clean_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     Cleaning the result again repairs nothing. What is usual is counted from sums
     per combination of values, which are read several times in place of the lines.
     """
-    once = lines.select("row_id", "product_id", *REPAIRED).dropDuplicates(["row_id"])
+    once = _one_per_line(lines)
     sums = cut_lineage(once.groupBy("product_id", *(_trimmed(c).alias(c) for c in REPAIRED)).agg(F.count("*").alias("n")))
     spelled = sums.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in REPAIRED])), "n")
     spellings = most_common(spelled.withColumn("lower", F.lower("text")), ["column", "lower"], "text")
@@ -75,7 +82,7 @@ def clean_lines(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     regions = most_common(sums.where("state IS NOT NULL"), ["state"], "region")
 
     before = {f"__was_{c}": F.col(c) for c in REPAIRED}
-    cleaned = _respelled(lines.dropDuplicates(["row_id"]).withColumns(before), spellings)
+    cleaned = _respelled(once.withColumns(before), spellings)
     cleaned = _filled(cleaned, "product_id", ("category", "sub_category"), cut_lineage(categories))
     cleaned = _filled(cleaned, "state", ("region",), cut_lineage(regions))
     changed = reduce(or_, (~F.col(c).eqNullSafe(F.col(f"__was_{c}")) for c in REPAIRED))

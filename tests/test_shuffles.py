@@ -58,6 +58,13 @@ def test_line_history_shuffles_only_amended_lines(spark):
     assert "Union" in _plan(history).split("Join LeftOuter")[0]
 
 
+def test_cleaning_shuffles_only_repeated_lines(spark):
+    codes = spark.createDataFrame([("Texas", "TX")], "state string, state_code string")
+    cleaned = cleaning.clean_lines(_lines(spark, [1, 2, 2, 3]), codes)
+    assert sorted(r.row_id for r in cleaned.collect()) == [1, 2, 3]
+    assert "Union" in _plan(cleaned)
+
+
 def test_amendments_of_many_landed_files_rewrite_the_table_once(spark, tmp_path):
     table.create_sales_table(_lines(spark, range(20)), f"{tmp_path}/sales")
     _updates(spark, range(9)).repartition(3).write.parquet(f"{tmp_path}/landing")
