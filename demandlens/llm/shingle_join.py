@@ -1,17 +1,16 @@
 """Exact Jaccard similarity join of documents on word shingles, as a join in a metric space.
 
-The distance of two sets, one minus their Jaccard similarity, obeys the triangle
-inequality. Documents are dealt to regions around pivots and compared only there:
-
-* The first pivots are single shingles. A document is nearest to those it
-  contains, in one fixed order that puts long and rare shingles first. Two
-  documents within the allowed distance share a pivot among the first few, so
-  copying each document to so many regions loses no pair.
-* Inside a large region the pivot is a document, the one that shares most with
-  others. Exact distances to it settle most groups of copies.
-* A region that still holds several components is divided into blocks by distance
-  from the empty set, that is by size. The triangle inequality gives each block a
-  window of blocks within reach; block meets block inside a task.
+Documents are dealt to regions and compared only there:
+
+* The hashes of shingles are divided into equal ranges, somewhat more than two
+  linked documents can differ in shingles. So these agree on all the shingles of
+  some range. What a document holds in a range names a region; unrelated documents
+  rarely share several shingles and nothing else in a range, however many there are.
+* In each region the pivot is a document, the one that lies in most regions. Each
+  document is compared with one pivot, which settles most groups of copies.
+* A small region that still holds several components is joined pair by pair. A
+  large one is divided into blocks by size. The triangle inequality gives each block
+  a window of blocks within reach; block meets block inside a task.
 
 Only one document of each distinct shingle set takes part; copies follow it.
 """
@@ -19,10 +18,11 @@ Only one document of each distinct shingle set takes part; copies follow it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import bounded_broadcast
@@ -34,10 +34,10 @@ from .quality import row_key
 from .shingles import mixed, shingles
 from .vectors import rows_of
 
-#: Shingles whose place in the order is last because many documents hold them. Only speed depends on this number.
+#: Shingles that do not name a region alone, because many documents hold them. Only speed depends on this number.
 COMMON_SHINGLES = 200_000
 _TEXTS_PER_COUNT = 2_000
-#: Regions of up to this many documents are joined pair by pair; larger ones around a pivot and then in blocks.
+#: Regions of up to this many documents are joined pair by pair, larger ones in blocks.
 _SMALL_REGION = 32
 _BLOCK_MEMBERS = 512
 _BLOCK_SHINGLES = 100_000
@@ -60,65 +60,117 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
+def _most_different(n: int, percent: int) -> int:
+    """How many shingles at most are in only one of two linked sets, if one of them has ``n``."""
+    return (100 - percent) * n // percent
+
+
+@lru_cache(maxsize=8)
+def _size_classes(percent: int) -> np.ndarray:
+    """The smallest size of each class of sizes, so wide that a set is linked only within its class and those beside it."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, -(-starts[-1] * 10_000 // min(percent, 95) ** 2)))
+    return np.array(starts)
+
+
+@lru_cache(maxsize=512)
+def _ranges(size_class: int, percent: int) -> tuple[np.ndarray, int, int]:
+    """Where the ranges of hashes for a class of sizes start, how many shingles linked sets differ in, and the ranges to spare."""
+    different = _most_different(int(_size_classes(percent)[size_class + 1]) - 1, percent)
+    spare = 1 + different // 8
+    count = different + 1 + spare
+    return np.array([-(-(i << 64) // count) for i in range(count)], np.uint64), different, spare
+
+
+def _regions(held: np.ndarray, letters: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The regions of a set of shingles; any two linked sets that are not equal share one.
+
+    Two linked sets agree on at least ``spare + 1`` of the ranges both take part
+    in. A range without shingles, or with a common one alone, would bring
+    together too many, so it counts only as spare. A set with more of these than
+    there are to spare also goes by its first shingles, in an order that puts long
+    and rare ones first: linked sets share one of those, too.
+    """
+    n = len(held)
+    if not _most_different(n, percent):
+        return held[:0]
+
+    def is_common(shingles: np.ndarray) -> np.ndarray:
+        return common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
+
+    starts = _size_classes(percent)
+    own = int(np.searchsorted(starts, n, side="right")) - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(held))])
+    regions, by_shingle = [], False
+    for size_class in range(own - (-(-percent * n // 100) < starts[own]), own + 1):
+        edges, different, spare = _ranges(size_class, percent)
+        places = np.append(np.searchsorted(held, edges), n)[: min(_most_different(n, percent), different) + spare + 2]
+        inside = np.diff(places)
+        counts = inside > 0
+        alone = np.flatnonzero(inside == 1)
+        counts[alone] = ~is_common(held[places[alone]])
+        regions.append(mixed((sums[places[1:]] - sums[places[:-1]])[counts]))
+        by_shingle |= np.count_nonzero(~counts) > spare
+    if by_shingle:
+        order = is_common(held).astype(np.uint64) << np.uint64(63) | (127 - np.minimum(letters, 127)).astype(np.uint64) << np.uint64(56) | held >> np.uint64(8)
+        regions.append(held[np.argsort(order, kind="stable")[: n + percent * -n // 100 + 1]])
+    return np.concatenate(regions)
+
+
 def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row: its size, a hash naming its shingle set, and the pivots whose regions it belongs to."""
+    """Per row: its size, a hash naming its shingle set, and the regions it belongs to."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, pivots = [], [], []
+            sizes, names, regions = [], [], []
             for held, letters in shingles(batch.column("text"), words):
                 n = len(held)
                 sizes.append(n)
                 names.append(int((mixed(held).sum() ^ mixed(mixed(held) + np.uint64(n)).sum()).view(np.int64)) if n else None)
-                place = np.searchsorted(common, held)
-                known = common[np.minimum(place, len(common) - 1)] == held if len(common) else np.zeros(n, bool)
-                order = known.astype(np.uint64) << np.uint64(63) | (127 - np.minimum(letters, 127)).astype(np.uint64) << np.uint64(56) | held >> np.uint64(8)
-                first = n - -(-percent * n // 100) + 1 if n else 0
-                pivots.append(held[np.argsort(order, kind="stable")[:first]].view(np.int64))
+                regions.append(_regions(held, letters, percent, common).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(pivots, pa.list_(pa.int64()))],
-                [*batch.schema.names[:-1], "n_shingles", "name", "pivots"],
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(regions, pa.list_(pa.int64()))],
+                [*batch.schema.names[:-1], "n_shingles", "name", "regions"],
             )
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
-    signed = chosen.mapInArrow(sign, "doc_id long, row_key long, n_shingles long, name long, pivots array<long>")
+    signed = chosen.mapInArrow(sign, "doc_id long, row_key long, n_shingles long, name long, regions array<long>")
     return signed.withColumn("name", F.coalesce("name", "row_key"))  # a row without words is a set of its own
 
 
-def _likely_shared(pivots: DataFrame, shared: DigestSet) -> DataFrame:
-    """``pivots`` without most of those that only one document has, so that these are not shuffled again."""
+def _likely_shared(regions: DataFrame, shared: DigestSet) -> DataFrame:
+    """``regions`` without most of those that only one document has, so that these are not shuffled again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.column("pivots")
+            held = batch.column("regions")
             values = held.flatten()
             kept = shared.has(values.to_numpy().view(np.uint64))
             ends = np.concatenate([[0], np.cumsum(kept)])
             offsets = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])
             lists = pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), values.filter(pa.array(kept)))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), lists], ["node", "n", "pivots"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), lists], ["node", "n", "regions"])
 
-    return pivots.mapInArrow(run, "node long, n long, pivots array<long>")
+    return regions.mapInArrow(run, "node long, n long, regions array<long>")
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node`` and all its shingles, computed again from the text of one row (``row_key``) per node."""
+    """``node``, ``pivot`` and all shingles of each of ``nodes``, computed again from the text of one row (``row_key``)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = pa.array([s.view(np.int64) for s, _ in shingles(batch.column("text"), words)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), held], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("pivot"), held], ["node", "pivot", "shingles"])
 
-    texts = docs.select(row_key().alias("row_key"), "text").join(bounded_broadcast(nodes, _BROADCAST_NODES), "row_key").dropDuplicates(["row_key"]).select("node", "text")
-    return texts.mapInArrow(collect, "node long, shingles array<long>")
+    texts = docs.select(row_key().alias("row_key"), "text").join(bounded_broadcast(nodes, _BROADCAST_NODES), "row_key").dropDuplicates(["row_key"])
+    return texts.select("node", "pivot", "text").mapInArrow(collect, "node long, pivot long, shingles array<long>")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the shared share of their shingles in percent and whether that links them, exactly."""
-    a, b = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b`` and their shingles ``sa``, ``sb``) that are linked, exactly."""
     both = F.size(F.array_intersect("sa", "sb")).cast("long")
-    measured = pairs.join(a, "a").join(b, "b").select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb") - both).alias("either"))
-    return measured.select("a", "b", (100.0 * F.col("both") / F.col("either")).alias("similarity"), (100 * F.col("both") >= percent * F.col("either")).alias("linked"))
+    return cut_lineage(pairs.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -133,29 +185,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = cut_lineage(_signatures(docs, words, percent, _common_shingles(docs, words)))
-    classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
-    pivots = signed.select(F.col("name").alias("node"), F.col("n_shingles").alias("n"), "pivots")
-    members = pivots.select("node", F.explode("pivots").alias("region"))
-    shared = cut_lineage(members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("region"))
-    members = _likely_shared(pivots, DigestSet().with_digests(shared, "region")).select("node", "n", F.explode("pivots").alias("region"))
-    members = cut_lineage(members.join(shared, "region").distinct())
-    regions = members.groupBy("region").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
-    members = cut_lineage(members.join(regions, "region").withColumn("small", F.col("members") <= _SMALL_REGION))
-    large = cut_lineage(_needed_regions(members, percent).where("not small").select("region", "node"))
-    known = members.groupBy("node").agg(F.count_if(~F.col("small")).alias("large"))
-    sizes = cut_lineage(classes.join(known, "node").select("node", "n", "row_key", "large"))
-
-    close = cut_lineage(_close_enough(members.where("small"), sizes, percent))
-    # In a larger region each document first meets the most central pivot it has, which settles most groups of copies.
-    central = large.join(sizes.select("node", "large"), "node").groupBy("region").agg(F.max(F.struct("large", "node")).alias("pivot"))
-    first = large.join(central, "region").groupBy(F.col("node").alias("a")).agg(F.max("pivot")["node"].alias("b")).where("a != b")
-    needed = close.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
-    sets = cut_lineage(_shingle_sets(docs, cut_lineage(sizes.join(needed, "node").select("node", "row_key")), words))
-    measured = cut_lineage(_distances(close.union(_near_in_size(first, sizes, percent)), sets, percent))
-    labels = merge_components(None, measured.where("linked"))
-    unsettled = _unsettled(large, labels)
+    classes = signed.groupBy(F.col("name").alias("node")).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
+    regions = signed.select(F.col("name").alias("node"), F.col("n_shingles").alias("n"), "regions")
+    dealt = regions.select("node", F.explode("regions").alias("region"))
+    shared = cut_lineage(dealt.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("region"))
+    dealt = _likely_shared(regions, DigestSet().with_digests(shared, "region")).select("node", "n", F.explode("regions").alias("region"))
+    members = cut_lineage(dealt.join(shared, "region").distinct())
+
+    nodes = cut_lineage(_pivots(members).join(classes.select("node", "row_key"), "node"))
+    around = _shingle_sets(docs, nodes.where("node != pivot"), words).select(F.col("node").alias("a"), F.col("pivot").alias("b"), F.col("shingles").alias("sa"))
+    pivots = nodes.join(nodes.where("node != pivot").select(F.col("pivot").alias("node")).distinct(), "node")
+    pivots = _shingle_sets(docs, pivots, words).select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
+    labels = merge_components(None, _linked(around.join(pivots, "b"), percent))
+    unsettled = _unsettled(members, labels)
     if not unsettled.isEmpty():
-        labels = merge_components(labels, _links_within(unsettled, sets, percent))
+        sets = cut_lineage(_shingle_sets(docs, nodes.join(unsettled.select("node").distinct(), "node"), words).drop("pivot"))
+        sizes = unsettled.groupBy("region").agg(F.count("*").alias("members"))
+        small = unsettled.join(sizes.where(F.col("members") <= _SMALL_REGION), "region")
+        pairs = cut_lineage(_not_apart(_pairs_within(small, percent), _parities(sets), percent))
+        a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")).join(bounded_broadcast(pairs, _BROADCAST_NODES), "a")
+        b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")).join(bounded_broadcast(pairs.select("b").distinct(), _BROADCAST_NODES), "b")
+        links = _linked(a.join(b, "b"), percent)
+        large = unsettled.join(sizes.where(F.col("members") > _SMALL_REGION), "region").select("region", "node", "root")
+        if not large.isEmpty():
+            links = links.union(_links_within(large, sets, percent))
+        labels = merge_components(labels, links)
 
     roots = relabel(classes.select("node", "first_id").withColumn("root", F.col("node")), labels, ("root",))
     firsts = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -172,50 +226,57 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == F.col("__key")).dropDuplicates(["__key"]).drop("__key")
 
 
-def _close_enough(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs within small regions that may be linked, going by how many regions they share.
+def _pivots(members: DataFrame) -> DataFrame:
+    """``node`` and its ``pivot``: of the most central members of its regions, the one found in most of them."""
+    known = members.groupBy("node").agg(F.count("*").alias("regions"))
+    central = members.join(known, "node").groupBy("region").agg(F.max(F.struct("regions", "node"))["node"].alias("pivot"))
+    met = members.join(central, "region").groupBy("node", "pivot").agg(F.count("*").alias("met"))
+    return met.groupBy("node").agg(F.max(F.struct("met", "pivot"))["pivot"].alias("pivot"))
 
-    Linked sets have at least ``common`` shingles in common. The pivots of one of
-    the two all come before the last pivot of the other, so those that are common
-    are pivots of both: at least ``common`` less what the set has besides its
-    pivots. Regions too large to be counted here are taken as shared.
-    """
-    other = members.select("region", F.col("node").alias("b"))
-    pairs = members.select("region", F.col("node").alias("a")).join(other, "region").where("a > b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("large").alias(f"l{c}")) for c in "ab")
-    common = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent) - 1e-9)
-    besides = F.ceil(percent * F.greatest("na", "nb") / 100 - 1e-9) - 1
-    may = F.col("met") + F.least("la", "lb") >= common - besides
+
+def _pairs_within(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a region and whose sizes allow the similarity."""
+    a, b = (members.select("region", F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("root").alias(f"r{c}")) for c in "ab")
     near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return pairs.join(a, "a").join(b, "b").where(may & near).select("a", "b")
+    return a.join(b, "region").where((F.col("a") > F.col("b")) & (F.col("ra") != F.col("rb")) & near).select("a", "b").distinct()
 
 
-def _needed_regions(members: DataFrame, percent: int) -> DataFrame:
-    """``members`` without the regions a document can leave and still meet every document it may be linked to.
+def _parities(sets: DataFrame) -> DataFrame:
+    """``node``, its size ``n`` and ``parity``: a bit for each of some places, set if an odd number of its shingles fall there."""
 
-    By the rule of ``_close_enough``, and with the sizes found in its regions, a
-    document shares at least ``shared`` regions with any it is linked to. In one
-    order for all, small regions first, the first they share is then followed by
-    ``shared - 1`` more, so each can leave its last ``shared - 1``.
-    """
-    n, own = F.col("n"), Window.partitionBy("node")
-    low = F.greatest(F.min("low").over(own), F.ceil(n * percent / 100 - 1e-9))
-    high = F.least(F.max("high").over(own), F.floor(n * 100 / percent + 1e-9))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, parities = [], []
+            for held in batch.column("shingles"):
+                held = held.values.to_numpy().view(np.uint64)
+                places = 1 << max(6, (4 * len(held)).bit_length())
+                odd = np.bincount((held & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+                sizes.append(len(held))
+                parities.append(np.packbits(odd.astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary())], ["node", "n", "parity"])
 
-    def least(other):  # rounded down, since sizes between the two ends round differently
-        return F.floor(percent * (n + other) / (100 + percent) - percent * F.greatest(n, other) / 100 + 1 - 1e-6)
+    return sets.select("node", "shingles").mapInArrow(run, "node long, n long, parity binary")
 
-    shared = F.greatest(F.least(least(low), least(high)), F.lit(1))
-    place = F.row_number().over(own.orderBy("members", "region"))
-    ranked = members.withColumns({"shared": shared, "held": F.count("*").over(own), "place": place})
-    return ranked.where("place <= held - shared + 1").drop("shared", "held", "place")
 
+def _not_apart(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without most of those that are not linked.
 
-def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity: the triangle inequality with the empty set as pivot."""
-    a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}")) for c in "ab")
-    near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
+    A shingle of only one of two sets changes one bit, so the sets differ in at
+    least as many shingles as their parities in bits.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for a, b, size in zip(batch.column("pa"), batch.column("pb"), batch.column("size").to_pylist()):
+                a, b = sorted((np.frombuffer(x.as_py(), np.uint8) for x in (a, b)), key=len)
+                b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)  # more places, folded to as many
+                kept.append((100 + percent) * (size - int(np.bitwise_count(a ^ b).sum())) >= 2 * percent * size)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    a, b = (parities.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("parity").alias(f"p{c}")) for c in "ab")
+    held = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("na") + F.col("nb")).alias("size"), "pa", "pb")
+    return held.mapInArrow(run, "a long, b long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
