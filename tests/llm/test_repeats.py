@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from demandlens.llm import line_dedup, shingle_join
@@ -54,6 +55,25 @@ def test_shingles_of_short_texts_alone():
             assert len(found) == min(n, 1) and letters.sum() == 2 * min(n, words)
 
 
+def test_only_linked_sets_surely_share_a_region():
+    """Sets linked as barely as possible share a region; sets of which one shingle in twenty is common to both do so in one case of ten at most."""
+    pick, common = np.random.default_rng(1), np.zeros(0, np.uint64)
+
+    def regions(held, percent):
+        return set(shingle_join._regions(np.sort(held), np.full(len(held), 9), percent, common).tolist())
+
+    unrelated = 0
+    for size in [*range(1, 60), *range(60, 900, 7)]:
+        for percent in (80, 85):
+            held = pick.integers(0, 1 << 64, 3 * size, np.uint64)
+            a, new = held[:size], (100 - percent) * size // (100 + percent)
+            for b in (a[: -(-percent * size // 100)], np.append(a[new:], held[size : size + new])):
+                assert len(b) == size and not new or regions(a, percent) & regions(b, percent)
+            if size >= 60:
+                unrelated += bool(regions(a, percent) & regions(held[size - size // 20 : 2 * size - size // 20], percent))
+    assert unrelated < 25
+
+
 def test_one_document_of_each_group_stays(make_docs, odd_rows):
     docs = make_docs([(10, prose(1)), (11, prose(1)), (12, prose(2)), *odd_rows])
     kept = shingle_join.one_of_each_group(docs, shingle_join.near_duplicate_groups(docs))
