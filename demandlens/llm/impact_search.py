@@ -27,6 +27,9 @@ _DIMENSIONS_AT_ONCE = 16
 #: Processing stops early once at most this share of all pairs of query and vector is still possible.
 _FEW = 0.002
 _SCORED_AT_ONCE = 50_000
+#: Queries are sent to each group of blocks once. Beyond so many blocks a task holds several, up to the second number.
+_SINGLE_BLOCKS = 64
+_BLOCKS_HELD = 8
 
 
 def _lengths(parts: np.ndarray) -> np.ndarray:
@@ -86,15 +89,20 @@ class ImpactIndex:
 
 
 def _search(k: int):
+    """For rows in order of their group, its blocks of vectors (``part`` -1) before those of queries: the best of each block."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, index = None, None
+        known, held = None, []
         for row in rows_of(batches):
+            if (group := (row["dimensions"].as_py(), row["group"].as_py())) != known:
+                known, held = group, []
             ids, values = matrix(row, "ids", "values")
-            if (block := (row["block"].as_py(), values.shape)) != known:
-                known, index = block, ImpactIndex(values.astype(np.int64))
-            query_ids, queries = matrix(row, "query_ids", "query_values")
-            found = index.highest(queries.astype(np.int64), query_ids, ids, k)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
+            if row["part"].as_py() < 0:
+                held.append((ids, ImpactIndex(values.astype(np.int64))))
+                continue
+            for names, index in held:
+                found = index.highest(values.astype(np.int64), ids, names, k)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
     return run
 
@@ -110,8 +118,11 @@ def highest_products(table: DataFrame, is_query, k: int = 5, scale: int = 256) -
     vectors = usable_vectors(table).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     total = vectors.count()
     count = max(1, round(total / ROWS_PER_BLOCK))
-    index = blocks(vectors, [], count)
+    groups = count if count <= _SINGLE_BLOCKS else max(_SINGLE_BLOCKS, -(-count // _BLOCKS_HELD))
+    index = blocks(vectors, [], count).select("dimensions", (F.col("block") % groups).alias("group"), F.lit(-1).cast("long").alias("part"), "ids", "values")
     queries = blocks(vectors.where(is_query), [], max(1, round(total / 50 / QUERIES_PER_BLOCK)))
-    sent = queries.select("dimensions", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"), F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
-    pairs = index.join(sent, ["dimensions", "block"]).select("block", "ids", "values", "query_ids", "query_values")
-    return top(pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long"), k)
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
+    sent = queries.select("dimensions", everywhere.alias("group"), F.col("block").alias("part"), "ids", "values")
+    # Blocks and queries meet by order and not by a join, which would repeat a block for each query or broadcast all queries sent.
+    met = index.unionByName(sent).repartition("dimensions", "group").sortWithinPartitions("dimensions", "group", "part")
+    return top(met.mapInArrow(_search(k), "query_id long, vec_id long, score long"), k)

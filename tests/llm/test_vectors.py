@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from demandlens.llm import impact_search
 from demandlens.llm.impact_search import ImpactIndex, highest_products
 from demandlens.llm.neighbours import balanced_partitions, nearest_neighbours, neighbour_graph
 
@@ -36,6 +37,17 @@ def test_products_equal_brute_force(spark):
     assert highest_products(spark.createDataFrame([], SCHEMA), QUERIES).count() == 0
 
 
+def test_many_blocks_meet_all_queries_without_a_join(spark, monkeypatch):
+    """Tasks that hold several blocks find the same; a join could broadcast the queries once for every block."""
+    table = _table(spark, _vectors())
+    want = {tuple(r) for r in highest_products(table, QUERIES).collect()}
+    for name, value in (("ROWS_PER_BLOCK", 40), ("QUERIES_PER_BLOCK", 3), ("_SINGLE_BLOCKS", 2), ("_BLOCKS_HELD", 3)):
+        monkeypatch.setattr(impact_search, name, value)
+    found = highest_products(table, QUERIES)
+    assert {tuple(r) for r in found.collect()} == want
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_most_rows_are_given_up_before_exact_scoring():
     random = np.random.default_rng(3)
     x = np.floor(32 * random.normal(size=(4000, 64))).astype(np.int64)
