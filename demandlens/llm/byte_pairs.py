@@ -22,6 +22,8 @@ from .tokens import BYTE_LEVEL_SPLIT, Memo
 
 _MASK = (1 << 64) - 1
 _NONE = -1
+#: Merging a pre-token takes far longer than looking it up, so more are remembered than elsewhere.
+_REMEMBERED = 400_000
 
 
 class PerfectHash:
@@ -98,7 +100,7 @@ class BytePairs:
                     followed.setdefault(ranks[token[:k]], {})[ranks[token[k:]]] = i
         #: For each token, a function from the token after it to what the two merge to.
         self.merged = [followed.get(i, {}).get for i in range(size)]
-        self.memo = Memo(lambda piece: tuple(self.encode_piece(piece.encode("utf-8"))))
+        self.memo = Memo(lambda piece: tuple(self.encode_piece(piece.encode("utf-8"))), _REMEMBERED)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""

@@ -90,15 +90,24 @@ _LONGEST_REMEMBERED = 100
 
 
 class Memo(dict):
-    """Results of ``compute`` by pre-token. Forgets all when full; very long pre-tokens are not kept."""
+    """Results of ``compute`` by pre-token, in two generations. Very long pre-tokens are not kept.
 
-    def __init__(self, compute: Callable[[str], object]):
+    When the newer generation is full it becomes the older one, whose place it
+    takes. A pre-token met again moves up, so frequent ones are never forgotten.
+    """
+
+    def __init__(self, compute: Callable[[str], object], remembered: int = _REMEMBERED):
         self.compute = compute
+        self.most = remembered // 2
+        self.older: dict[str, object] = {}
 
     def __missing__(self, key: str):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
+            if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

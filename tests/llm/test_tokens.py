@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandlens.llm import byte_pairs, packing, token_counts
-from demandlens.llm.tokens import BYTE_LEVEL_SPLIT, tokenizer_file
+from demandlens.llm.tokens import BYTE_LEVEL_SPLIT, Memo, tokenizer_file
 
 WORDS, RANKS, BYTES = (tokenizer_file(n) for n in ("word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"))
 AWKWARD = ["", " ", "I'll  go\n\n\tnow ", "<|endoftext|> a <|startoftext|>", "Ünïcode naïve ΟΔΟΣ", "日本語 テスト 👩‍👩‍👧", "a" * 3000, "é İ ß", "1234½ ²"]
@@ -55,6 +55,15 @@ def test_every_letter_is_split_as_the_libraries_split_it():
         assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_frequent_pre_tokens_are_computed_once():
+    computed = []
+    memo = Memo(lambda key: computed.append(key) or len(key), remembered=20)
+    for i in range(500):
+        assert memo["often"] == 5 and memo[f"rare {i}"] == len(f"rare {i}")
+        assert len(memo) + len(memo.older) <= 20
+    assert computed.count("often") == 1 and len(computed) == 501
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(5000)]
     table = byte_pairs.PerfectHash(keys)
