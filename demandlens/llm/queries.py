@@ -56,11 +56,20 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | No
     return token_counts.count_tokens(_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
 
 
+class _Decimals(dict):
+    """Numbers written out, each once."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = text = str(number)
+        return text
+
+
 def byte_pair_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests: the decoded one equals that of the text."""
+    decimals = _Decimals()
 
     def digest(ids, decoded):
-        return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(decoded).hexdigest()
+        return len(ids), sha256(",".join(map(decimals.__getitem__, ids)).encode()).hexdigest(), sha256(decoded).hexdigest()
 
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
     return byte_pairs.encode_texts(_table(spark, tables, "documents"), ranks, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
