@@ -27,9 +27,10 @@ from .shingles import LOWER, mixed, span_hashes, text_parts, word_spans
 
 SAMPLE_TEXTS = 10_000
 LONGEST = 5
-_TEXTS_REMEMBERED = 300_000
+_TEXTS_REMEMBERED = 1 << 20
 _COUNTS_HELD = 600_000
 _ROWS_AT_ONCE = 50_000
+_TEXTS_AT_ONCE = 1_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -43,6 +44,10 @@ def _phrases(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[str, np.ndarray
     Yields the language, word digests, each word's piece, and a function giving the text of the
     ``k`` words from a place on. Digests differ between languages.
     """
+    if batch.num_rows > _TEXTS_AT_ONCE:  # so that only a few texts are copied and hashed at a time
+        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield from _phrases(batch.slice(at, _TEXTS_AT_ONCE), seed)
+        return
     for lang in batch.column("lang").unique().to_pylist():
         of_lang = int.from_bytes(f"{seed} {lang}".encode()[:64], "little") % (1 << 61)
         texts = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
@@ -79,22 +84,27 @@ def _proposals(docs: DataFrame, total: int, least: int, sample: int, seed: int)
         held: dict[str, list] = {}
         for batch in batches:
             for lang, words, piece, _ in _phrases(batch, seed):
-                held.setdefault(lang, []).append((words, piece))
-        for parts in held.values():
-            sizes = np.array([piece[-1] + 1 for _, piece in parts])
-            words = np.concatenate([w for w, _ in parts])
-            piece = np.concatenate([p + at for (_, p), at in zip(parts, np.cumsum(sizes) - sizes)])
+                # A word's piece only has to differ from that of its neighbours, so a bit for each new one is kept.
+                held.setdefault(lang, []).append((words, np.append(True, piece[1:] != piece[:-1])))
+        while held:
+            parts = held.popitem()[1]
+            words, piece = np.concatenate([w for w, _ in parts]), np.cumsum(np.concatenate([new for _, new in parts]), dtype=np.int32)
+            del parts
             phrases, alive = words, np.ones(len(words), bool)
             for k in range(1, LONGEST):
                 if k > 1:
                     phrases = _longer(phrases, words, k)
                     alive = alive[: len(phrases)] & alive[1 : len(phrases) + 1] & _whole(piece, k)
-                found, times = np.unique(phrases[alive], return_counts=True)
-                found = found[times >= enough]
+                found = phrases[alive]
+                found.sort()
+                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
+                found = found[first[np.diff(np.append(first, len(found))) >= enough]]
                 if not len(found):
                     break
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["digest"])
-                alive &= np.isin(phrases, found)
+                for at in range(0, len(phrases), _ROWS_AT_ONCE):
+                    part = phrases[at : at + _ROWS_AT_ONCE]
+                    alive[at : at + _ROWS_AT_ONCE] &= found[np.minimum(np.searchsorted(found, part), len(found) - 1)] == part
 
     chosen = docs.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     return chosen.repartition(1).mapInArrow(run, "digest long")
@@ -151,7 +161,7 @@ def _texts(docs: DataFrame, frequent: DigestSet, seed: int) -> DataFrame:
     """``digest`` and the smallest and largest text of the phrases that ``frequent`` may hold. A task sends each about once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
+        met = np.arange(1, _TEXTS_REMEMBERED + 1, dtype=np.uint64)  # the digest last met at each place; at first none that belongs there
         for batch in batches:
             for _, words, piece, spell in _phrases(batch, seed):
                 phrases, digests, texts = words, [], []
@@ -160,13 +170,11 @@ def _texts(docs: DataFrame, frequent: DigestSet, seed: int) -> DataFrame:
                         phrases = _longer(phrases, words, k)
                     places = np.flatnonzero(frequent.has(phrases) & _whole(piece, k))
                     found, first = np.unique(phrases[places], return_index=True)
-                    for digest, at in zip(found.view(np.int64).tolist(), places[first].tolist()):
-                        if digest not in met:
-                            met.add(digest)
-                            digests.append(digest)
-                            texts.append(spell(at, k))
-                if len(met) > _TEXTS_REMEMBERED:
-                    met.clear()
+                    slot = found % np.uint64(_TEXTS_REMEMBERED)
+                    new = met[slot] != found
+                    met[slot] = found
+                    digests += found[new].view(np.int64).tolist()
+                    texts += [spell(at, k) for at in places[first[new]].tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], ["digest", "phrase"])
 
     return docs.mapInArrow(run, "digest long, phrase string").groupBy("digest").agg(F.min("phrase").alias("phrase"), F.max("phrase").alias("other"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from demandlens.llm import divergence, phrases
@@ -44,6 +45,13 @@ def test_collocations(spark, mixed_rows, sample):
     assert sorted(map(tuple, found), key=repr) == want and len(want) > 5
 
 
+def test_few_texts_are_hashed_at_a_time():
+    """What a task holds does not depend on how many texts it is sent at once."""
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 5000, "text": ["one two three"] * 5000})
+    sizes = [len(words) for _, words, _, _ in phrases._phrases(batch, 0)]
+    assert sum(sizes) == 15_000 and max(sizes) <= 3 * phrases._TEXTS_AT_ONCE
+
+
 def test_whole_tables(spark):
     for folder in ("sf0.01", "odd"):
         path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet")
