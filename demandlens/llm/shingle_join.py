@@ -7,10 +7,11 @@ Documents are dealt to regions and compared only there:
   some range. What a document holds in a range names a region; unrelated documents
   rarely share several shingles and nothing else in a range, however many there are.
 * In each region the pivot is a document, the one that lies in most regions. Each
-  document is compared with one pivot, which settles most groups of copies.
-* A small region that still holds several components is joined pair by pair. A
-  large one is divided into blocks by size. The triangle inequality gives each block
-  a window of blocks within reach; block meets block inside a task.
+  document is compared with a few pivots, which settles most groups of copies.
+* If few documents of a region are left outside its largest component, these are
+  joined with the others pair by pair. Else the region is divided into blocks by
+  size. The triangle inequality gives each block a window of blocks within reach;
+  block meets block inside a task.
 
 Only one document of each distinct shingle set takes part; copies follow it.
 """
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import bounded_broadcast
+from demandlens.operators.joins import apart, bounded_broadcast
 from demandlens.sources.storage import cut_lineage
 
 from .components import merge_components, relabel
@@ -37,8 +38,9 @@ from .vectors import rows_of
 #: Shingles that do not name a region alone, because many documents hold them. Only speed depends on this number.
 COMMON_SHINGLES = 200_000
 _TEXTS_PER_COUNT = 2_000
-#: Regions of up to this many documents are joined pair by pair, larger ones in blocks.
-_SMALL_REGION = 32
+#: Regions with up to this many documents outside their largest component are joined pair by pair, others in blocks.
+_FEW_OUTSIDE = 128
+_PIVOTS = 4
 _BLOCK_MEMBERS = 512
 _BLOCK_SHINGLES = 100_000
 _COLUMNS_AT_ONCE = 4096
@@ -118,6 +120,11 @@ def _regions(held: np.ndarray, letters: np.ndarray, percent: int, common: np.nda
     return np.concatenate(regions)
 
 
+def _name(held: np.ndarray) -> int:
+    """A hash naming a set of shingles."""
+    return int((mixed(held).sum() ^ mixed(mixed(held) + np.uint64(len(held))).sum()).view(np.int64))
+
+
 def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per row: its size, a hash naming its shingle set, and the regions it belongs to."""
 
@@ -127,7 +134,7 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
             for held, letters in shingles(batch.column("text"), words):
                 n = len(held)
                 sizes.append(n)
-                names.append(int((mixed(held).sum() ^ mixed(mixed(held) + np.uint64(n)).sum()).view(np.int64)) if n else None)
+                names.append(_name(held) if n else None)
                 regions.append(_regions(held, letters, percent, common).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(regions, pa.list_(pa.int64()))],
@@ -156,21 +163,27 @@ def _likely_shared(regions: DataFrame, shared: DigestSet) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node``, ``pivot`` and all shingles of each of ``nodes``, computed again from the text of one row (``row_key``)."""
+    """``node`` and all shingles of each of ``nodes``, computed again from the text of one row (``row_key``).
+
+    A few other sets may be among them. Texts stay where they are; only the sets are shuffled.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = pa.array([s.view(np.int64) for s, _ in shingles(batch.column("text"), words)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("pivot"), held], ["node", "pivot", "shingles"])
+            held = [s for s, _ in shingles(batch.column("text"), words) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in held], pa.int64()), pa.array([s.view(np.int64) for s in held], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    texts = docs.select(row_key().alias("row_key"), "text").join(bounded_broadcast(nodes, _BROADCAST_NODES), "row_key").dropDuplicates(["row_key"])
-    return texts.select("node", "pivot", "text").mapInArrow(collect, "node long, pivot long, shingles array<long>")
+    texts, _ = apart(docs.select(row_key().alias("row_key"), "text"), nodes, "row_key")
+    return texts.select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b`` and their shingles ``sa``, ``sb``) that are linked, exactly."""
+def _linked(pairs: DataFrame, sets: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are linked, exactly. Only sets that their parities do not tell apart are compared."""
+    pairs = cut_lineage(_not_apart(pairs, parities, percent))
+    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")).join(bounded_broadcast(pairs, _BROADCAST_NODES), "a")
+    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")).join(bounded_broadcast(pairs.select("b").distinct(), _BROADCAST_NODES), "b")
     both = F.size(F.array_intersect("sa", "sb")).cast("long")
-    return cut_lineage(pairs.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
+    return cut_lineage(a.join(b, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,20 +206,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = cut_lineage(dealt.join(shared, "region").distinct())
 
     nodes = cut_lineage(_pivots(members).join(classes.select("node", "row_key"), "node"))
-    around = _shingle_sets(docs, nodes.where("node != pivot"), words).select(F.col("node").alias("a"), F.col("pivot").alias("b"), F.col("shingles").alias("sa"))
-    pivots = nodes.join(nodes.where("node != pivot").select(F.col("pivot").alias("node")).distinct(), "node")
-    pivots = _shingle_sets(docs, pivots, words).select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    labels = merge_components(None, _linked(around.join(pivots, "b"), percent))
+    sets = cut_lineage(_shingle_sets(docs, nodes, words))
+    parities = cut_lineage(_parities(sets))
+    around = nodes.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    labels = merge_components(None, _linked(around, sets, parities, percent))
     unsettled = _unsettled(members, labels)
+    many = F.col("outside") > _FEW_OUTSIDE
     if not unsettled.isEmpty():
-        sets = cut_lineage(_shingle_sets(docs, nodes.join(unsettled.select("node").distinct(), "node"), words).drop("pivot"))
-        sizes = unsettled.groupBy("region").agg(F.count("*").alias("members"))
-        small = unsettled.join(sizes.where(F.col("members") <= _SMALL_REGION), "region")
-        pairs = cut_lineage(_not_apart(_pairs_within(small, percent), _parities(sets), percent))
-        a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")).join(bounded_broadcast(pairs, _BROADCAST_NODES), "a")
-        b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")).join(bounded_broadcast(pairs.select("b").distinct(), _BROADCAST_NODES), "b")
-        links = _linked(a.join(b, "b"), percent)
-        large = unsettled.join(sizes.where(F.col("members") > _SMALL_REGION), "region").select("region", "node", "root")
+        links = _linked(_pairs_within(unsettled.where(~many), percent), sets, parities, percent)
+        large = unsettled.where(many).select("region", "node", "root")
         if not large.isEmpty():
             links = links.union(_links_within(large, sets, percent))
         labels = merge_components(labels, links)
@@ -227,18 +235,20 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pivots(members: DataFrame) -> DataFrame:
-    """``node`` and its ``pivot``: of the most central members of its regions, the one found in most of them."""
+    """``node`` and each ``pivot`` of it: of the most central members of its regions, those found in most of them."""
     known = members.groupBy("node").agg(F.count("*").alias("regions"))
     central = members.join(known, "node").groupBy("region").agg(F.max(F.struct("regions", "node"))["node"].alias("pivot"))
     met = members.join(central, "region").groupBy("node", "pivot").agg(F.count("*").alias("met"))
-    return met.groupBy("node").agg(F.max(F.struct("met", "pivot"))["pivot"].alias("pivot"))
+    most = F.slice(F.sort_array(F.collect_list(F.struct("met", "pivot")), asc=False), 1, _PIVOTS)
+    return met.groupBy("node").agg(most["pivot"].alias("pivots")).select("node", F.explode("pivots").alias("pivot"))
 
 
 def _pairs_within(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a region and whose sizes allow the similarity."""
-    a, b = (members.select("region", F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("root").alias(f"r{c}")) for c in "ab")
+    a, b = (members.select("region", F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("root").alias(f"r{c}"), (F.col("root") == F.col("main")).alias(f"m{c}")) for c in "ab")
     near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return a.join(b, "region").where((F.col("a") > F.col("b")) & (F.col("ra") != F.col("rb")) & near).select("a", "b").distinct()
+    met = a.where("NOT ma").join(b, "region").where((F.col("mb") | (F.col("a") > F.col("b"))) & (F.col("ra") != F.col("rb")) & near)
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _parities(sets: DataFrame) -> DataFrame:
@@ -350,6 +360,7 @@ def _links_within(regions: DataFrame, sets: DataFrame, percent: int) -> DataFram
     large one, and blocks meet only where their sizes allow the similarity.
     """
     order = ["region", "n", "node"]
+    sets = sets.join(bounded_broadcast(regions.select("node").distinct(), _BROADCAST_NODES), "node")
     held = regions.join(sets, "node").select("region", "node", "root", F.size("shingles").cast("long").alias("n"), "shingles")
     fields = "region long, block long, low long, high long, nodes array<long>, roots array<long>, sizes array<long>, shingles array<long>"
     blocks = cut_lineage(held.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks, fields))
@@ -364,7 +375,12 @@ def _links_within(regions: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the regions in which more than one component is left, with their component's ``root``."""
+    """Members of the regions in which more than one component is left, with their component's ``root``.
+
+    ``main`` is the root of the region's largest component and ``outside`` the number of members not in it.
+    """
     rooted = relabel(members.withColumn("root", F.col("node")), labels, ("root",))
-    open_regions = rooted.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return cut_lineage(rooted.join(open_regions.select("region"), "region", "left_semi"))
+    held = rooted.groupBy("region", "root").agg(F.count("*").alias("held"))
+    largest = held.groupBy("region").agg(F.max(F.struct("held", "root")).alias("largest"), F.sum("held").alias("members"))
+    left = largest.select("region", F.col("largest.root").alias("main"), (F.col("members") - F.col("largest.held")).alias("outside"))
+    return cut_lineage(rooted.join(left.where("outside > 0"), "region"))

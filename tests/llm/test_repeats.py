@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from demandlens.llm import line_dedup, shingle_join
 from demandlens.llm.components import merge_components
+from demandlens.llm.quality import row_key
 from demandlens.llm.shingles import shingles
 
 from .conftest import prose
@@ -47,6 +49,23 @@ def test_groups_equal_brute_force(make_docs, odd_rows):
         assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == _components(rows, words, percent)
 
 
+def test_members_outside_the_largest_component_are_joined_in_blocks(make_docs, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_FEW_OUTSIDE", 3)
+    rows = [(200 + i, _edited(prose(100, 200), i % 9, i)) for i in range(90)]
+    found = shingle_join.near_duplicate_groups(make_docs(rows), 4, 85).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == _components(rows, 4, 85)
+
+
+def test_texts_are_not_shuffled_for_their_shingles(spark, make_docs, monkeypatch):
+    """Also where more documents take part than may be broadcast."""
+    monkeypatch.setattr(shingle_join, "_BROADCAST_NODES", 0)
+    docs = make_docs([(1, prose(1)), (2, prose(2)), (2, prose(2))])
+    nodes = docs.select(F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("pivot"), row_key().alias("row_key"))
+    sets = shingle_join._shingle_sets(docs, nodes, 5)
+    assert "hashpartitioning(row_key" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert sorted(len(r.shingles) for r in sets.collect()) == sorted(len(s) for s in _sets([prose(1), prose(2)], 5))
+
+
 def test_shingles_of_short_texts_alone():
     """A text shorter than a shingle, alone in its batch, has one shingle."""
     for words in (4, 5):
