op12_collocations: phrases a sample missed take one more pass, and few texts are shuffled

Symptom: CPU time and shuffle grew faster than the documents. The whole table was hashed five times to count phrases and once more to spell them, and every task sent the text of every frequent phrase.
Evidence: On 0.10 GB the job took 1224 CPU seconds a GB, shuffled 220 MB and read 410,256 rows, eight times the table. Each phrase the sample missed held back the longer ones around it for another pass.
Fix: When the sample missed few phrases, the next pass also counts the longer ones that may be frequent with them, and is the last. Only digests and counts are shuffled, and texts are looked up in a small part of the documents first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1160 -> 794 s, shuffle 1.30 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.01 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 11831 -> 6494 s, shuffle 17.11 -> 10.80 GB, spill 14.29 -> 11.69 GB, read 42.16 -> 36.14 GB, longest task 91 -> 70 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 445 -> 350 s, shuffle 0.34 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.88 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 174 MB.

@@ -20,6 +20,10 @@ class DigestSet:
     def __init__(self, table: np.ndarray | None = None):
         self.table = np.zeros(1 << _BITS - 6, np.uint64) if table is None else table
 
+    def __len__(self) -> int:
+        """About how many digests it holds: those that share a bit count once."""
+        return int(np.bitwise_count(self.table).sum())
+
     def has(self, digests: np.ndarray) -> np.ndarray:
         place = digests >> np.uint64(64 - _BITS)
         return (self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -35,14 +39,14 @@ class DigestSet:
 
 
 class Tally:
-    """Sums of counts by key, where a key is a 64-bit digest and, within it, a small number.
+    """Sums of counts by key, where a key is a 64-bit digest and, with ``keys=2``, a small number within it.
 
     ``add`` returns nothing until the sums exceed a bound; it then returns them
     and starts anew, so a key can be reported more than once.
     """
 
-    def __init__(self, rows_held: int = _ROWS_HELD):
-        self.rows_held = rows_held
+    def __init__(self, rows_held: int = _ROWS_HELD, keys: int = 2):
+        self.rows_held, self.keys = rows_held, keys
         self._forget()
 
     def _forget(self) -> None:
@@ -50,17 +54,19 @@ class Tally:
         self.rows = 0
 
     def _merged(self) -> tuple[np.ndarray, ...]:
-        digest, within, *counts = (np.concatenate(c) for c in zip(*self.parts))
-        order = np.lexsort((within, digest))
-        digest, within = digest[order], within[order]
+        columns = [np.concatenate(c) for c in zip(*self.parts)]
+        key = columns[: self.keys]
+        order = np.argsort(key[0]) if self.keys == 1 else np.lexsort(key[::-1])
+        columns = [c[order] for c in columns]
         new = np.ones(len(order), bool)
-        new[1:] = (digest[1:] != digest[:-1]) | (within[1:] != within[:-1])
+        new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in columns[: self.keys]])
         first = np.flatnonzero(new)
-        return digest[first], within[first], *(np.add.reduceat(c[order], first) for c in counts)
+        return *(k[first] for k in columns[: self.keys]), *(np.add.reduceat(c, first) for c in columns[self.keys :])
 
-    def add(self, digest: np.ndarray, within: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...] | None:
+    def add(self, digest: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...] | None:
+        """Adds counts, given after the rest of the key."""
         if len(digest):
-            self.parts.append((digest, within, *counts))
+            self.parts.append((digest, *others))
             self.rows += len(digest)
         if self.rows <= self.rows_held:
             return None

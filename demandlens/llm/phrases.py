@@ -5,15 +5,19 @@ documents then counts, exactly, every phrase whose beginning and end (all but it
 last and all but its first word) are proposed: the proposals and their border. If
 a phrase of the border turns out frequent, phrases that contain it were not
 counted, so another pass counts these, until none is left out. What the sample
-misses therefore costs a pass but never a phrase.
+misses therefore costs a pass but never a phrase. If it missed few, that pass also
+counts the longer phrases that may turn out frequent with them, and is the last.
 
 Tasks know the proposed phrases by a table of bits of fixed size. Where two phrases
-share a bit, a phrase too many is counted, which changes no result.
+share a bit, a phrase too many is counted, which changes no result. Only digests and
+counts are shuffled. The text of a frequent phrase is looked up afterwards in a few
+documents, as most of them hold it, and in all documents only for what is then missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ _TEXTS_REMEMBERED = 1 << 20
 _COUNTS_HELD = 600_000
 _ROWS_AT_ONCE = 50_000
 _TEXTS_AT_ONCE = 1_000
+_FEW_MISSED = 1 / 8  # of the proposals
+_MEETINGS = 3  # how often a phrase that is just frequent enough is met where texts are looked up
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -38,6 +44,15 @@ _BETWEEN = _BREAKS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
 
+def _digest_of(lang: str, seed: int) -> np.uint64:
+    return np.uint64(int.from_bytes(blake2b(f"{seed} {lang}".encode(), digest_size=8).digest(), "little"))
+
+
+def _with_length(digests: np.ndarray, k: int) -> np.ndarray:
+    """Digests whose last three bits tell the number of words."""
+    return digests & ~np.uint64(7) | np.uint64(k)
+
+
 def _phrases(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, Callable]]:
     """For each part of the texts of one language: the digests of its words and, by place, where phrases may go on.
 
@@ -49,13 +64,13 @@ def _phrases(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[str, np.ndarray
             yield from _phrases(batch.slice(at, _TEXTS_AT_ONCE), seed)
         return
     for lang in batch.column("lang").unique().to_pylist():
-        of_lang = int.from_bytes(f"{seed} {lang}".encode()[:64], "little") % (1 << 61)
+        of_lang = _digest_of(lang, seed)
         texts = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
         for _, data, ends in text_parts(texts):
             starts, stops, text = word_spans(data, ends, _BETWEEN)
             if not len(starts):
                 continue
-            words = mixed(span_hashes(LOWER[data], starts, stops) + np.uint64(of_lang))
+            words = mixed(span_hashes(LOWER[data], starts, stops) + of_lang)
             piece = np.cumsum(_BREAKS[data])[starts] + text  # grows with either
 
             def spell(at: int, k: int, data=data, starts=starts, stops=stops) -> bytes:
@@ -110,35 +125,32 @@ def _proposals(docs: DataFrame, total: int, least: int, sample: int, seed: int)
     return chosen.repartition(1).mapInArrow(run, "digest long")
 
 
-def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed: int) -> DataFrame:
-    """``lang``, ``words`` (how many), ``digest`` and ``n`` of every phrase whose beginning and end are ``known``.
+def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed: int, ahead: bool = False) -> DataFrame:
+    """``digest`` and ``n`` of every phrase whose beginning and end are ``known``.
 
     Leaves out those an earlier pass has ``counted``. That first pass also counts every word, and all
-    words of a language in a row of 0 words.
+    words of a language as a phrase of no words, whose digest is that of the language. To look ``ahead``
+    is to take what this pass counts for known too, so that it leaves out no frequent phrase of any length.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[str, int] = {}
-        tally = Tally(_COUNTS_HELD)  # Spark sums what a task reports more than once before it is shuffled
+        tally = Tally(_COUNTS_HELD, keys=1)  # Spark sums what a task reports more than once before it is shuffled
 
         def reported(rows):
-            names = pa.array(list(langs), pa.string())
             for at in range(0, len(rows[0]), _ROWS_AT_ONCE):
-                digest, within, n = (r[at : at + _ROWS_AT_ONCE] for r in rows)
-                columns = [names.take(pa.array(within >> 3)), pa.array(within & 7), pa.array(digest.view(np.int64)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "digest", "n"])
+                digest, n = (r[at : at + _ROWS_AT_ONCE] for r in rows)
+                yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(n)], ["digest", "n"])
 
         for batch in batches:
             for lang, words, piece, _ in _phrases(batch, seed):
-                code = langs.setdefault(lang, len(langs)) << 3
-                if counted is None:
-                    tally.add(np.zeros(1, np.uint64), np.array([code]), np.array([len(words)]))
-                phrases, within_known = words, None
+                if counted is None and (rows := tally.add(_with_length(np.array([_digest_of(lang, seed)]), 0), np.array([len(words)]))):
+                    yield from reported(rows)
+                phrases, counts = words, np.zeros(len(words), bool)
                 for k in range(1, LONGEST + 1):
                     if k == 1:
                         taken = phrases if counted is None else phrases[:0]
                     else:
-                        inside = known.has(phrases)
+                        inside = known.has(phrases) | counts if ahead else known.has(phrases)
                         n = max(len(words) - k + 1, 0)
                         counts = inside[:n] & inside[1 : n + 1] & _whole(piece, k)
                         if counted is not None:
@@ -146,62 +158,82 @@ def _counts(docs: DataFrame, known: DigestSet, counted: DigestSet | None, seed:
                             counts &= ~(before[:n] & before[1 : n + 1])
                         phrases = _longer(phrases, words, k)
                         taken = phrases[counts]
-                    taken = np.sort(taken)
+                    taken = np.sort(_with_length(taken, k))
                     first = np.flatnonzero(np.append(True, taken[1:] != taken[:-1])) if len(taken) else np.zeros(0, int)
-                    if rows := tally.add(taken[first], np.full(len(first), code + k), np.diff(np.append(first, len(taken)))):
+                    if rows := tally.add(taken[first], np.diff(np.append(first, len(taken)))):
                         yield from reported(rows)
         if rows := tally.rest():
             yield from reported(rows)
 
-    found = docs.mapInArrow(run, "lang string, words long, digest long, n long")
-    return found.groupBy("lang", "words", "digest").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "digest long, n long").groupBy("digest").agg(F.sum("n").alias("n"))
 
 
 def _texts(docs: DataFrame, frequent: DigestSet, seed: int) -> DataFrame:
-    """``digest`` and the smallest and largest text of the phrases that ``frequent`` may hold. A task sends each about once."""
+    """``digest`` and the smallest and largest ``lang, phrase`` of the phrases that ``frequent`` may hold. A task sends each about once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.arange(1, _TEXTS_REMEMBERED + 1, dtype=np.uint64)  # the digest last met at each place; at first none that belongs there
         for batch in batches:
-            for _, words, piece, spell in _phrases(batch, seed):
+            for lang, words, piece, spell in _phrases(batch, seed):
                 phrases, digests, texts = words, [], []
-                for k in range(1, LONGEST + 1):
-                    if k > 1:
-                        phrases = _longer(phrases, words, k)
-                    places = np.flatnonzero(frequent.has(phrases) & _whole(piece, k))
-                    found, first = np.unique(phrases[places], return_index=True)
+                for k in range(LONGEST + 1):
+                    if k == 0:
+                        found, first = _with_length(np.array([_digest_of(lang, seed)]), 0), np.zeros(1, int)
+                    else:
+                        if k > 1:
+                            phrases = _longer(phrases, words, k)
+                        places = np.flatnonzero(frequent.has(phrases) & _whole(piece, k))
+                        found, first = np.unique(_with_length(phrases[places], k), return_index=True)
+                        first = places[first]
                     slot = found % np.uint64(_TEXTS_REMEMBERED)
                     new = met[slot] != found
                     met[slot] = found
                     digests += found[new].view(np.int64).tolist()
-                    texts += [spell(at, k) for at in places[first[new]].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], ["digest", "phrase"])
+                    texts += [spell(at, k) for at in first[new].tolist()]
+                columns = [pa.array(digests, pa.int64()), pa.array([lang] * len(digests), pa.string()), pa.array(texts, pa.binary()).cast(pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "lang", "phrase"])
+
+    named = F.struct("lang", "phrase")
+    return docs.mapInArrow(run, "digest long, lang string, phrase string").groupBy("digest").agg(F.min(named).alias("named"), F.max(named).alias("other"))
+
 
-    return docs.mapInArrow(run, "digest long, phrase string").groupBy("digest").agg(F.min("phrase").alias("phrase"), F.max("phrase").alias("other"))
+def _spelled(found: DataFrame, docs: DataFrame, least: int, seed: int) -> DataFrame:
+    """``found`` phrases, all of which occur ``least`` times, with their texts.
+
+    A phrase is first looked for in a part of the documents that is the smaller the more often
+    it has to occur, so most tasks need not send its text.
+    """
+    few = docs.where(F.pmod(F.xxhash64("text", F.lit(~seed)), F.lit(1_000_000)) < 1_000_000 * _MEETINGS // max(least, 1))
+    spelled = cut_lineage(found.join(_texts(few, DigestSet().with_digests(found), seed), "digest"))
+    missing = cut_lineage(found.join(spelled, "digest", "left_anti"))
+    if missing.isEmpty():
+        return spelled
+    return spelled.unionByName(cut_lineage(missing.join(_texts(docs, DigestSet().with_digests(missing), seed), "digest")))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, sample: int = SAMPLE_TEXTS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Every phrase of up to five words that occurs ``least`` times in a language, and each language's number of words.
+    """Every phrase of up to five words that occurs ``least`` times in a language, and the number of words of each language that has as many.
 
     The first has ``lang``, ``words`` (how many), ``phrase`` and ``n``. ``docs`` has ``lang`` and
     ``text`` without nulls.
     """
-    known, counted, passes = DigestSet().with_digests(_proposals(docs, docs.count(), least, sample, seed)), None, []
+    length = F.col("digest").bitwiseAND(7)
+    known, counted, passes, ahead = DigestSet().with_digests(_proposals(docs, docs.count(), least, sample, seed)), None, [], False
     while True:
-        passes.append(cut_lineage(_counts(docs, known, counted, seed).where((F.col("n") >= least) | (F.col("words") == 0))))
-        new = passes[-1].where((F.col("words") > 0) & (F.col("words") < LONGEST))
-        grown = known.with_digests(new)
-        if (grown.table == known.table).all():
+        passes.append(cut_lineage(_counts(docs, known, counted, seed, ahead).where(F.col("n") >= least)))
+        grown = known.with_digests(passes[-1].where((length > 0) & (length < LONGEST)))
+        missed = len(grown) - len(known)
+        if ahead or not missed:
             break
-        known, counted = grown, known
+        known, counted, ahead = grown, known, missed <= len(known) * _FEW_MISSED
     found = passes[0]
     for more in passes[1:]:
         found = found.unionByName(more)
-    phrases = found.where("words > 0")
-    texts = cut_lineage(phrases.join(_texts(docs, DigestSet().with_digests(phrases), seed), "digest"))
-    if not texts.where("phrase != other").isEmpty():  # two phrases share a digest: very rare, and gone with another seed
+    texts = _spelled(found, docs, least, seed)
+    if not texts.where("named != other").isEmpty():  # two phrases share a digest: very rare, and gone with another seed
         return frequent_phrases(docs, least, sample, seed + 1)
-    return texts.select("lang", "words", "phrase", "n"), found.where("words = 0").select("lang", "n")
+    named = texts.select("named.lang", length.alias("words"), "named.phrase", "n")
+    return named.where("words > 0"), named.where("words = 0").select("lang", "n")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, sample: int = SAMPLE_TEXTS) -> DataFrame:

@@ -45,6 +45,36 @@ def test_collocations(spark, mixed_rows, sample):
     assert sorted(map(tuple, found), key=repr) == want and len(want) > 5
 
 
+def test_phrases_a_sample_missed_take_one_more_pass(spark, monkeypatch):
+    """However long the phrases are that contain them."""
+    passes, counts = [], phrases._counts
+    monkeypatch.setattr(phrases, "_counts", lambda *given: passes.append(given) or counts(*given))
+    monkeypatch.setattr(phrases, "_proposals", lambda *_: spark.range(1000).selectExpr("shiftleft(id, 40) AS digest"))
+    docs = spark.createDataFrame([("en", "One two three four five six.")] * 5, "lang string, text string")
+    found, totals = phrases.frequent_phrases(docs, least=5)
+    words = "one two three four five six".split()
+    assert sorted(r.phrase for r in found.collect()) == sorted(" ".join(words[i : i + k]) for k in range(1, 6) for i in range(7 - k))
+    assert [tuple(r) for r in totals.collect()] == [("en", 30)]
+    assert len(passes) == 2
+
+
+def test_frequent_phrases_are_spelled_by_few_texts(spark, monkeypatch):
+    """Their texts are sent from a part of the documents, and from all only where that part lacks one."""
+    asked, texts = [], phrases._texts
+    monkeypatch.setattr(phrases, "_texts", lambda docs, *others: asked.append(docs.count()) or texts(docs, *others))
+    docs = spark.createDataFrame([("en", f"here we go {i}") for i in range(1000)] + [("en", "only here " * 100)], "lang string, text string")
+    found, _ = phrases.frequent_phrases(docs)
+    assert {(r.phrase, r.n) for r in found.where("words = 2").collect()} == {("here we", 1000), ("we go", 1000), ("only here", 100)}
+    assert asked[0] < 100
+
+
+def test_languages_with_like_names_are_counted_apart(spark):
+    docs = spark.createDataFrame([(f"a language with a long name {i}", "so it is") for i in (1, 2) for _ in range(4 + i)], "lang string, text string")
+    found, totals = phrases.frequent_phrases(docs, least=5)
+    assert {(r.lang[-1], r.n) for r in found.collect()} == {("1", 5), ("2", 6)}
+    assert {(r.lang[-1], r.n) for r in totals.collect()} == {("1", 15), ("2", 18)}
+
+
 def test_few_texts_are_hashed_at_a_time():
     """What a task holds does not depend on how many texts it is sent at once."""
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 5000, "text": ["one two three"] * 5000})
