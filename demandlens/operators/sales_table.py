amendments_stream_upsert: lines are written without sorting them by range first

Symptom: Tasks that write the sales table spilled to disk, the more the more lines they read.
Evidence: Spark sorted whole lines by folder before each write. With 2.6 million lines, four cores and 2 GB of heap 645 MB were spilled to disk, and a task held up to 287 MB of managed memory.
Fix: A task keeps a file open for each of up to 16 folders, so it need not sort. Only rows for further folders are still sorted.
Effect: at 1 GB of input CPU 1899 -> 1800 s, shuffle 1.54 -> 1.54 GB, spill 7.80 -> 0.00 GB, read 5.26 -> 5.20 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 911 -> 143 MB; at 6 GB of input CPU 8148 -> 8352 s, shuffle 10.14 -> 10.13 GB, spill 37.49 -> 0.00 GB, read 31.96 -> 31.81 GB, longest task 64 -> 66 s, peak JVM execution memory of a task 1007 -> 226 MB; with hot keys, at 1 GB of input CPU 1878 -> 1622 s, shuffle 1.52 -> 1.52 GB, spill 7.13 -> 0.00 GB, read 5.23 -> 5.18 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 911 -> 143 MB.

@@ -23,7 +23,7 @@ from demandlens.operators.amendments import set_aside
 from demandlens.operators.joins import MAX_BROADCAST_ROWS, apart, bounded_broadcast
 from demandlens.sources.order_lines import TYPED_COLUMNS, ingest_schema
 from demandlens.sources.storage import cut_lineage, names_in, write_marker
-from demandlens.sources.writers import PUBLISHED, new_version
+from demandlens.sources.writers import PUBLISHED, new_version, open_file_per_folder
 
 RANGE_ROWS = 5_000_000
 LISTS = "ranges"
@@ -72,7 +72,8 @@ def _range_of(size: int) -> Column:
 def _write(lines: DataFrame, path: str, size: int, untouched: list[Row]) -> None:
     spark, version = lines.sparkSession, new_version()
     folder = f"version={version}"
-    lines.withColumn("range", _range_of(size)).write.partitionBy("range").parquet(f"{path}/{folder}")
+    with open_file_per_folder(spark):
+        lines.withColumn("range", _range_of(size)).write.partitionBy("range").parquet(f"{path}/{folder}")
     written = [name.removeprefix("range=") for name in names_in(spark, f"{path}/{folder}") if name.startswith("range=")]
     listed = [*map(tuple, untouched), *((int(number), folder, size) for number in written)]
     listing = spark.createDataFrame(listed, "range long, folder string, size long")

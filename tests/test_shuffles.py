@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from demandlens.operators import aggregates, cleaning
 from demandlens.operators import sales_table as table
 from demandlens.operators.history import line_history
 from demandlens.operators.joins import apart
 from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, sales_lines
+from demandlens.sources.writers import open_file_per_folder
 from demandlens.streaming import lines as st
 
 T0 = dt.datetime(2017, 1, 10, 2)
@@ -71,3 +75,31 @@ def test_amendments_of_many_landed_files_rewrite_the_table_once(spark, tmp_path)
     st.start_amendment_upsert(spark, f"{tmp_path}/landing", f"{tmp_path}/sales", f"{tmp_path}/aside", f"{tmp_path}/ckpt").awaitTermination()
     assert len([name for name in os.listdir(tmp_path / "sales" / table.PUBLISHED) if not name.startswith(".")]) == 2
     assert table.read_amended_sales(spark, f"{tmp_path}/sales").where("sales = 0.5").count() == 9
+
+
+def test_rows_are_not_sorted_by_folder_while_files_may_stay_open(spark, tmp_path):
+    spark.sql(f"CREATE TABLE by_folder (x BIGINT, folder INT) USING parquet PARTITIONED BY (folder) LOCATION '{tmp_path}/table'")
+    try:
+        plan = "EXPLAIN INSERT INTO by_folder SELECT id, cast(id % 3 AS INT) FROM range(9)"
+        assert "Sort" in spark.sql(plan).first()[0]
+        with open_file_per_folder(spark):
+            assert "Sort" not in spark.sql(plan).first()[0]
+        assert "Sort" in spark.sql(plan).first()[0]
+    finally:
+        spark.sql("DROP TABLE by_folder")
+
+
+def test_more_folders_than_open_files_lose_no_row(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "nullif(id % 7, 0) AS folder")
+    with open_file_per_folder(spark, folders=2):
+        rows.write.partitionBy("folder").parquet(f"{tmp_path}/rows")
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/rows").collect())) == sorted(map(tuple, rows.collect()), key=lambda r: r[0])
+
+
+@pytest.mark.parametrize("write", [table.create_sales_table])
+def test_sales_tables_are_written_with_a_file_open_per_folder(spark, tmp_path, monkeypatch, write):
+    setting, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: seen.append(int(spark.conf.get(setting))) or parquet(*given))
+    write(_lines(spark, range(5)), f"{tmp_path}/sales")
+    assert seen[0] > 1
+    assert int(spark.conf.get(setting)) == 0
