clean_sales_lines: lines are written without sorting them by year first

Symptom: Tasks that write the cleaned sales table spilled to disk, the more the more lines they read.
Evidence: Spark sorted whole lines by year before the write. With 2.6 million lines, four cores and 2 GB of heap 181 MB were spilled to disk, and a task held up to 337 MB of managed memory.
Fix: A task keeps a file open for each of up to 16 years, so it need not sort. The history of sales lines is written the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 1318 s, shuffle 0.41 -> 0.41 GB, spill 2.45 -> 0.00 GB, read 2.47 -> 2.46 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 1044 -> 268 MB; at 6 GB of input CPU 6476 -> 6117 s, shuffle 2.25 -> 2.25 GB, spill 11.97 -> 1.05 GB, read 14.84 -> 14.74 GB, longest task 66 -> 59 s, peak JVM execution memory of a task 1194 -> 1074 MB; with hot keys, at 1 GB of input CPU 1437 -> 1353 s, shuffle 0.40 -> 0.40 GB, spill 2.39 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 1044 -> 268 MB.

@@ -17,12 +17,13 @@ from demandlens.sources.order_lines import (
     with_lines,
 )
 from demandlens.sources.storage import run_folder
-from demandlens.sources.writers import publish
+from demandlens.sources.writers import open_file_per_folder, publish
 
 
 def write_sales_table(lines: DataFrame, path: str) -> None:
     """Writes typed lines partitioned by order year, so reports on a year read only that year."""
-    lines.write.mode("errorifexists").partitionBy("year").parquet(path)
+    with open_file_per_folder(lines.sparkSession):
+        lines.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_sales_table(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from demandlens.operators import aggregates, cleaning
 from demandlens.operators import sales_table as table
 from demandlens.operators.history import line_history
 from demandlens.operators.joins import apart
+from demandlens.plans.ingest import write_sales_table
 from demandlens.sources.order_lines import LINE_AMENDMENTS_SCHEMA, RAW_ORDER_LINES_SCHEMA, sales_lines
 from demandlens.sources.writers import open_file_per_folder
 from demandlens.streaming import lines as st
@@ -96,7 +97,7 @@ def test_more_folders_than_open_files_lose_no_row(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/rows").collect())) == sorted(map(tuple, rows.collect()), key=lambda r: r[0])
 
 
-@pytest.mark.parametrize("write", [table.create_sales_table])
+@pytest.mark.parametrize("write", [table.create_sales_table, write_sales_table])
 def test_sales_tables_are_written_with_a_file_open_per_folder(spark, tmp_path, monkeypatch, write):
     setting, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: seen.append(int(spark.conf.get(setting))) or parquet(*given))
